@@ -18,6 +18,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparkbooks.config import DEFAULT_ACCOUNT_RULES, MONTHLY_AMOUNT_TYPE, REPORT_AMOUNT_TYPE, AccountRule
+from sparkbooks.functions.columns import month_start, normalize_account
 from sparkbooks.schemas import POSTING_COLUMNS
 
 
@@ -110,3 +112,49 @@ def ledger_quality(postings: DataFrame) -> DataFrame:
         F.sum("null_commodity").cast("bigint").alias("null_commodity_rows"),
         F.sum("null_amount").cast("bigint").alias("null_amount_rows"),
     )
+
+
+def restatement_changes(
+    postings: DataFrame,
+    as_of: Column | str | dt.datetime,
+    rules: tuple[AccountRule, ...] = DEFAULT_ACCOUNT_RULES,
+) -> DataFrame:
+    """Monthly totals that changed after ``as_of`` through late rows and restatements.
+
+    Both ledgers come from one window over ``txn_id``: each row is marked
+    as current now and/or current at ``as_of``. One aggregate then yields
+    both sides of every group, so no join of the two totals is needed.
+    """
+    t = _as_timestamp(as_of)
+    rows = postings.select(*POSTING_COLUMNS)
+    w = Window.partitionBy("txn_id")
+    before = F.col("loaded_at") <= t
+    marked = rows.select(
+        "*",
+        (_version() == F.max(_version()).over(w)).alias("_now"),
+        (before & (_version() == F.max(F.when(before, _version())).over(w))).alias("_then"),
+    ).where(F.col("_now") | F.col("_then"))
+    distinct_rows = marked.dropDuplicates()
+    keyed = distinct_rows.select(
+        "book_id",
+        month_start(F.col("xtn_date")).alias("xtn_month"),
+        normalize_account(F.col("account"), rules).alias("account"),
+        "commodity",
+        "amount",
+        "_now",
+        "_then",
+    )
+    sums = keyed.groupBy("book_id", "xtn_month", "account", "commodity").agg(
+        F.sum(F.when(F.col("_then"), F.col("amount"))).cast(MONTHLY_AMOUNT_TYPE).alias("amount_as_of"),
+        F.sum(F.when(F.col("_now"), F.col("amount"))).cast(MONTHLY_AMOUNT_TYPE).alias("amount_now"),
+    )
+    zero = F.lit(0).cast(MONTHLY_AMOUNT_TYPE)
+    return sums.where(~F.col("amount_as_of").eqNullSafe(F.col("amount_now"))).select(
+        "book_id",
+        "xtn_month",
+        "account",
+        "commodity",
+        "amount_as_of",
+        "amount_now",
+        (F.coalesce("amount_now", zero) - F.coalesce("amount_as_of", zero)).cast(REPORT_AMOUNT_TYPE).alias("change"),
+    )

@@ -8,10 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkbooks.config import INCOME_STATEMENT_FILTER, REPORT_AMOUNT_TYPE
+from sparkbooks.functions.columns import to_column
+from sparkbooks.operators import balance as B
 from sparkbooks.operators import enrich as E
 from sparkbooks.operators import ledger as L
 from sparkbooks.operators import reports as R
+from sparkbooks.operators.runs import resolve_runs
+from sparkbooks.session import job_dir
 from sparkbooks.sources.tables import read_table
+from sparkbooks.sql import register_report_functions
 
 REPORT_MONTH = "2011-07-01"
 AS_OF_INSTANT = "2010-01-01 00:00:00"
@@ -160,3 +165,73 @@ def net_worth_reconciliation(spark: SparkSession, root: str, month: str = REPORT
             .alias("difference"),
         )
     )
+
+
+def balance_transactions(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Accepted legs with each single omitted amount filled.
+
+    With ``out``, every leg is first written there once, partitioned by
+    verdict, so rejected transactions with all their legs are kept aside
+    and the accepted part is read back rather than recomputed.
+    """
+    ledger = load_current_ledger(spark, root)
+    if out is None:
+        return B.balance_transactions(ledger)[0]
+    legs = B.classify_legs(ledger).withColumn(
+        "verdict", F.when(F.col("accepted"), F.lit("accepted")).otherwise(F.lit("rejected"))
+    )
+    legs.drop("accepted").write.mode("overwrite").partitionBy("verdict").parquet(out)
+    stored = spark.read.parquet(out)
+    return stored.where(F.col("verdict") == "accepted").select(
+        "book_id", "txn_id", "leg", "xtn_date", "account", "commodity", "amount", "filled"
+    )
+
+
+def balance_transactions_job(spark: SparkSession, root: str) -> DataFrame:
+    """Balance every current transaction, writing all legs under the shared folder."""
+    return balance_transactions(spark, root, out=job_dir(spark, "balance_transactions"))
+
+
+def transaction_balance_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Current transactions that cannot be balanced, with reason and imbalance."""
+    return B.balance_audit(load_current_ledger(spark, root))
+
+
+def late_restatements(spark: SparkSession, root: str, as_of: str = AS_OF_INSTANT) -> DataFrame:
+    """Monthly totals changed after ``as_of`` by late rows and restatements."""
+    return L.restatement_changes(read_table(spark, root, "postings"), as_of)
+
+
+def burn_history(
+    spark: SparkSession, root: str, first_month: str = "2008-01-01", last_month: str = "2011-09-01"
+) -> DataFrame:
+    """Per book, burn, runway and run-out date for every report month in a range."""
+    monthly = load_monthly(spark, root)
+    grid = monthly.select("book_id").distinct().select(
+        "book_id",
+        F.explode(
+            F.sequence(to_column(first_month), to_column(last_month), F.expr("interval 1 month"))
+        ).alias("report_month"),
+    )
+    inputs = R.burn_series(monthly, grid, keys=("book_id",), month_col="report_month")
+    return R.burn_columns(inputs, F.col("report_month"), keys=("book_id", "report_month"))
+
+
+def report_month_resolve(spark: SparkSession, root: str) -> DataFrame:
+    """Each report request's month text as a month start, or invalid."""
+    return resolve_runs(read_table(spark, root, "report_runs"))
+
+
+def sql_report_functions(spark: SparkSession, root: str, month_text: str = "2011-07-15") -> DataFrame:
+    """Store the monthly totals, register the SQL report functions, call them per book."""
+    out = job_dir(spark, "sql_report_functions")
+    load_monthly(spark, root).write.parquet(out)
+    monthly = spark.read.parquet(out)
+    register_report_functions(spark, monthly)
+    monthly.select("book_id").distinct().createOrReplaceTempView("sparkbooks_books")
+    return spark.sql(
+        """SELECT book_id, this_month(:m) AS this_month, current_burn(book_id, :m) AS current_burn,
+                  months_at_current_burn(book_id, :m) AS months_at_current_burn
+           FROM sparkbooks_books""",
+        args={"m": month_text},
+    )
