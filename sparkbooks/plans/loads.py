@@ -9,6 +9,7 @@ from sparkbooks.functions.columns import month_start, normalize_account, pay_per
 from sparkbooks.operators.enrich import monthly_totals
 from sparkbooks.plans.reports import load_current_ledger
 from sparkbooks.session import job_dir
+from sparkbooks.sinks.store import write_and_read
 from sparkbooks.sinks.csv_export import csv_lines, write_csv_exports
 from sparkbooks.operators.round_trip import round_trip_check
 from sparkbooks.sinks.journal import journal_entries, write_journals
@@ -32,9 +33,7 @@ def load_csv_exports(spark: SparkSession, lines: DataFrame, store: str) -> DataF
     way, and bad lines go to ``store/quarantine``. Returns the loaded rows.
     """
     postings, quarantine = C.load_latest_exports(lines)
-    staged = f"{store}/staging"
-    postings.write.mode("overwrite").parquet(staged)
-    loaded = spark.read.parquet(staged)
+    loaded = write_and_read(spark, postings, f"{store}/staging")
     quarantine.write.mode("overwrite").parquet(f"{store}/quarantine")
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
@@ -90,9 +89,8 @@ def journal_ledger_load(spark: SparkSession, root: str, store: str | None = None
     postings, rejects = J.parse_journals(read_table(spark, root, "journal_files"))
     if store is None:
         return postings
-    postings.write.mode("overwrite").parquet(f"{store}/postings")
     rejects.write.mode("overwrite").parquet(f"{store}/rejects")
-    return spark.read.parquet(f"{store}/postings")
+    return write_and_read(spark, postings, f"{store}/postings")
 
 
 def journal_ledger_load_job(spark: SparkSession, root: str) -> DataFrame:

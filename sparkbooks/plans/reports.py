@@ -15,6 +15,7 @@ from sparkbooks.operators import ledger as L
 from sparkbooks.operators import reports as R
 from sparkbooks.operators.runs import resolve_runs
 from sparkbooks.session import job_dir
+from sparkbooks.sinks.store import write_and_read
 from sparkbooks.sources.tables import read_table
 from sparkbooks.sql import register_report_functions
 
@@ -180,8 +181,7 @@ def balance_transactions(spark: SparkSession, root: str, out: str | None = None)
     legs = B.classify_legs(ledger).withColumn(
         "verdict", F.when(F.col("accepted"), F.lit("accepted")).otherwise(F.lit("rejected"))
     )
-    legs.drop("accepted").write.mode("overwrite").partitionBy("verdict").parquet(out)
-    stored = spark.read.parquet(out)
+    stored = write_and_read(spark, legs.drop("accepted"), out, partition_by=("verdict",))
     return stored.where(F.col("verdict") == "accepted").select(
         "book_id", "txn_id", "leg", "xtn_date", "account", "commodity", "amount", "filled"
     )
@@ -224,9 +224,7 @@ def report_month_resolve(spark: SparkSession, root: str) -> DataFrame:
 
 def sql_report_functions(spark: SparkSession, root: str, month_text: str = "2011-07-15") -> DataFrame:
     """Store the monthly totals, register the SQL report functions, call them per book."""
-    out = job_dir(spark, "sql_report_functions")
-    load_monthly(spark, root).write.parquet(out)
-    monthly = spark.read.parquet(out)
+    monthly = write_and_read(spark, load_monthly(spark, root), job_dir(spark, "sql_report_functions"))
     register_report_functions(spark, monthly)
     monthly.select("book_id").distinct().createOrReplaceTempView("sparkbooks_books")
     return spark.sql(
