@@ -12,7 +12,7 @@ import datetime as dt
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -87,55 +87,63 @@ def ledger_refresh(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- incremental
 
 
-def _version_col() -> F.Column:
+def _version_col() -> Column:
     return F.struct(F.unix_micros(F.col("loaded_at")).alias("micros"), F.col("batch_id"))
 
 
-def incremental_run(
-    spark: SparkSession, postings: DataFrame, state: str, upto: dt.datetime | None = None
+def apply_rows(
+    spark: SparkSession, state: str, rows: DataFrame, sequence: int | None = None, extra: dict | None = None
 ) -> dict | None:
-    """Apply every batch after the last applied one, up to ``upto`` (inclusive).
+    """Apply posting rows to the stored state and commit them as one step.
 
-    Batches are taken in (loaded_at, batch_id) order and whole. The run
-    writes the new current rows of the transactions it touched and a new
-    totals snapshot into a fresh folder, then commits the new high-water
-    mark. A run that stops before its commit is invisible; the next run
-    starts again from the last commit, so no batch is lost or applied twice.
-    Returns the commit entry, or None when nothing was pending.
+    Writes the new current rows of the touched transactions and a new
+    totals snapshot into a fresh folder, then commits. ``sequence``
+    defaults to the next one; if that sequence is already committed (a
+    replayed stream epoch), nothing is done and None is returned.
     """
     log = f"{state}/_commits"
     history = commits.entries(spark, log)
     last = history[-1] if history else None
+    sequence = ((last["sequence"] + 1) if last else 0) if sequence is None else sequence
+    if any(e["sequence"] == sequence for e in history):
+        return None
+    stored_paths = [e["ledger"] for e in history]
+    stored = spark.read.schema(POSTINGS).parquet(*stored_paths) if stored_paths else None
+    totals = spark.read.parquet(last["totals"]) if last else None
+    merged, new_totals = I.apply_batch(stored, totals, rows.select(*POSTINGS.fieldNames()))
+    attempt = f"{state}/runs/{uuid.uuid4().hex}"
+    merged.write.parquet(f"{attempt}/ledger")
+    new_totals.write.parquet(f"{attempt}/totals")
+    entry = {"ledger": f"{attempt}/ledger", "totals": f"{attempt}/totals", "attempt": attempt, **(extra or {})}
+    if not commits.commit(spark, log, sequence, entry):
+        raise RuntimeError("another run committed first")
+    entry["sequence"] = sequence
+    return entry
+
+
+def incremental_run(
+    spark: SparkSession, postings: DataFrame, state: str, upto: dt.datetime | None = None
+) -> dict | None:
+    """Apply every batch after the last applied one, up to ``upto`` (inclusive).
+
+    Batches are taken in (loaded_at, batch_id) order and whole; the commit
+    records the high-water mark. A run that stops before its commit is
+    invisible; the next run starts again from the last commit, so no batch
+    is lost or applied twice. Returns the commit entry, or None when
+    nothing was pending.
+    """
+    last = commits.latest(spark, f"{state}/_commits")
     rows = postings.select(*POSTINGS.fieldNames())
     if last is not None:
         mark = F.struct(F.lit(last["loaded_micros"]).cast("bigint"), F.lit(last["batch_id"]).cast("bigint"))
         rows = rows.where(_version_col() > mark)
     if upto is not None:
         rows = rows.where(F.col("loaded_at") <= F.lit(upto))
-    rows = rows.persist()
-    try:
-        top = rows.agg(F.max(_version_col()).alias("v")).first()["v"]
-        if top is None:
-            return None
-        stored_paths = [e["ledger"] for e in history]
-        stored = spark.read.schema(POSTINGS).parquet(*stored_paths) if stored_paths else None
-        totals = spark.read.parquet(last["totals"]) if last else None
-        merged, new_totals = I.apply_batch(stored, totals, rows)
-        attempt = f"{state}/runs/{uuid.uuid4().hex}"
-        merged.write.parquet(f"{attempt}/ledger")
-        new_totals.write.parquet(f"{attempt}/totals")
-        entry = {
-            "ledger": f"{attempt}/ledger",
-            "totals": f"{attempt}/totals",
-            "loaded_micros": int(top["micros"]),
-            "batch_id": int(top["batch_id"]),
-        }
-        sequence = (last["sequence"] + 1) if last else 0
-        if not commits.commit(spark, log, sequence, entry):
-            raise RuntimeError("another run committed first")
-        return entry
-    finally:
-        rows.unpersist()
+    top = rows.agg(F.max(_version_col()).alias("v")).first()["v"]
+    if top is None:
+        return None
+    mark = {"loaded_micros": int(top["micros"]), "batch_id": int(top["batch_id"])}
+    return apply_rows(spark, state, rows, extra=mark)
 
 
 def stored_totals(spark: SparkSession, state: str) -> DataFrame:
