@@ -11,10 +11,15 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "sparkbooks") -> SparkSession:
+def local_session(
+    cores: int = 8, shuffle_partitions: int = 8, app: str = "sparkbooks", checkpoint: str | None = None
+) -> SparkSession:
     """A local session configured like the cluster default: UTC, AQE, no UI."""
+    builder = SparkSession.builder
+    if checkpoint is not None:
+        builder = builder.config(CHECKPOINT_CONF, checkpoint)
     return (
-        SparkSession.builder.master(f"local[{cores}]")
+        builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -34,7 +39,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
     no setting gets a fresh folder of its own, which is then recorded as the
     session's checkpoint folder.
     """
-    conf = spark.conf.get(CHECKPOINT_CONF, None)
+    conf = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
     if conf:
         return conf
     jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
@@ -43,10 +48,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     master = spark.sparkContext.master
     if not master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder before running jobs that write")
-    path = tempfile.mkdtemp(prefix="sparkbooks-")
-    spark.conf.set(CHECKPOINT_CONF, path)
-    spark.sparkContext.setCheckpointDir(path)
-    return spark.conf.get(CHECKPOINT_CONF, None) or path
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="sparkbooks-"))
+    return spark.sparkContext._jsc.sc().getCheckpointDir().get()
 
 
 def job_dir(spark: SparkSession, job: str) -> str:
