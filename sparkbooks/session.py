@@ -56,3 +56,15 @@ def job_dir(spark: SparkSession, job: str) -> str:
     """A fresh output folder for one run of a job, under the shared folder."""
     path = os.path.join(checkpoint_dir(spark), "sparkbooks", job, uuid.uuid4().hex)
     return path
+
+
+def spread(df, *cols: str):
+    """Hash-partition ``df`` into ``spark.sql.shuffle.partitions`` tasks.
+
+    For inputs that are small on disk but costly per row (JSON rule files,
+    whole journal files, rules about to be expanded into occurrences). An
+    explicit count keeps adaptive execution from coalescing the few rows
+    back into a single task.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, *cols)

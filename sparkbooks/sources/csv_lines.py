@@ -20,17 +20,79 @@ from sparkbooks.schemas import CSV_FIELDS
 # One field: quoted (quotes doubled inside) or unquoted (no quote, no comma).
 _FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 LINE_PATTERN = "^" + ",".join([_FIELD] * len(CSV_FIELDS)) + "$"
+# Successive fields of a line already known to have the eight-field shape.
+FIELD_TOKEN = "(?:^|(?<=,))" + _FIELD
 
 _DATE_SHAPE = r"^[0-9]{4}/[0-9]{2}/[0-9]{2}$"
 _AMOUNT_SHAPE = r"^-?[0-9]+(\.[0-9]{1,2})?$"
 
 
-def _unquote(raw: Column) -> Column:
-    """Field text: quotes removed and doubled quotes undone; empty is null."""
-    quoted = raw.startswith('"')
+def _let(value: Column, body) -> Column:
+    """``body(value)`` with ``value`` bound to a lambda variable, so it is evaluated once."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
+def _unquoted(raw: Column) -> Column:
+    """Field text with its quotes removed and doubled quotes undone."""
     inner = F.regexp_replace(F.substring(raw, F.lit(2), F.length(raw) - 2), '""', '"')
-    text = F.when(quoted, inner).otherwise(raw)
-    return F.when(text != "", text)
+    return F.when(raw.startswith('"'), inner).otherwise(raw)
+
+
+def _typed(fields: Column) -> Column:
+    """The eight texts as a typed record, with the texts that decide validity."""
+    date_text, amount_text = fields[0], fields[5]
+    return F.struct(
+        F.when(date_text.rlike(_DATE_SHAPE), F.try_to_date(date_text, "yyyy/MM/dd")).alias("xtn_date"),
+        fields[1].alias("checknum"),
+        fields[2].alias("note"),
+        fields[3].alias("account"),
+        fields[4].alias("commodity"),
+        F.when(amount_text.rlike(_AMOUNT_SHAPE), amount_text.try_cast(AMOUNT_TYPE)).alias("amount"),
+        fields[6].alias("cleared"),
+        fields[7].alias("tags"),
+        date_text.alias("_date_text"),
+        amount_text.alias("_amount_text"),
+    )
+
+
+def _verdict(rec: Column) -> Column:
+    good = (
+        (rec["_date_text"].isNull() | rec["xtn_date"].isNotNull())
+        & (rec["_amount_text"].isNull() | rec["amount"].isNotNull())
+        & (rec["cleared"].isNull() | (F.length(rec["cleared"]) <= 1))
+    )
+    return F.struct(*[rec[n].alias(n) for n in CSV_FIELDS], good.alias("good"))
+
+
+def line_record(line: Column) -> Column:
+    """One struct per line: the typed fields and ``good``.
+
+    Built as a single expression in which every intermediate value (the
+    token array, the unquoted texts, the typed record) is bound once, so
+    it costs one pass of each regex even where the optimizer copies the
+    expression into a pushed-down filter.
+    """
+    tokens = F.when(line.rlike(LINE_PATTERN), F.regexp_extract_all(line, F.lit(FIELD_TOKEN), 1))
+    record = _let(tokens, lambda raw: _let(_texts(raw), _verdict_of))
+    return F.when(line.isNotNull(), record)
+
+
+def _texts(raw: Column) -> Column:
+    """Unquoted field texts, empty ones as null."""
+    return F.transform(F.transform(raw, _unquoted), lambda t: F.when(t != "", t))
+
+
+def _verdict_of(fields: Column) -> Column:
+    typed = _let(_typed(fields), _verdict)
+    return F.when(fields.isNull(), _bad_record()).otherwise(typed)
+
+
+def _bad_record() -> Column:
+    nulls = [F.lit(None).cast(t).alias(n) for n, t in zip(CSV_FIELDS, _FIELD_TYPES)]
+    return F.struct(*nulls, F.lit(False).alias("good"))
+
+
+_FIELD_TYPES = ("date", "string", "string", "string", "string", "decimal(18,2)", "string", "string")
 
 
 def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -41,34 +103,8 @@ def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     at most two decimals that fits ``decimal(18,2)``, and its cleared mark
     has at most one character.
     """
-    line = F.col(line_col)
-    shaped = F.coalesce(line.rlike(LINE_PATTERN), F.lit(False))
-    out = lines.withColumn("_shaped", shaped)
-    for i, name in enumerate(CSV_FIELDS, start=1):
-        raw = F.when(F.col("_shaped"), F.regexp_extract(line, LINE_PATTERN, i))
-        out = out.withColumn(f"_f_{name}", _unquote(raw))
-    date_text = F.col("_f_xtn_date")
-    amount_text = F.col("_f_amount")
-    date = F.when(date_text.rlike(_DATE_SHAPE), F.try_to_date(date_text, "yyyy/MM/dd"))
-    amount = F.when(amount_text.rlike(_AMOUNT_SHAPE), amount_text.try_cast(AMOUNT_TYPE))
-    good = (
-        F.col("_shaped")
-        & (date_text.isNull() | date.isNotNull())
-        & (amount_text.isNull() | amount.isNotNull())
-        & (F.col("_f_cleared").isNull() | (F.length("_f_cleared") <= 1))
-    )
-    return out.select(
-        *lines.columns,
-        date.alias("xtn_date"),
-        F.col("_f_checknum").alias("checknum"),
-        F.col("_f_note").alias("note"),
-        F.col("_f_account").alias("account"),
-        F.col("_f_commodity").alias("commodity"),
-        amount.alias("amount"),
-        F.col("_f_cleared").alias("cleared"),
-        F.col("_f_tags").alias("tags"),
-        good.alias("good"),
-    )
+    rec = lines.withColumn("_rec", F.coalesce(line_record(F.col(line_col)), _bad_record()))
+    return rec.select(*lines.columns, *[F.col(f"_rec.{n}").alias(n) for n in CSV_FIELDS], F.col("_rec.good").alias("good"))
 
 
 def bad_lines(lines: DataFrame) -> DataFrame:

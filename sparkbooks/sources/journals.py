@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkbooks.config import AMOUNT_TYPE
+from sparkbooks.session import spread
 
 # A transaction starts on a line beginning with a date and a space.
 TXN_START = r"^[0-9]{4}/[0-9]{2}/[0-9]{2} "
@@ -35,7 +36,7 @@ def split_lines(files: DataFrame, body_col: str = "body") -> DataFrame:
 
     One trailing carriage return per line is dropped.
     """
-    keyed = files.repartition("file_id")
+    keyed = spread(files, "file_id")
     exploded = keyed.select("file_id", "book_id", F.posexplode(F.split(F.col(body_col), "\n", -1)).alias("pos", "raw"))
     return exploded.select(
         "file_id",
