@@ -13,18 +13,19 @@ from pyspark.sql import functions as F
 from sparkbooks.config import AMOUNT_TYPE, MONTHLY_AMOUNT_TYPE
 
 
-def classify_legs(ledger: DataFrame) -> DataFrame:
+def classify_legs(ledger: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Every leg with its transaction's verdict and, if filled, its amount.
 
     A transaction is accepted when no amount is null and its amounts sum to
     zero within each commodity (a null commodity is a value of its own), or
     when exactly one amount is null and every leg has the same non-null
     commodity; that leg then gets minus the sum of the others. Adds
-    ``accepted``, ``filled``, ``reason``, ``legs`` and ``imbalance``.
+    ``accepted``, ``filled``, ``reason``, ``legs`` and ``imbalance``;
+    ``extra`` ledger columns are carried along unchanged.
     """
     by_txn = Window.partitionBy("txn_id")
     by_commodity = Window.partitionBy("txn_id", "commodity")
-    legs = ledger.select("book_id", "txn_id", "leg", "xtn_date", "account", "commodity", "amount")
+    legs = ledger.select("book_id", "txn_id", "leg", "xtn_date", "account", "commodity", "amount", *extra)
     with_sums = legs.withColumn("_csum", F.sum("amount").over(by_commodity))
     stats = with_sums.select(
         "*",
@@ -59,6 +60,7 @@ def classify_legs(ledger: DataFrame) -> DataFrame:
         reason.alias("reason"),
         F.col("legs").cast("int").alias("legs"),
         "imbalance",
+        *extra,
     )
 
 

@@ -5,54 +5,47 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkbooks.operators.balance import balance_transactions
-from sparkbooks.sinks.journal import journal_entries
-from sparkbooks.sources.journals import parse_journals
+from sparkbooks.operators.balance import classify_legs
+from sparkbooks.sinks.journal import entry_text, exportable, first_payee, group_aggregates
+from sparkbooks.sources.journals import parse_text
 
 
 def round_trip_check(ledger: DataFrame) -> DataFrame:
     """book_id, txn_id and ``same`` for every exported transaction.
 
-    Each entry is parsed back as a file of its own. ``same`` is true when
-    the text yields exactly one accepted transaction and no rejected line,
-    with the original date, payee (a null note reads back as empty) and
-    legs in order, whose accounts match and whose amounts equal the
-    balanced amounts of the original. All three inputs are keyed by
-    transaction, so the joins are co-partitioned.
+    One group per transaction holds both the legs as exported and the legs
+    as balanced; the entry text is rendered and parsed back inside that
+    row. ``same`` is true when the text yields exactly one accepted
+    transaction and no stray line, with the original date, payee (a null
+    note reads back as empty) and legs in order, whose accounts match and
+    whose amounts equal the balanced amounts. The whole check runs on the
+    ledger's ``txn_id`` partitioning: no join and no further shuffle.
     """
-    entries = journal_entries(ledger)
-    files = entries.select(F.col("txn_id").alias("file_id"), "book_id", F.col("entry").alias("body"))
-    parsed, rejects = parse_journals(files)
-    back = parsed.groupBy(F.col("file_id").alias("txn_id")).agg(
-        F.array_sort(F.collect_list(F.struct("leg", "account", "amount"))).alias("legs_back"),
-        F.countDistinct("line_no").alias("txns_back"),
-        F.min("line_no").alias("first_line"),
-        F.min("xtn_date").alias("date_back"),
-        F.min("note").alias("note_back"),
+    legs = classify_legs(ledger, extra=("note",)).withColumn(
+        "raw_amount", F.when(~F.col("filled"), F.col("amount"))
     )
-    bad = rejects.select(F.col("file_id").alias("txn_id")).distinct().withColumn("rejected", F.lit(True))
-    accepted, _ = balance_transactions(ledger)
-    balanced = accepted.groupBy("txn_id").agg(
-        F.array_sort(F.collect_list(F.struct("leg", "account", "amount"))).alias("legs_balanced")
+    per_txn = legs.groupBy("book_id", "txn_id").agg(
+        *group_aggregates(
+            F.struct("leg", "account", F.col("raw_amount").alias("amount"), "note", "commodity")
+        ),
+        F.array_sort(F.collect_list(F.struct("leg", "account", "amount"))).alias("balanced"),
+        F.min(F.col("accepted").cast("int")).alias("accepted"),
     )
-    notes = ledger.where(F.col("leg") == 0).select("txn_id", F.coalesce("note", F.lit("")).alias("note0"))
-    joined = (
-        entries.select("book_id", "txn_id", "xtn_date")
-        .join(back, "txn_id", "left")
-        .join(bad, "txn_id", "left")
-        .join(balanced, "txn_id", "left")
-        .join(notes, "txn_id", "left")
-    )
-    # Leg positions read back count from 0 in text order; the original legs keep their numbers.
-    renumbered = F.transform(
-        "legs_balanced", lambda l, i: F.struct(i.alias("leg"), l["account"].alias("account"), l["amount"].alias("amount"))
+    exported = per_txn.where(exportable()).withColumn(
+        "entry", entry_text(F.col("xtn_date"), first_payee(), F.col("legs"))
     )
+    back = exported.withColumn("back", parse_text(F.col("entry")))
+    txn = F.try_element_at(F.col("back.transactions"), F.lit(1))
+    as_read = F.transform(txn["legs"], lambda l: F.struct(l["account"].alias("a"), l["amount"].alias("m")))
+    as_balanced = F.transform("balanced", lambda l: F.struct(l["account"].alias("a"), l["amount"].alias("m")))
     same = (
-        F.col("rejected").isNull()
-        & (F.col("txns_back") == 1)
-        & (F.col("first_line") == 1)
-        & (F.col("date_back") == F.col("xtn_date"))
-        & (F.col("note_back") == F.coalesce(F.col("note0"), F.lit("")))
-        & (F.col("legs_back") == renumbered)
+        (F.col("accepted") == 1)
+        & (F.size("back.strays") == 0)
+        & (F.size("back.transactions") == 1)
+        & txn["accepted"]
+        & (txn["line_no"] == 1)
+        & (txn["xtn_date"] == F.col("xtn_date"))
+        & (txn["note"] == F.coalesce(first_payee(), F.lit("")))
+        & (as_read == as_balanced)
     )
-    return joined.select("book_id", "txn_id", F.coalesce(same, F.lit(False)).alias("same"))
+    return back.select("book_id", "txn_id", F.coalesce(same, F.lit(False)).alias("same"))

@@ -28,32 +28,53 @@ def entry_text(date: Column, payee: Column, legs: Column) -> Column:
     return F.concat(F.date_format(date, "yyyy/MM/dd"), F.lit(" * "), F.coalesce(payee, F.lit("")), leg_lines(legs))
 
 
-def journal_entries(ledger: DataFrame) -> DataFrame:
-    """One entry per dollar transaction whose legs share one date and name accounts.
+def group_aggregates(leg: Column) -> list[Column]:
+    """Per-transaction aggregates an export needs: ordered legs and date checks.
 
-    Grouping by transaction runs on the current ledger's ``txn_id``
-    partitioning, so it adds no shuffle; each group holds one
-    transaction's legs.
+    ``leg`` is a struct with at least leg, account, amount, note and
+    commodity; legs are sorted by their position.
     """
-    per_txn = ledger.groupBy("book_id", "txn_id").agg(
-        F.array_sort(F.collect_list(F.struct("leg", "account", "amount", "note", "commodity"))).alias("legs"),
+    return [
+        F.array_sort(F.collect_list(leg)).alias("legs"),
         F.min("xtn_date").alias("xtn_date"),
         F.max("xtn_date").alias("_max_date"),
         F.count("xtn_date").alias("_dated"),
         F.count(F.lit(1)).alias("_n"),
-    )
-    exportable = (
+    ]
+
+
+def exportable() -> Column:
+    """Every leg in dollars with an account, all on one non-null date."""
+    return (
         F.coalesce(F.forall("legs", lambda l: (l["commodity"] == "$") & l["account"].isNotNull()), F.lit(False))
         & (F.col("_dated") == F.col("_n"))
         & (F.col("xtn_date") == F.col("_max_date"))
     )
-    first = F.try_element_at(F.filter("legs", lambda l: l["leg"] == 0), F.lit(1))
-    return per_txn.where(exportable).select(
-        "book_id", "txn_id", "xtn_date", entry_text(F.col("xtn_date"), first["note"], F.col("legs")).alias("entry")
+
+
+def first_payee() -> Column:
+    """The note of leg 0, if there is one."""
+    return F.try_element_at(F.filter("legs", lambda l: l["leg"] == 0), F.lit(1))["note"]
+
+
+def journal_entries(ledger: DataFrame) -> DataFrame:
+    """One entry per dollar transaction whose legs share one date and name accounts.
+
+    Grouping by transaction runs on the current ledger's ``txn_id``
+    partitioning, so it adds no shuffle; each group holds one
+    transaction's legs.
+    """
+    per_txn = ledger.groupBy("book_id", "txn_id").agg(
+        *group_aggregates(F.struct("leg", "account", "amount", "note", "commodity"))
+    )
+    return per_txn.where(exportable()).select(
+        "book_id", "txn_id", "xtn_date", entry_text(F.col("xtn_date"), first_payee(), F.col("legs")).alias("entry")
     )
 
 
-def write_journals(entries: DataFrame, out: str, max_file_bytes: int = 64 * 1024 * 1024, order=("xtn_date", "txn_id")) -> None:
+def write_journals(
+    entries: DataFrame, out: str, max_file_bytes: int = 64 * 1024 * 1024, order: tuple[str, ...] = ("xtn_date", "txn_id")
+) -> None:
     """Write entries as journal text per book, ordered, in files below a size bound.
 
     Entries are range-partitioned by book and ``order`` into enough tasks

@@ -6,16 +6,17 @@ then optionally two or more spaces and ``$`` with a signed two-decimal
 amount. At most one leg per transaction omits its amount; it is filled with
 minus the sum of the others.
 
-Plan: files are hash-partitioned by ``file_id`` while still one row each,
-then exploded into lines. Both windows (lines to transactions, and
-transactions to their verdicts) run on that partitioning without another
-shuffle. Every test is a JVM regular expression; no Python runs per line.
-A file is one row, so the largest unit of work is one file.
+Plan: a file is one row, and it is cut into transactions inside that row
+with array functions (split into lines, find the header positions, slice
+between them), so parsing needs no shuffle, no sort and no window. Files
+are spread evenly over tasks first because each is costly to parse. Every
+test is a JVM regular expression; no Python runs per line. The largest unit
+of work is one file.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkbooks.config import AMOUNT_TYPE
@@ -31,82 +32,153 @@ LEG = r"^    ((?!;)[^ ]++(?: [^ ]++)*+)(?: {2,}\$(-?[0-9]+\.[0-9]{2}))? *+$"
 BLANK = r"(?U)^\s*+$"
 
 
-def split_lines(files: DataFrame, body_col: str = "body") -> DataFrame:
-    """One row per line: file_id, book_id, line_no (from 1) and the line text.
+def _let(value: Column, body) -> Column:
+    """``body(value)`` with ``value`` bound once."""
+    return F.element_at(F.transform(F.array(value), body), 1)
 
-    One trailing carriage return per line is dropped.
-    """
-    keyed = spread(files, "file_id")
-    exploded = keyed.select("file_id", "book_id", F.posexplode(F.split(F.col(body_col), "\n", -1)).alias("pos", "raw"))
-    return exploded.select(
-        "file_id",
-        "book_id",
-        (F.col("pos") + 1).cast("int").alias("line_no"),
-        F.regexp_replace("raw", r"\r\z", "").alias("line"),
-    )
 
+def _lines(body: Column) -> Column:
+    """The file's lines, each without one trailing carriage return."""
+    return F.transform(F.split(body, "\n", -1), lambda l: F.regexp_replace(l, r"\r\z", ""))
 
-def classify_lines(lines: DataFrame) -> DataFrame:
-    """Assign each line to its transaction and classify it.
 
-    Adds ``txn_line`` (first line of the line's transaction, null before
-    the first one), ``blank``, ``is_leg``, ``account`` and ``amount``.
-    """
-    by_file = Window.partitionBy("file_id").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
-    starts = F.col("line").rlike(TXN_START)
-    leg_match = F.col("line").rlike(LEG)
-    return lines.select(
-        "*",
-        F.max(F.when(starts, F.col("line_no"))).over(by_file).alias("txn_line"),
-        F.col("line").rlike(BLANK).alias("blank"),
-        starts.alias("is_start"),
-        leg_match.alias("is_leg"),
-        F.when(leg_match, F.regexp_extract("line", LEG, 1)).alias("account"),
-        F.when(leg_match, F.nullif(F.regexp_extract("line", LEG, 2), F.lit(""))).alias("amount_text"),
+def _leg(line: Column, line_no: Column) -> Column:
+    """A body line as (line_no, blank, is_leg, account, amount)."""
+
+    def from_account(account: Column) -> Column:
+        is_leg = account != ""
+        amount_text = F.when(is_leg, F.regexp_extract(line, LEG, 2))
+        return F.struct(
+            line_no.alias("line_no"),
+            line.rlike(BLANK).alias("blank"),
+            is_leg.alias("is_leg"),
+            F.when(is_leg, account).alias("account"),
+            F.when(amount_text != "", amount_text.cast(AMOUNT_TYPE)).alias("amount"),
+        )
+
+    return _let(F.regexp_extract(line, LEG, 1), from_account)
+
+
+def _transaction(lines: Column, first: Column, next_first: Column) -> Column:
+    """One transaction from its first line up to the next header."""
+    return _let(F.slice(lines, first, next_first - first), lambda own: _verdict(own, first))
+
+
+def _verdict(own: Column, first: Column) -> Column:
+    header = F.element_at(own, 1)
+    body = F.filter(
+        F.transform(F.slice(own, 2, F.size(own)), lambda l, j: _leg(l, first + j + 1)),
+        lambda x: ~x["blank"],
     )
 
+    def decide(b: Column) -> Column:
+        head = F.regexp_extract(header, HEADER, 1)
+        date = F.when(header.rlike(HEADER), F.try_to_date(head, "yyyy/MM/dd"))
+        legs = F.filter(b, lambda x: x["is_leg"])
+        bad = F.size(b) - F.size(legs)
+        omitted = F.size(F.filter(legs, lambda x: x["amount"].isNull()))
+        total = F.aggregate(
+            legs,
+            F.lit(0).cast("decimal(28,2)"),
+            lambda acc, x: (acc + F.coalesce(x["amount"], F.lit(0))).cast("decimal(28,2)"),
+        )
+        fill = (-total).try_cast(AMOUNT_TYPE)
+        accepted = (
+            date.isNotNull()
+            & (bad == 0)
+            & (F.size(legs) >= 1)
+            & (((omitted == 0) & (total == 0)) | ((omitted == 1) & fill.isNotNull()))
+        )
+        return F.struct(
+            first.alias("line_no"),
+            header.alias("line"),
+            F.coalesce(accepted, F.lit(False)).alias("accepted"),
+            date.alias("xtn_date"),
+            F.regexp_extract(header, HEADER, 2).alias("note"),
+            F.transform(
+                legs,
+                lambda x: F.struct(
+                    x["account"].alias("account"),
+                    F.coalesce(x["amount"], fill).alias("amount"),
+                    x["amount"].isNull().alias("filled"),
+                ),
+            ).alias("legs"),
+        )
+
+    return _let(body, decide)
+
+
+def _file(lines: Column) -> Column:
+    """A file's transactions and stray lines, from its lines."""
+    n = F.size(lines)
+    starts = F.filter(F.sequence(F.lit(1), n), lambda i: F.element_at(lines, i).rlike(TXN_START))
+
+    def cut(starts: Column) -> Column:
+        first_start = F.coalesce(F.try_element_at(starts, F.lit(1)), n + 1)
+        before = F.when(first_start > 1, F.slice(lines, 1, first_start - 1)).otherwise(
+            F.array().cast("array<string>")
+        )
+        strays = F.filter(
+            F.transform(before, lambda l, j: F.struct((j + 1).alias("line_no"), l.alias("line"))),
+            lambda x: ~x["line"].rlike(BLANK),
+        )
+        transactions = F.transform(
+            starts,
+            lambda s, k: _transaction(lines, s, F.coalesce(F.try_element_at(starts, k + 2), n + 1)),
+        )
+        return F.struct(transactions.alias("transactions"), strays.alias("strays"))
+
+    return _let(starts, cut)
 
-def transactions(lines: DataFrame) -> DataFrame:
-    """Per-line rows of every transaction with its verdict.
 
-    Adds ``header_ok``, ``xtn_date``, ``note``, ``accepted``, ``leg``,
-    ``amount`` (filled where omitted) and ``filled``.
+def parse_text(body: Column) -> Column:
+    """A whole journal text as a struct of transactions and stray lines."""
+    return _let(_lines(body), _file)
+
+
+def parse_files(files: DataFrame, body_col: str = "body") -> DataFrame:
+    """Per file: its transactions (with verdicts and legs) and its stray lines.
+
+    Columns: file_id, book_id, transactions (array of structs with
+    line_no, line, accepted, xtn_date, note, legs) and strays (array of
+    line_no, line for non-blank lines before the first transaction). The
+    file's lines and header positions are bound once per file, so the
+    work is linear in the file's length.
     """
-    cl = classify_lines(lines).where(F.col("txn_line").isNotNull())
-    by_txn = Window.partitionBy("file_id", "txn_line")
-    is_header = F.col("line_no") == F.col("txn_line")
-    header_ok = is_header & F.col("line").rlike(HEADER)
-    header_date = F.try_to_date(F.regexp_extract("line", HEADER, 1), "yyyy/MM/dd")
-    leg_row = ~is_header & F.col("is_leg")
-    bad_row = ~is_header & ~F.col("blank") & ~F.col("is_leg")
-    amount = F.col("amount_text").cast(AMOUNT_TYPE)
-    stats = cl.select(
-        "*",
-        amount.alias("amount0"),
-        F.max(F.when(is_header, header_ok & header_date.isNotNull())).over(by_txn).alias("header_ok"),
-        F.max(F.when(is_header & F.col("line").rlike(HEADER), header_date)).over(by_txn).alias("xtn_date"),
-        F.max(F.when(is_header, F.regexp_extract("line", HEADER, 2))).over(by_txn).alias("note"),
-        F.sum(F.when(leg_row, 1).otherwise(0)).over(by_txn).alias("n_legs"),
-        F.sum(F.when(leg_row & F.col("amount_text").isNull(), 1).otherwise(0)).over(by_txn).alias("n_omitted"),
-        F.sum(F.when(bad_row, 1).otherwise(0)).over(by_txn).alias("n_bad"),
-        F.sum(F.when(leg_row, amount)).over(by_txn).alias("leg_sum"),
+    parsed = spread(files, "file_id").select(
+        "file_id", "book_id", parse_text(F.col(body_col)).alias("_parsed")
     )
-    fill = (-F.coalesce(F.col("leg_sum"), F.lit(0))).try_cast(AMOUNT_TYPE)
-    accepted = (
-        F.col("header_ok")
-        & (F.col("n_bad") == 0)
-        & (F.col("n_legs") >= 1)
-        & (
-            ((F.col("n_omitted") == 0) & (F.coalesce(F.col("leg_sum"), F.lit(0)) == 0))
-            | ((F.col("n_omitted") == 1) & fill.isNotNull())
-        )
+    return parsed.select("file_id", "book_id", "_parsed.transactions", "_parsed.strays")
+
+
+def postings_of(parsed: DataFrame) -> DataFrame:
+    """One row per leg of every accepted transaction, at its first line."""
+    txns = parsed.select("file_id", "book_id", F.explode("transactions").alias("t")).where("t.accepted")
+    legs = txns.select("file_id", "book_id", "t.line_no", "t.xtn_date", "t.note", F.posexplode("t.legs").alias("leg", "l"))
+    return legs.select(
+        "file_id",
+        "book_id",
+        F.col("line_no").cast("int").alias("line_no"),
+        F.col("leg").cast("int").alias("leg"),
+        "xtn_date",
+        "note",
+        F.col("l.account").alias("account"),
+        F.lit("$").alias("commodity"),
+        F.col("l.amount").cast(AMOUNT_TYPE).alias("amount"),
+        F.lit("*").alias("cleared"),
+        F.col("l.filled").alias("filled"),
     )
-    leg_order = Window.partitionBy("file_id", "txn_line", "leg_row").orderBy("line_no")
-    return stats.select("*", accepted.alias("accepted"), leg_row.alias("leg_row"), is_header.alias("is_header")).select(
-        "*",
-        F.when(F.col("leg_row"), F.row_number().over(leg_order) - 1).cast("int").alias("leg"),
-        F.when(F.col("leg_row") & F.col("amount0").isNull(), fill).otherwise(F.col("amount0")).alias("amount"),
-        (F.col("leg_row") & F.col("amount0").isNull()).alias("filled"),
+
+
+def rejects_of(parsed: DataFrame) -> DataFrame:
+    """Rejected transactions at their first line, and stray lines."""
+    rejected = F.filter("transactions", lambda t: ~t["accepted"])
+    items = F.concat(
+        F.transform(rejected, lambda t: F.struct(t["line_no"].alias("line_no"), t["line"].alias("line"))),
+        F.col("strays"),
+    )
+    return parsed.select("file_id", "book_id", F.explode(items).alias("r")).select(
+        "file_id", "book_id", F.col("r.line_no").cast("int").alias("line_no"), F.col("r.line").alias("line")
     )
 
 
@@ -118,25 +190,5 @@ def parse_journals(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     its first line, and one per non-blank line before a file's first
     transaction.
     """
-    lines = split_lines(files)
-    tx = transactions(lines)
-    postings = tx.where(F.col("accepted") & F.col("leg_row")).select(
-        "file_id",
-        "book_id",
-        F.col("txn_line").alias("line_no"),
-        "leg",
-        "xtn_date",
-        "note",
-        "account",
-        F.lit("$").alias("commodity"),
-        F.col("amount").cast(AMOUNT_TYPE).alias("amount"),
-        F.lit("*").alias("cleared"),
-        "filled",
-    )
-    rejected = tx.where(~F.col("accepted") & F.col("is_header")).select("file_id", "book_id", "line_no", "line")
-    strays = (
-        classify_lines(lines)
-        .where(F.col("txn_line").isNull() & ~F.col("blank"))
-        .select("file_id", "book_id", "line_no", "line")
-    )
-    return postings, rejected.unionByName(strays)
+    parsed = parse_files(files)
+    return postings_of(parsed), rejects_of(parsed)

@@ -161,24 +161,17 @@ def test_journals_match_reference(spark):
 
 
 def test_journal_lines_are_covered_once(spark):
-    root = data_dir("odd")
-    files = spark.read.parquet(f"{root}/journal_files.parquet")
-    postings, rejects = journals.parse_journals(files)
-    lines = journals.classify_lines(journals.split_lines(files))
-    nonblank = lines.where(~F.col("blank")).groupBy("file_id").count().collect()
-    accepted_txns = postings.select("file_id", "line_no").distinct()
-    tx = journals.transactions(journals.split_lines(files))
-    covered = tx.where(~F.col("blank")).groupBy("file_id").count().collect()
-    strays = rejects.join(accepted_txns, ["file_id", "line_no"], "left_anti")
-    stray_counts = dict(
-        strays.join(tx.select("file_id", F.col("txn_line").alias("line_no")).distinct(), ["file_id", "line_no"], "left_anti")
-        .groupBy("file_id")
-        .count()
-        .collect()
-    )
-    cov = dict(covered)
-    for f, n in nonblank:
-        assert cov.get(f, 0) + stray_counts.get(f, 0) == n
+    files = spark.read.parquet(f"{data_dir('odd')}/journal_files.parquet")
+    parsed = journals.parse_files(files).collect()
+    bodies = {r.file_id: r.body for r in files.collect()}
+    for f in parsed:
+        lines = [l[:-1] if l.endswith("\r") else l for l in bodies[f.file_id].split("\n")]
+        covered = [s.line_no for s in f.strays]
+        starts = [t.line_no for t in f.transactions] + [len(lines) + 1]
+        for a, b in zip(starts, starts[1:]):
+            covered += [n for n in range(a, b) if n == a or lines[n - 1].strip()]
+        nonblank = [n for n, l in enumerate(lines, start=1) if l.strip()]
+        assert sorted(covered) == nonblank
 
 
 # Made-up rule files: valid shapes and every kind of damage.
