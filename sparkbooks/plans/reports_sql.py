@@ -270,3 +270,150 @@ SELECT p.book_id, CAST(row_count AS BIGINT) AS row_count, CAST(repeated_rows AS
   CAST(coalesce(null_amount_rows, 0) AS BIGINT) AS null_amount_rows
 FROM per_book p JOIN txns USING (book_id) LEFT JOIN nulls USING (book_id)"""
 )
+
+# Transactions of the current ledger that cannot be balanced, with the reason.
+TRANSACTION_BALANCE_AUDIT = (
+    "WITH "
+    + CURRENT_LEDGER
+    + """,
+per_commodity AS (
+  SELECT book_id, txn_id, commodity, sum(amount) AS csum, count(*) AS n, count(amount) AS n_amounts
+  FROM current_ledger GROUP BY ALL
+),
+per_txn AS (
+  SELECT book_id, txn_id, sum(n) AS legs, sum(n - n_amounts) AS nulls,
+    max(CASE WHEN coalesce(csum, 0) <> 0 THEN 1 ELSE 0 END) AS off,
+    count(*) AS groups, count(commodity) AS named, sum(csum) AS imbalance
+  FROM per_commodity GROUP BY ALL
+)
+SELECT book_id, txn_id,
+  CASE WHEN nulls >= 2 THEN 'ambiguous' WHEN nulls = 1 THEN 'mixed_commodity' ELSE 'unbalanced' END AS reason,
+  CAST(legs AS INTEGER) AS legs, CAST(imbalance AS DECIMAL(28,2)) AS imbalance
+FROM per_txn
+WHERE NOT ((nulls = 0 AND off = 0) OR (nulls = 1 AND groups = 1 AND named = 1))"""
+)
+
+# Legs of balanced transactions, with the single omitted amount filled.
+BALANCE_TRANSACTIONS = (
+    "WITH "
+    + CURRENT_LEDGER
+    + """,
+per_commodity AS (
+  SELECT txn_id, commodity, sum(amount) AS csum, count(*) AS n, count(amount) AS n_amounts
+  FROM current_ledger GROUP BY ALL
+),
+per_txn AS (
+  SELECT txn_id, sum(n - n_amounts) AS nulls,
+    max(CASE WHEN coalesce(csum, 0) <> 0 THEN 1 ELSE 0 END) AS off,
+    count(*) AS groups, count(commodity) AS named, sum(csum) AS total
+  FROM per_commodity GROUP BY ALL
+)
+SELECT c.book_id, c.txn_id, c.leg, c.xtn_date, c.account, c.commodity,
+  CAST(CASE WHEN c.amount IS NULL THEN -t.total ELSE c.amount END AS DECIMAL(18,2)) AS amount,
+  c.amount IS NULL AS filled
+FROM current_ledger c JOIN per_txn t USING (txn_id)
+WHERE (t.nulls = 0 AND t.off = 0) OR (t.nulls = 1 AND t.groups = 1 AND t.named = 1)"""
+)
+
+# Monthly totals at an instant against now, where they differ.
+LATE_RESTATEMENTS = (
+    "WITH "
+    + CURRENT_LEDGER
+    + """,
+then_ledger AS (
+  SELECT DISTINCT batch_id, book_id, txn_id, leg, xtn_date, checknum, note, account,
+         commodity, amount, cleared, tags, loaded_at
+  FROM (
+    SELECT *, rank() OVER (PARTITION BY txn_id ORDER BY loaded_at DESC, batch_id DESC) AS rk
+    FROM postings WHERE loaded_at <= TIMESTAMPTZ '2010-01-01 00:00:00+00'
+  ) WHERE rk = 1
+),
+sides AS (
+  SELECT book_id, CAST(date_trunc('month', xtn_date) AS DATE) AS xtn_month, """
+    + NORMALIZED_ACCOUNT
+    + """ AS account, commodity, amount, 1 AS now_side, 0 AS then_side FROM current_ledger
+  UNION ALL
+  SELECT book_id, CAST(date_trunc('month', xtn_date) AS DATE) AS xtn_month, """
+    + NORMALIZED_ACCOUNT
+    + """ AS account, commodity, amount, 0, 1 FROM then_ledger
+),
+sums AS (
+  SELECT book_id, xtn_month, account, commodity,
+    CAST(sum(amount) FILTER (WHERE then_side = 1) AS DECIMAL(28,2)) AS amount_as_of,
+    CAST(sum(amount) FILTER (WHERE now_side = 1) AS DECIMAL(28,2)) AS amount_now
+  FROM sides GROUP BY ALL
+)
+SELECT *, CAST(coalesce(amount_now, 0) - coalesce(amount_as_of, 0) AS DECIMAL(38,2)) AS change
+FROM sums WHERE amount_as_of IS DISTINCT FROM amount_now"""
+)
+
+# Balance-sheet Total this month against the latest net-worth total, per book.
+NET_WORTH_RECONCILIATION = f"""
+WITH bs AS ({BALANCE_SHEET}),
+nw AS ({NET_WORTH}),
+books AS (SELECT DISTINCT book_id FROM postings),
+bs_total AS (SELECT book_id, this_month AS balance_sheet_total FROM bs WHERE account = 'Total'),
+nw_last AS (SELECT book_id, arg_max(total, xtn_month) AS net_worth_total FROM nw GROUP BY book_id)
+SELECT b.book_id, CAST(balance_sheet_total AS DECIMAL(38,2)) AS balance_sheet_total,
+  CAST(net_worth_total AS DECIMAL(38,2)) AS net_worth_total,
+  CAST(coalesce(balance_sheet_total, 0) - coalesce(net_worth_total, 0) AS DECIMAL(38,2)) AS difference
+FROM books b LEFT JOIN bs_total USING (book_id) LEFT JOIN nw_last USING (book_id)"""
+
+# Each report request's month text resolved to a month start, or invalid.
+REPORT_MONTH_RESOLVE = """
+WITH t AS (
+  SELECT run_id, book_id, regexp_replace(month, '^\\s+|\\s+$', '', 'g') AS m FROM report_runs
+),
+d AS (
+  SELECT run_id, book_id,
+    CASE WHEN regexp_full_match(m, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(m, '%Y-%m-%d') END AS ts
+  FROM t
+)
+SELECT run_id, book_id, CAST(date_trunc('month', ts) AS DATE) AS report_month, coalesce(ts IS NOT NULL, false) AS valid
+FROM d"""
+
+# Burn, runway and run-out date of every book for every month start in a range.
+BURN_HISTORY = (
+    BASE
+    + """,
+per_month AS (
+  SELECT book_id, xtn_month,
+    sum(CASE WHEN contains(account, 'Expenses') AND NOT contains(account, 'Depreciation')
+              AND NOT contains(account, 'Taxes') AND NOT contains(account, 'Interest')
+              AND NOT contains(account, 'Travel') THEN amount END) AS spend
+  FROM monthly GROUP BY ALL
+),
+savings AS (
+  SELECT book_id, CAST(sum(CASE WHEN contains(account, 'Assets:Savings') THEN amount END) * 100 AS HUGEINT) AS savings_cents
+  FROM monthly GROUP BY book_id
+),
+grid AS (
+  SELECT book_id, CAST(m AS DATE) AS report_month
+  FROM (SELECT DISTINCT book_id FROM monthly),
+       generate_series(TIMESTAMP '2008-01-01', TIMESTAMP '2011-09-01', INTERVAL 1 MONTH) AS g(m)
+),
+inputs AS (
+  SELECT g.book_id, g.report_month,
+    CAST(sum(p.spend) * 100 AS HUGEINT) AS spend_cents, CAST(count(p.spend) AS HUGEINT) AS n
+  FROM grid g LEFT JOIN per_month p
+    ON p.book_id = g.book_id AND p.xtn_month >= CAST(g.report_month - INTERVAL 12 MONTH AS DATE)
+   AND p.xtn_month <> g.report_month
+  GROUP BY ALL
+),
+burn AS (
+  SELECT i.book_id, i.report_month,
+    CASE WHEN n > 0 THEN sign(spend_cents) * ((2 * abs(spend_cents) + n) // (2 * n)) END AS burn_cents,
+    CASE WHEN n > 0 AND spend_cents <> 0 AND savings_cents IS NOT NULL THEN
+      sign(savings_cents) * sign(spend_cents)
+      * ((2 * abs(savings_cents) * n * 10 + abs(spend_cents)) // (2 * abs(spend_cents))) END AS months_tenths
+  FROM inputs i JOIN savings s USING (book_id)
+)
+SELECT book_id, report_month,
+  CAST(CAST(burn_cents AS DECIMAL(38,0)) / 100 AS DECIMAL(38,2)) AS burn,
+  CAST(CAST(months_tenths AS DECIMAL(38,0)) / 10 AS DECIMAL(38,1)) AS months,
+  CAST(report_month
+       + to_months(CAST(1 + trunc(months_tenths / 10) AS INTEGER))
+       + to_days(CAST(trunc((months_tenths - 10 * trunc(months_tenths / 10)) * 3) AS INTEGER)) AS DATE)
+    AS drop_dead
+FROM burn"""
+)

@@ -28,6 +28,12 @@ QUERIES = [
     "book_balance_check",
     "duplicate_deliveries",
     "ledger_quality_report",
+    "transaction_balance_audit",
+    "balance_transactions",
+    "late_restatements",
+    "net_worth_reconciliation",
+    "report_month_resolve",
+    "burn_history",
 ]
 
 
