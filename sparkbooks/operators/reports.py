@@ -292,3 +292,123 @@ def burn_series(
         (F.col("suffix_months") - own_months).alias("spend_months"),
         "savings",
     )
+
+
+# ------------------------------------------------------- many report months
+
+
+def period_probes(
+    requests: DataFrame, keys: Sequence[str], month_col: str, periods: Periods = DEFAULT_PERIODS
+) -> DataFrame:
+    """One row per request and comparison period: its index and month."""
+    items = F.array(
+        *[
+            F.struct(F.lit(i).alias("period"), F.add_months(F.col(month_col), -back).alias("period_month"))
+            for i, back in enumerate(periods.months_back)
+        ]
+    )
+    return requests.select(*keys, month_col, F.explode(items).alias("q")).select(
+        *keys, month_col, "q.period", "q.period_month"
+    )
+
+
+def balance_grid(monthly: DataFrame, keys: Sequence[str], last_month: DataFrame) -> DataFrame:
+    """Each account's balance at every month from its first activity to the book's last needed month.
+
+    ``last_month`` holds ``keys`` and ``last_month``. A running sum per
+    account gives the balance after each active month; it is then repeated
+    for the months until the next active one. The grid grows with accounts
+    times months of the calendar, not with the number of requests.
+    """
+    per_month = (
+        monthly.where(F.col("xtn_month").isNotNull())
+        .groupBy(*keys, "account", "xtn_month")
+        .agg(F.sum("amount").alias("amount"))
+    )
+    w = Window.partitionBy(*keys, "account").orderBy("xtn_month")
+    running = per_month.select(
+        *keys,
+        "account",
+        "xtn_month",
+        F.sum("amount").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("balance"),
+        F.lead("xtn_month").over(w).alias("next_month"),
+    )
+    bounded = running.join(last_month, list(keys)).where(F.col("xtn_month") <= F.col("last_month"))
+    until = F.least(
+        F.coalesce(F.add_months(F.col("next_month"), -1), F.col("last_month")), F.col("last_month")
+    )
+    return bounded.select(
+        *keys,
+        "account",
+        F.explode(F.sequence(F.col("xtn_month"), until, F.expr("interval 1 month"))).alias("grid_month"),
+        "balance",
+    )
+
+
+def statements_for_requests(
+    monthly: DataFrame,
+    requests: DataFrame,
+    flt: AccountFilter,
+    cumulative: bool,
+    keys: Sequence[str] = ("book_id",),
+    month_col: str = "report_month",
+    periods: Periods = DEFAULT_PERIODS,
+) -> DataFrame:
+    """A statement (as ``statement``) for every (keys, month_col) request.
+
+    Flows join each request's period months to the monthly totals;
+    balances join them to the balance grid. Each request touches only the
+    rows of its five periods.
+    """
+    kept = monthly.where(account_matches(F.col("account"), F.col("commodity"), flt))
+    probes = period_probes(requests.select(*keys, month_col).distinct(), keys, month_col, periods)
+    if cumulative:
+        last = probes.groupBy(*keys).agg(F.max("period_month").alias("last_month"))
+        values = balance_grid(kept, keys, last).withColumnRenamed("grid_month", "period_month").withColumnRenamed(
+            "balance", "amount"
+        )
+    else:
+        values = kept.select(*keys, "account", F.col("xtn_month").alias("period_month"), "amount")
+    joined = values.join(probes, [*keys, "period_month"])
+    all_keys = [*keys, month_col]
+    sums = [
+        F.coalesce(F.sum(F.when(F.col("period") == i, F.col("amount"))), _zero()).cast(REPORT_AMOUNT_TYPE).alias(name)
+        for i, name in enumerate(periods.names)
+    ]
+    grouped = joined.groupingSets([[*all_keys, "account"], all_keys], *all_keys, "account").agg(
+        *sums, F.grouping("account").alias("_is_total")
+    )
+    nonzero = None
+    for name in periods.names:
+        c = F.col(name) != _zero()
+        nonzero = c if nonzero is None else nonzero | c
+    return grouped.where(nonzero).select(
+        *all_keys,
+        F.when(F.col("_is_total") == 1, F.lit("Total")).otherwise(F.col("account")).alias("account"),
+        *periods.names,
+    )
+
+
+def net_worth_for_requests(
+    monthly: DataFrame,
+    requests: DataFrame,
+    keys: Sequence[str] = ("book_id",),
+    month_col: str = "report_month",
+    flt: AccountFilter = NET_WORTH_FILTER,
+) -> DataFrame:
+    """The net-worth series up to each requested month.
+
+    Running totals do not depend on the report month, so each book's
+    series is computed once and cut at every requested month; the join
+    emits exactly the output rows.
+    """
+    kept = monthly.where(
+        account_matches(F.col("account"), F.col("commodity"), flt) & F.col("xtn_month").isNotNull()
+    )
+    per_month = kept.groupBy(*keys, "xtn_month").agg(F.sum("amount").alias("amount"))
+    w = Window.partitionBy(*keys).orderBy("xtn_month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    series = per_month.select(*keys, "xtn_month", F.sum("amount").over(w).cast(REPORT_AMOUNT_TYPE).alias("total"))
+    req = requests.select(*keys, month_col).distinct()
+    return series.join(req, list(keys)).where(F.col("xtn_month") <= F.col(month_col)).select(
+        *keys, month_col, "xtn_month", "total"
+    )
