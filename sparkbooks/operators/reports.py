@@ -240,57 +240,90 @@ def burn_report(monthly: DataFrame, month: Month, keys: Sequence[str] = ("book_i
     return burn_columns(burn_inputs(monthly, m, keys), m, keys)
 
 
+def burn_months(monthly: DataFrame, keys: Sequence[str] = ("book_id",), settings: BurnSettings = DEFAULT_BURN) -> DataFrame:
+    """Per book and month: spending under the burn filter and savings.
+
+    One small row per book and month; every burn figure for any report
+    month derives from it.
+    """
+    spend_filter = account_matches(F.col("account"), F.col("commodity"), settings.burn_filter)
+    save_filter = account_matches(F.col("account"), F.col("commodity"), settings.savings_filter)
+    return monthly.groupBy(*keys, "xtn_month").agg(
+        F.sum(F.when(spend_filter, F.col("amount"))).cast("decimal(28,2)").alias("spend"),
+        F.sum(F.when(save_filter, F.col("amount"))).cast(REPORT_AMOUNT_TYPE).alias("savings"),
+    )
+
+
 def burn_series(
-    monthly: DataFrame,
+    monthly: DataFrame | None,
     requests: DataFrame,
     keys: Sequence[str] = ("book_id",),
     month_col: str = "report_month",
     settings: BurnSettings = DEFAULT_BURN,
+    per_month: DataFrame | None = None,
 ) -> DataFrame:
     """Burn inputs for many report months per book at once.
 
-    ``requests`` holds ``keys`` and ``month_col``. Each book's monthly
-    spending is summed once; a window over months (descending) gives the
-    spending from any month onward, so the window for M is the suffix from
-    M minus the lookback, less M's own month. Work is linear in months per
-    book, with no pairing of report months and spending months.
+    ``requests`` holds ``keys`` and ``month_col``; ``per_month`` may be a
+    stored ``burn_months`` table. Each request adds three probe rows, at M
+    minus the lookback, at M and at the month after M. One window per book,
+    ordered by month descending, gives the spending from any month onward
+    (a suffix sum); the burn window is the suffix from M minus the lookback
+    less M's own month, which is the suffix at M less the suffix after M.
+    Savings are a sum over the book. Work is linear in the rows of each
+    book: no join and no pairing of report months with spending months.
     """
-    spend_filter = account_matches(F.col("account"), F.col("commodity"), settings.burn_filter)
-    save_filter = account_matches(F.col("account"), F.col("commodity"), settings.savings_filter)
-    per_month = monthly.groupBy(*keys, "xtn_month").agg(
-        F.sum(F.when(spend_filter, F.col("amount"))).cast("decimal(28,2)").alias("spend"),
-        F.sum(F.when(save_filter, F.col("amount"))).alias("savings"),
-    )
-    savings = per_month.groupBy(*keys).agg(F.sum("savings").cast(REPORT_AMOUNT_TYPE).alias("savings"))
-    spend = per_month.where(F.col("xtn_month").isNotNull()).select(*keys, "xtn_month", "spend")
+    per_month = burn_months(monthly, keys, settings) if per_month is None else per_month
     req = requests.select(*keys, month_col).distinct()
-    probes = req.select(
+    data = per_month.select(
+        *keys,
+        "xtn_month",
+        "spend",
+        "savings",
+        F.lit(None).cast("date").alias(month_col),
+        F.lit(None).cast("int").alias("probe"),
+    )
+    offsets = F.array(
+        *[
+            F.struct(F.lit(i).alias("probe"), F.add_months(F.col(month_col), back).alias("xtn_month"))
+            for i, back in enumerate((-settings.lookback_months, 0, 1))
+        ]
+    )
+    probes = req.select(*keys, month_col, F.explode(offsets).alias("p")).select(
         *keys,
-        F.add_months(F.col(month_col), -settings.lookback_months).alias("xtn_month"),
+        "p.xtn_month",
         F.lit(None).cast("decimal(28,2)").alias("spend"),
-        F.col(month_col),
+        F.lit(None).cast(REPORT_AMOUNT_TYPE).alias("savings"),
+        month_col,
+        "p.probe",
     )
-    rows = spend.withColumn(month_col, F.lit(None).cast("date")).unionByName(probes)
-    w = Window.partitionBy(*keys).orderBy(F.col("xtn_month").desc()).rangeBetween(
+    by_book = Window.partitionBy(*keys)
+    suffix = by_book.orderBy(F.col("xtn_month").desc_nulls_last()).rangeBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    suffix = rows.select(
+    valued = data.unionByName(probes).select(
         *keys,
         month_col,
-        F.sum("spend").over(w).alias("suffix_total"),
-        F.count("spend").over(w).alias("suffix_months"),
-    ).where(F.col(month_col).isNotNull())
-    own = spend.select(*keys, F.col("xtn_month").alias(month_col), F.col("spend").alias("own_spend"))
-    joined = suffix.join(own, [*keys, month_col], "left").join(savings, list(keys), "left")
-    own_months = F.when(F.col("own_spend").isNotNull(), 1).otherwise(0)
-    return joined.select(
+        "probe",
+        F.coalesce(F.sum("spend").over(suffix), F.lit(0)).alias("total"),
+        F.count("spend").over(suffix).alias("months"),
+        F.sum("savings").over(by_book).alias("savings"),
+    ).where(F.col("probe").isNotNull())
+
+    def at(probe: int, col: str) -> Column:
+        return F.max(F.when(F.col("probe") == probe, F.col(col)))
+
+    per_request = valued.groupBy(*keys, month_col).agg(
+        (at(0, "total") - (at(1, "total") - at(2, "total"))).alias("spend_total"),
+        (at(0, "months") - (at(1, "months") - at(2, "months"))).alias("spend_months"),
+        F.max("savings").alias("savings"),
+    )
+    return per_request.select(
         *keys,
         month_col,
-        (F.coalesce(F.col("suffix_total"), F.lit(0)) - F.coalesce(F.col("own_spend"), F.lit(0)))
-        .cast("decimal(28,2)")
-        .alias("spend_total"),
-        (F.col("suffix_months") - own_months).alias("spend_months"),
-        "savings",
+        F.col("spend_total").cast("decimal(28,2)").alias("spend_total"),
+        F.col("spend_months").cast("long").alias("spend_months"),
+        F.col("savings").cast(REPORT_AMOUNT_TYPE).alias("savings"),
     )
 
 

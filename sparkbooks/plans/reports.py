@@ -140,8 +140,12 @@ def ledger_quality_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def net_worth_reconciliation(spark: SparkSession, root: str, month: str = REPORT_MONTH) -> DataFrame:
-    """Per book, the balance-sheet total against the net worth at M."""
-    monthly = load_monthly(spark, root)
+    """Per book, the balance-sheet total against the net worth at M.
+
+    The monthly totals are stored once in the shared folder and the three
+    branches (books, balance sheet, net worth) read the stored table.
+    """
+    monthly = write_and_read(spark, load_monthly(spark, root), job_dir(spark, "net_worth_reconciliation"))
     books = monthly.select("book_id").distinct()
     bs = (
         R.balance_sheet(monthly, month)
@@ -205,15 +209,20 @@ def late_restatements(spark: SparkSession, root: str, as_of: str = AS_OF_INSTANT
 def burn_history(
     spark: SparkSession, root: str, first_month: str = "2008-01-01", last_month: str = "2011-09-01"
 ) -> DataFrame:
-    """Per book, burn, runway and run-out date for every report month in a range."""
-    monthly = load_monthly(spark, root)
-    grid = monthly.select("book_id").distinct().select(
+    """Per book, burn, runway and run-out date for every report month in a range.
+
+    The per-book monthly spending and savings are built once and stored in
+    the shared folder; the grid of books and months and the burn series
+    both read that small table.
+    """
+    per_month = write_and_read(spark, R.burn_months(load_monthly(spark, root)), job_dir(spark, "burn_history"))
+    grid = per_month.select("book_id").distinct().select(
         "book_id",
         F.explode(
             F.sequence(to_column(first_month), to_column(last_month), F.expr("interval 1 month"))
         ).alias("report_month"),
     )
-    inputs = R.burn_series(monthly, grid, keys=("book_id",), month_col="report_month")
+    inputs = R.burn_series(None, grid, keys=("book_id",), month_col="report_month", per_month=per_month)
     return R.burn_columns(inputs, F.col("report_month"), keys=("book_id", "report_month"))
 
 
