@@ -146,6 +146,25 @@ def incremental_run(
     return apply_rows(spark, state, rows, extra=mark)
 
 
+def stored_ledger(spark: SparkSession, state: str) -> DataFrame:
+    """The current ledger held by the state: the latest stored rows of every transaction."""
+    paths = [e["ledger"] for e in commits.entries(spark, f"{state}/_commits")]
+    if not paths:
+        raise FileNotFoundError(f"no committed run under {state}")
+    return L.current_ledger(spark.read.schema(POSTINGS).parquet(*paths))
+
+
+def upsert_ledger(spark: SparkSession, postings: DataFrame, state: str) -> DataFrame:
+    """Upsert every pending delivery into the stored ledger and return it.
+
+    Restated transactions replace their stored legs; identical rows count
+    once. Each call commits one run, so calling it again with the same
+    input changes nothing.
+    """
+    incremental_run(spark, postings, state)
+    return stored_ledger(spark, state)
+
+
 def stored_totals(spark: SparkSession, state: str) -> DataFrame:
     """The monthly totals after the last committed run."""
     last = commits.latest(spark, f"{state}/_commits")
@@ -172,3 +191,8 @@ def incremental_refresh(
     for cut in list(cuts if cuts is not None else yearly_cuts()) + [None]:
         incremental_run(spark, postings, state, upto=cut)
     return stored_totals(spark, state)
+
+
+def ledger_versions_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Upsert the posting table into a stored ledger under the shared folder; return it."""
+    return upsert_ledger(spark, read_table(spark, root, "postings"), job_dir(spark, "ledger_versions_merge"))

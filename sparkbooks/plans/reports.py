@@ -54,6 +54,12 @@ def enrich_postings(spark: SparkSession, root: str) -> DataFrame:
     return load_enriched(spark, root)
 
 
+def enrich_postings_job(spark: SparkSession, root: str) -> DataFrame:
+    """Store the enriched postings partitioned by month and return the stored table."""
+    out = job_dir(spark, "enrich_postings")
+    return write_and_read(spark, load_enriched(spark, root), out, partition_by=("xtn_month",))
+
+
 def normalize_accounts(spark: SparkSession, root: str) -> DataFrame:
     """Each distinct account text of the current ledger and its reporting account."""
     return E.account_map(load_current_ledger(spark, root))
