@@ -22,7 +22,7 @@ from sparkbooks.operators import ledger as L
 from sparkbooks.schemas import POSTINGS
 from sparkbooks.session import job_dir
 from sparkbooks.sinks import commits
-from sparkbooks.sinks.store import read_stored
+from sparkbooks.sinks.store import clustered, read_stored
 from sparkbooks.sources.tables import read_table
 
 
@@ -57,7 +57,7 @@ def full_refresh(spark: SparkSession, postings: DataFrame, warehouse: str) -> di
     validate_postings(postings)
     version = f"{warehouse}/versions/{uuid.uuid4().hex}"
     enriched = E.enrich(L.current_ledger(postings))
-    enriched.write.partitionBy("xtn_month").parquet(f"{version}/enriched")
+    clustered(enriched, "xtn_month", "book_id").write.partitionBy("xtn_month").parquet(f"{version}/enriched")
     stored = read_stored(spark, enriched, f"{version}/enriched")
     E.monthly_totals(stored).write.parquet(f"{version}/monthly")
     last = commits.latest(spark, f"{warehouse}/_commits")

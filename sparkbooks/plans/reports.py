@@ -15,7 +15,7 @@ from sparkbooks.operators import ledger as L
 from sparkbooks.operators import reports as R
 from sparkbooks.operators.runs import resolve_runs
 from sparkbooks.session import job_dir
-from sparkbooks.sinks.store import write_and_read
+from sparkbooks.sinks.store import clustered, write_and_read
 from sparkbooks.sources.tables import read_table
 from sparkbooks.sql import register_report_functions
 
@@ -57,7 +57,8 @@ def enrich_postings(spark: SparkSession, root: str) -> DataFrame:
 def enrich_postings_job(spark: SparkSession, root: str) -> DataFrame:
     """Store the enriched postings partitioned by month and return the stored table."""
     out = job_dir(spark, "enrich_postings")
-    return write_and_read(spark, load_enriched(spark, root), out, partition_by=("xtn_month",))
+    enriched = load_enriched(spark, root)
+    return write_and_read(spark, clustered(enriched, "xtn_month", "book_id"), out, partition_by=("xtn_month",))
 
 
 def normalize_accounts(spark: SparkSession, root: str) -> DataFrame:

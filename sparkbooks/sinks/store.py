@@ -30,3 +30,15 @@ def write_and_read(
 def read_stored(spark: SparkSession, like: DataFrame, path: str) -> DataFrame:
     """Scan a folder written from ``like``, with ``like``'s schema and column order."""
     return spark.read.schema(like.schema).parquet(path).select(*like.columns)
+
+
+def clustered(df: DataFrame, *cols: str) -> DataFrame:
+    """Range-partition and sort ``df`` by ``cols`` before a partitioned write.
+
+    Each task then covers a contiguous range (say, a few months and the
+    books within them) and writes a few large sorted files, instead of
+    every task writing a small file into every partition folder. Range
+    bounds are sampled, so a heavy month or book is split across tasks.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)

@@ -6,7 +6,6 @@ import datetime as dt
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from sparkbooks.operators.schedules import expand_schedule, price_occurrences, projected_postings
 from sparkbooks.sources import csv_lines, journals, rules
