@@ -144,6 +144,23 @@ def book_balance_check(ledger: DataFrame, keys: Sequence[str] = ("book_id",)) ->
     return totals.where(F.col("total") != _zero())
 
 
+def monthly_reports(
+    monthly: DataFrame, month: Month | None = None, keys: Sequence[str] = ("book_id",)
+) -> dict[str, DataFrame]:
+    """The four reports of one month (by default the current one), each lazy.
+
+    All four read the same monthly totals; pass a stored or cached table
+    when they are written together.
+    """
+    m = F.trunc(F.current_date(), "month") if month is None else to_column(month)
+    return {
+        "income_statement": income_statement(monthly, m, keys),
+        "balance_sheet": balance_sheet(monthly, m, keys),
+        "net_worth": net_worth(monthly, m, keys),
+        "burn_report": burn_report(monthly, m, keys),
+    }
+
+
 # ---------------------------------------------------------------- burn rate
 
 

@@ -34,6 +34,8 @@ _SAVINGS = "SELECT sum(amount) FROM {view} WHERE book_id = b AND contains(accoun
 def register_report_functions(spark: SparkSession, monthly: DataFrame, view: str = "sparkbooks_monthly_totals") -> None:
     """Register this_month, current_burn and months_at_current_burn.
 
+    ``this_month()`` with no argument is the start of the current month.
+
     ``monthly`` holds monthly totals (book_id, xtn_month, account,
     commodity, amount); it is exposed as the temporary view ``view``.
     """
@@ -41,7 +43,8 @@ def register_report_functions(spark: SparkSession, monthly: DataFrame, view: str
     spend = _SPEND.format(view=view)
     savings = _SAVINGS.format(view=view)
     spark.sql(
-        f"CREATE OR REPLACE TEMPORARY FUNCTION this_month(t STRING) RETURNS DATE RETURN {_MONTH}"
+        "CREATE OR REPLACE TEMPORARY FUNCTION this_month(t STRING DEFAULT NULL) RETURNS DATE RETURN "
+        f"CASE WHEN t IS NULL THEN trunc(current_date(), 'MM') ELSE {_MONTH} END"
     )
     spark.sql(
         f"""CREATE OR REPLACE TEMPORARY FUNCTION current_burn(b BIGINT, t STRING)
