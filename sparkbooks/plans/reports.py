@@ -82,18 +82,21 @@ def select_accounts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def income_statement(spark: SparkSession, root: str, month: str = REPORT_MONTH) -> DataFrame:
-    """Per book, income, expense and liability flows in five months with a total."""
-    return R.income_statement(load_monthly(spark, root), month)
+    """Per book, income, expense and liability flows in five months with a total.
+
+    Rows are ordered by book and account label ('Total' sorts among them).
+    """
+    return R.income_statement(load_monthly(spark, root), month).orderBy("book_id", "account")
 
 
 def balance_sheet(spark: SparkSession, root: str, month: str = REPORT_MONTH) -> DataFrame:
-    """Per book, asset and liability balances at five month ends with a total."""
-    return R.balance_sheet(load_monthly(spark, root), month)
+    """Per book, asset and liability balances at five month ends with a total, ordered by account."""
+    return R.balance_sheet(load_monthly(spark, root), month).orderBy("book_id", "account")
 
 
 def net_worth(spark: SparkSession, root: str, month: str = REPORT_MONTH) -> DataFrame:
-    """Per book, running net worth for every active month up to M."""
-    return R.net_worth(load_monthly(spark, root), month)
+    """Per book, running net worth for every active month up to M, ordered by month."""
+    return R.net_worth(load_monthly(spark, root), month).orderBy("book_id", "xtn_month")
 
 
 def current_burn(spark: SparkSession, root: str, month: str = REPORT_MONTH) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sparkbooks.plans import runs as RUNS
 from sparkbooks.sinks import commits
+from sparkbooks.sinks.store import write_and_read
 from sparkbooks.sources.journals import parse_journals
 
 
@@ -62,3 +63,15 @@ def start_report_runs(
         .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
+
+
+def serve_report_stream(
+    spark: SparkSession, monthly: DataFrame, runs: DataFrame, out: str, checkpoint: str, **trigger
+) -> StreamingQuery:
+    """Store the monthly totals once under ``out``, then answer the run stream from them.
+
+    The static side of every micro-batch is the stored table, so no batch
+    recomputes the ledger.
+    """
+    stored = write_and_read(spark, monthly, f"{out}/_monthly")
+    return start_report_runs(spark, stored, runs, out, checkpoint, **trigger)
