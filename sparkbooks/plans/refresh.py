@@ -91,15 +91,30 @@ def _version_col() -> Column:
     return F.struct(F.unix_micros(F.col("loaded_at")).alias("micros"), F.col("batch_id"))
 
 
+def _live_ledgers(history: list[dict]) -> list[str]:
+    """Stored ledger folders still needed: the last compacted one and the runs after it."""
+    start = max((i for i, e in enumerate(history) if e.get("compacted")), default=0)
+    return [e["ledger"] for e in history[start:]]
+
+
 def apply_rows(
-    spark: SparkSession, state: str, rows: DataFrame, sequence: int | None = None, extra: dict | None = None
+    spark: SparkSession,
+    state: str,
+    rows: DataFrame,
+    sequence: int | None = None,
+    extra: dict | None = None,
+    compact_every: int = 16,
 ) -> dict | None:
     """Apply posting rows to the stored state and commit them as one step.
 
     Writes the new current rows of the touched transactions and a new
-    totals snapshot into a fresh folder, then commits. ``sequence``
-    defaults to the next one; if that sequence is already committed (a
-    replayed stream epoch), nothing is done and None is returned.
+    totals snapshot into a fresh folder, then commits. Every
+    ``compact_every`` runs the run stores the whole current ledger instead
+    of only the touched transactions, so later runs read one compacted
+    folder plus the few runs after it, not every run ever made.
+    ``sequence`` defaults to the next one; if that sequence is already
+    committed (a replayed stream epoch), nothing is done and None is
+    returned.
     """
     log = f"{state}/_commits"
     history = commits.entries(spark, log)
@@ -107,14 +122,24 @@ def apply_rows(
     sequence = ((last["sequence"] + 1) if last else 0) if sequence is None else sequence
     if any(e["sequence"] == sequence for e in history):
         return None
-    stored_paths = [e["ledger"] for e in history]
-    stored = spark.read.schema(POSTINGS).parquet(*stored_paths) if stored_paths else None
+    live = _live_ledgers(history)
+    stored = spark.read.schema(POSTINGS).parquet(*live) if live else None
     totals = spark.read.parquet(last["totals"]) if last else None
     merged, new_totals = I.apply_batch(stored, totals, rows.select(*POSTINGS.fieldNames()))
+    compact = stored is not None and len(live) >= compact_every
+    if compact:
+        untouched = stored.join(merged.select("txn_id").distinct(), "txn_id", "left_anti")
+        merged = L.current_ledger(untouched.select(*POSTINGS.fieldNames()).unionByName(merged))
     attempt = f"{state}/runs/{uuid.uuid4().hex}"
     merged.write.parquet(f"{attempt}/ledger")
     new_totals.write.parquet(f"{attempt}/totals")
-    entry = {"ledger": f"{attempt}/ledger", "totals": f"{attempt}/totals", "attempt": attempt, **(extra or {})}
+    entry = {
+        "ledger": f"{attempt}/ledger",
+        "totals": f"{attempt}/totals",
+        "attempt": attempt,
+        "compacted": compact,
+        **(extra or {}),
+    }
     if not commits.commit(spark, log, sequence, entry):
         raise RuntimeError("another run committed first")
     entry["sequence"] = sequence
@@ -148,7 +173,7 @@ def incremental_run(
 
 def stored_ledger(spark: SparkSession, state: str) -> DataFrame:
     """The current ledger held by the state: the latest stored rows of every transaction."""
-    paths = [e["ledger"] for e in commits.entries(spark, f"{state}/_commits")]
+    paths = _live_ledgers(commits.entries(spark, f"{state}/_commits"))
     if not paths:
         raise FileNotFoundError(f"no committed run under {state}")
     return L.current_ledger(spark.read.schema(POSTINGS).parquet(*paths))

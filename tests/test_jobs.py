@@ -115,6 +115,26 @@ def test_incremental_refresh_resumes_after_a_stop(spark):
     assert len(commits.entries(spark, f"{state}/_commits")) == 3
 
 
+def test_incremental_compaction_keeps_results(spark):
+    root = data_dir("sf0.001")
+    postings = spark.read.parquet(f"{root}/postings.parquet")
+    state = tempfile.mkdtemp(prefix="compact-")
+    years = sorted(r[0] for r in postings.select(F.year("loaded_at")).distinct().collect())
+    assert len(years) > 4
+    for year in years:
+        entry = refresh.apply_rows(
+            spark,
+            state,
+            postings.where(F.year("loaded_at") == year),
+            compact_every=2,
+        )
+        assert entry is not None
+    history = commits.entries(spark, f"{state}/_commits")
+    assert any(e["compacted"] for e in history)
+    assert not diff(refresh.stored_ledger(spark, state).collect(), reports.ledger_versions_merge(spark, root).collect())
+    assert not diff(refresh.stored_totals(spark, state).collect(), reports.monthly_totals(spark, root).collect())
+
+
 def test_full_refresh_publishes_pairs(spark):
     root = data_dir("sf0.001")
     postings = spark.read.parquet(f"{root}/postings.parquet")
