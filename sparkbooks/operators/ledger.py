@@ -28,11 +28,14 @@ def _version() -> Column:
 
 
 def _as_timestamp(value: Column | str | dt.datetime) -> Column:
+    """An instant; texts and naive datetimes are read as UTC, whatever the session zone."""
     if isinstance(value, Column):
         return value
-    if isinstance(value, dt.datetime):
-        value = value.strftime("%Y-%m-%d %H:%M:%S.%f")
-    return F.to_timestamp(F.lit(value))
+    if isinstance(value, str):
+        value = dt.datetime.fromisoformat(value)
+    if value.tzinfo is None:
+        value = value.replace(tzinfo=dt.timezone.utc)
+    return F.lit(value)
 
 
 def mark_latest_delivery(postings: DataFrame, name: str = "is_latest") -> DataFrame:

@@ -163,7 +163,8 @@ def incremental_run(
         mark = F.struct(F.lit(last["loaded_micros"]).cast("bigint"), F.lit(last["batch_id"]).cast("bigint"))
         rows = rows.where(_version_col() > mark)
     if upto is not None:
-        rows = rows.where(F.col("loaded_at") <= F.lit(upto))
+        bound = upto if upto.tzinfo is not None else upto.replace(tzinfo=dt.timezone.utc)
+        rows = rows.where(F.col("loaded_at") <= F.lit(bound))
     top = rows.agg(F.max(_version_col()).alias("v")).first()["v"]
     if top is None:
         return None
@@ -199,8 +200,8 @@ def stored_totals(spark: SparkSession, state: str) -> DataFrame:
 
 
 def yearly_cuts(first_year: int = 2006, last_year: int = 2012) -> list[dt.datetime]:
-    """Run boundaries at the start of each year."""
-    return [dt.datetime(y, 1, 1) for y in range(first_year, last_year + 1)]
+    """Run boundaries at the start of each year, UTC."""
+    return [dt.datetime(y, 1, 1, tzinfo=dt.timezone.utc) for y in range(first_year, last_year + 1)]
 
 
 def incremental_refresh(
