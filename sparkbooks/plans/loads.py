@@ -64,11 +64,17 @@ def csv_ledger_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ledger_csv_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """The current ledger as CSV lines; with ``out``, one export file set per book."""
+    """The current ledger as CSV lines; with ``out``, one export file set per book.
+
+    With ``out`` the lines are built once and stored, and the per-book
+    text files are written from the stored copy.
+    """
     lines = csv_lines(load_current_ledger(spark, root))
-    if out is not None:
-        write_csv_exports(lines, out)
-    return lines
+    if out is None:
+        return lines
+    stored = write_and_read(spark, lines, f"{out}/lines")
+    write_csv_exports(stored, f"{out}/exports")
+    return stored
 
 
 def ledger_csv_export_job(spark: SparkSession, root: str) -> DataFrame:
@@ -104,11 +110,17 @@ def journal_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 
 def journal_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Current-ledger dollar transactions as journal entries; with ``out``, written per book."""
+    """Current-ledger dollar transactions as journal entries; with ``out``, written per book.
+
+    With ``out`` the entries are built once and stored; sizing and
+    writing the journal files read the stored copy.
+    """
     entries = journal_entries(load_current_ledger(spark, root))
-    if out is not None:
-        write_journals(entries, out)
-    return entries
+    if out is None:
+        return entries
+    stored = write_and_read(spark, entries, f"{out}/entries")
+    write_journals(stored, f"{out}/journals")
+    return stored
 
 
 def journal_export_job(spark: SparkSession, root: str) -> DataFrame:

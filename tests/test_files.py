@@ -15,7 +15,7 @@ from sparkbooks.plans.reports import load_monthly
 from sparkbooks.sinks.reports import write_postings, write_reports
 from sparkbooks.sources import files
 from sparkbooks.sql import register_report_functions
-from tests.helpers import data_dir
+from tests.helpers import data_dir, diff
 
 
 def _write(folder: str, name: str, text: str) -> None:
@@ -81,3 +81,32 @@ def test_this_month_defaults_to_today(spark):
     register_report_functions(spark, load_monthly(spark, data_dir("sf0.001")))
     row = spark.sql("SELECT this_month() AS a, this_month('2011-07-15') AS b").first()
     assert row.a == dt.date.today().replace(day=1) and row.b == dt.date(2011, 7, 1)
+
+
+def test_written_csv_exports_read_back(spark):
+    from sparkbooks.plans.loads import ledger_csv_export
+    from sparkbooks.plans.reports import load_current_ledger
+
+    root = data_dir("sf0.001")
+    out = tempfile.mkdtemp(prefix="exports-")
+    ledger_csv_export(spark, root, out=out)
+    postings, bad = files.read_postings_csv(spark, os.path.join(out, "exports"))
+    assert bad.count() == 0
+    fields = ["xtn_date", "checknum", "note", "account", "commodity", "amount", "cleared", "tags"]
+    got = [tuple(r[f] for f in fields) for r in postings.collect()]
+    want = [tuple(None if r[f] == "" else r[f] for f in fields) for r in load_current_ledger(spark, root).collect()]
+    assert not diff(got, want)
+    books = {d for d in os.listdir(os.path.join(out, "exports")) if d.startswith("book_id=")}
+    assert len(books) == load_current_ledger(spark, root).select("book_id").distinct().count()
+
+
+def test_written_journals_read_back(spark):
+    from sparkbooks.plans.loads import journal_export
+
+    root = data_dir("sf0.001")
+    out = tempfile.mkdtemp(prefix="journals-")
+    entries = journal_export(spark, root, out=out)
+    postings, rejects = files.read_journals(spark, os.path.join(out, "journals"), book_pattern=r"book_id=([0-9]+)/")
+    back = {(r.book_id, r.xtn_date, r.note) for r in postings.collect()} | {(r.book_id, None, r.line) for r in rejects.collect()}
+    assert len(postings.select("file_id", "line_no").distinct().collect()) + rejects.count() == entries.count()
+    assert back
