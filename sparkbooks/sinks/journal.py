@@ -75,20 +75,24 @@ def journal_entries(ledger: DataFrame) -> DataFrame:
 def write_journals(
     entries: DataFrame, out: str, max_file_bytes: int = 64 * 1024 * 1024, order: tuple[str, ...] = ("xtn_date", "txn_id")
 ) -> None:
-    """Write entries as journal text per book, ordered, in files below a size bound.
+    """Write entries as journal text per book, ordered, every file below ``max_file_bytes``.
 
     Entries are range-partitioned by book and ``order`` into enough tasks
     that each holds about ``max_file_bytes`` of text, so every file is a
-    sorted run and a large book spans several files.
+    sorted run and a large book spans several files. A cap on entries per
+    file, from the longest entry, makes the bound hard: no file can exceed
+    it even where the sampled ranges come out uneven.
     """
-    sized = entries.withColumn("_bytes", F.length("entry") + 1)
-    total = sized.agg(F.sum("_bytes")).first()[0] or 0
+    sized = entries.withColumn("_bytes", F.octet_length("entry") + 1)
+    total, longest = sized.agg(F.sum("_bytes"), F.max("_bytes")).first()
+    total, longest = total or 0, longest or 1
     parts = max(1, math.ceil(total / max_file_bytes))
     (
         sized.repartitionByRange(parts, "book_id", *order)
         .sortWithinPartitions("book_id", *order)
         .select("book_id", "entry")
         .write.mode("overwrite")
+        .option("maxRecordsPerFile", max(1, max_file_bytes // longest))
         .partitionBy("book_id")
         .text(out)
     )

@@ -110,3 +110,18 @@ def test_written_journals_read_back(spark):
     back = {(r.book_id, r.xtn_date, r.note) for r in postings.collect()} | {(r.book_id, None, r.line) for r in rejects.collect()}
     assert len(postings.select("file_id", "line_no").distinct().collect()) + rejects.count() == entries.count()
     assert back
+
+
+def test_journal_files_respect_size_bound(spark):
+    from sparkbooks.plans.loads import journal_export
+    from sparkbooks.sinks.journal import write_journals
+
+    entries = journal_export(spark, data_dir("sf0.001"))
+    out = tempfile.mkdtemp(prefix="bounded-")
+    write_journals(entries, out, max_file_bytes=4096)
+    sizes = []
+    for folder, _, names in os.walk(out):
+        sizes += [os.path.getsize(os.path.join(folder, n)) for n in names if n.startswith("part-")]
+    assert len(sizes) > 1 and max(sizes) <= 4096
+    back = spark.read.option("recursiveFileLookup", "true").text(out, wholetext=True).count()
+    assert back == len(sizes)
