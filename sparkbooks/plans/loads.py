@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from sparkbooks.functions.columns import month_start, normalize_account, pay_per
 from sparkbooks.operators.enrich import monthly_totals
 from sparkbooks.plans.reports import load_current_ledger
 from sparkbooks.session import job_dir
+from sparkbooks.sinks import versions
 from sparkbooks.sinks.store import write_and_read
 from sparkbooks.sinks.csv_export import csv_lines, write_csv_exports
 from sparkbooks.operators.round_trip import round_trip_check
@@ -26,34 +29,30 @@ def csv_bad_lines(spark: SparkSession, root: str) -> DataFrame:
 def load_csv_exports(spark: SparkSession, lines: DataFrame, store: str) -> DataFrame:
     """Validate, quarantine and load each book's latest good export into ``store``.
 
-    Every line is validated before anything is replaced. Postings go to
-    ``store/postings`` partitioned by book with dynamic partition overwrite,
-    so each loaded book is replaced as a whole and other books are kept.
-    The enriched and monthly tables of the loaded books are rebuilt the same
-    way, and bad lines go to ``store/quarantine``. Returns the loaded rows.
+    Every line is validated before anything is published. Postings go to
+    ``store/postings`` as a new version keyed by book, so each loaded book
+    is replaced as a whole and other books keep their rows (read them with
+    ``sinks.versions.read``). The enriched and monthly tables of the loaded
+    books are rebuilt the same way; bad lines of every damaged export go to
+    ``store/quarantine``. Returns the loaded rows.
     """
     postings, quarantine = C.load_latest_exports(lines)
-    loaded = write_and_read(spark, postings, f"{store}/staging")
-    quarantine.write.mode("overwrite").parquet(f"{store}/quarantine")
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        loaded.write.mode("overwrite").partitionBy("book_id").parquet(f"{store}/postings")
-        enriched = loaded.select(
-            "book_id",
-            F.col("export_id"),
-            F.col("line_no"),
-            "xtn_date",
-            month_start(F.col("xtn_date")).alias("xtn_month"),
-            pay_period(F.col("xtn_date")).alias("pay_period"),
-            normalize_account(F.col("account")).alias("account"),
-            "amount",
-            "commodity",
-        )
-        enriched.write.mode("overwrite").partitionBy("book_id").parquet(f"{store}/enriched")
-        monthly_totals(enriched).write.mode("overwrite").partitionBy("book_id").parquet(f"{store}/monthly")
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    loaded = write_and_read(spark, postings, f"{store}/staging/{uuid.uuid4().hex}")
+    quarantine.write.parquet(f"{store}/quarantine/{uuid.uuid4().hex}")
+    versions.publish(spark, loaded, f"{store}/postings", keys=("book_id",), order=("export_id", "line_no"))
+    enriched = loaded.select(
+        "book_id",
+        "export_id",
+        "line_no",
+        "xtn_date",
+        month_start(F.col("xtn_date")).alias("xtn_month"),
+        pay_period(F.col("xtn_date")).alias("pay_period"),
+        normalize_account(F.col("account")).alias("account"),
+        "amount",
+        "commodity",
+    )
+    versions.publish(spark, enriched, f"{store}/enriched", keys=("book_id",), order=("xtn_month",))
+    versions.publish(spark, monthly_totals(enriched), f"{store}/monthly", keys=("book_id",))
     return loaded
 
 
@@ -95,7 +94,7 @@ def journal_ledger_load(spark: SparkSession, root: str, store: str | None = None
     postings, rejects = J.parse_journals(read_table(spark, root, "journal_files"))
     if store is None:
         return postings
-    rejects.write.mode("overwrite").parquet(f"{store}/rejects")
+    rejects.write.parquet(f"{store}/rejects")
     return write_and_read(spark, postings, f"{store}/postings")
 
 

@@ -42,7 +42,6 @@ def write_csv_exports(lines: DataFrame, out: str) -> None:
         lines.repartitionByRange("book_id", "txn_id", "leg")
         .sortWithinPartitions("book_id", "txn_id", "leg")
         .select("book_id", "line")
-        .write.mode("overwrite")
-        .partitionBy("book_id")
+        .write.partitionBy("book_id")
         .text(out)
     )

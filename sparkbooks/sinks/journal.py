@@ -91,8 +91,7 @@ def write_journals(
         sized.repartitionByRange(parts, "book_id", *order)
         .sortWithinPartitions("book_id", *order)
         .select("book_id", "entry")
-        .write.mode("overwrite")
-        .option("maxRecordsPerFile", max(1, max_file_bytes // longest))
+        .write.option("maxRecordsPerFile", max(1, max_file_bytes // longest))
         .partitionBy("book_id")
         .text(out)
     )

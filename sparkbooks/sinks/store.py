@@ -17,9 +17,12 @@ def write_and_read(
     df: DataFrame,
     path: str,
     partition_by: Sequence[str] = (),
-    mode: str = "overwrite",
+    mode: str = "errorifexists",
 ) -> DataFrame:
-    """Store ``df`` as Parquet at ``path`` and return a scan of it, columns in order."""
+    """Store ``df`` as Parquet at a new ``path`` and return a scan of it, columns in order.
+
+    The default mode refuses to write over an existing folder.
+    """
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -25,9 +27,9 @@ def start_journal_load(spark: SparkSession, files: DataFrame, out: str, checkpoi
         if any(e["sequence"] == epoch_id for e in commits.entries(spark, log)):
             return
         postings, rejects = parse_journals(batch)
-        folder = f"{out}/epochs/{epoch_id}-{spark.sparkContext.applicationId}"
-        postings.write.mode("overwrite").parquet(f"{folder}/postings")
-        rejects.write.mode("overwrite").parquet(f"{folder}/rejects")
+        folder = f"{out}/epochs/{epoch_id}-{uuid.uuid4().hex}"
+        postings.write.parquet(f"{folder}/postings")
+        rejects.write.parquet(f"{folder}/rejects")
         commits.commit(spark, log, epoch_id, {"postings": f"{folder}/postings", "rejects": f"{folder}/rejects"})
 
     return (

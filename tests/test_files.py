@@ -12,7 +12,10 @@ import pytest
 
 from sparkbooks.operators import reports as R
 from sparkbooks.plans.reports import load_monthly
-from sparkbooks.sinks.reports import write_postings, write_reports
+from pyspark.sql import functions as F
+
+from sparkbooks.sinks import versions
+from sparkbooks.sinks.reports import read_report, write_postings, write_reports
 from sparkbooks.sources import files
 from sparkbooks.sql import register_report_functions
 from tests.helpers import data_dir, diff
@@ -56,25 +59,45 @@ def test_read_journals_and_rules(spark):
 
 
 @pytest.mark.parametrize("fmt", ["parquet", "csv", "json"])
-def test_write_reports_overwrites_only_its_months(spark, fmt):
+def test_write_reports_replace_only_their_months(spark, fmt):
     monthly = load_monthly(spark, data_dir("sf0.001")).cache()
     out = tempfile.mkdtemp(prefix="published-")
-    for month in ("2011-06-01", "2011-07-01", "2011-06-01"):
+
+    def stamped(month, scale=1):
         made = R.monthly_reports(monthly, month)
-        stamped = {k: v.withColumn("report_month", R.to_column(month)) for k, v in made.items()}
-        write_reports(stamped, out, fmt)
-    months = sorted(os.listdir(os.path.join(out, "balance_sheet")))
-    assert [m for m in months if m.startswith("report_month=")] == ["report_month=2011-06-01", "report_month=2011-07-01"]
-    back = spark.read.format(fmt).option("header", "true").load(os.path.join(out, "income_statement"))
+        return {
+            k: v.withColumn("report_month", R.to_column(month)).withColumn("_scale", F.lit(scale))
+            for k, v in made.items()
+        }
+
+    write_reports(stamped("2011-06-01"), out, fmt)
+    write_reports(stamped("2011-07-01"), out, fmt)
+    write_reports(stamped("2011-06-01", scale=2), out, fmt)
+    like = stamped("2011-06-01")["income_statement"]
+    back = read_report(spark, out, "income_statement", like if fmt != "csv" else None)
+    per_month = {(r.report_month if fmt != "csv" else str(r.report_month)[:10], r._scale) for r in back.select("report_month", "_scale").distinct().collect()}
+    assert per_month == {
+        (dt.date(2011, 6, 1) if fmt != "csv" else "2011-06-01", 2),
+        (dt.date(2011, 7, 1) if fmt != "csv" else "2011-07-01", 1),
+    }
     assert back.count() == R.income_statement(monthly, "2011-06-01").count() + R.income_statement(monthly, "2011-07-01").count()
 
 
-def test_write_postings_partitions_by_book(spark):
+def test_write_postings_replaces_only_written_books(spark):
     postings = spark.read.parquet(f"{data_dir('sf0.001')}/postings.parquet")
     out = os.path.join(tempfile.mkdtemp(prefix="store-"), "postings")
-    write_postings(postings, out)
-    assert spark.read.parquet(out).count() == postings.count()
-    assert all(d.startswith("book_id=") for d in os.listdir(out) if not d.startswith(("_", ".")))
+    write_postings(postings, out, partition_by=("book_id",))
+    assert versions.read(spark, out, postings).count() == postings.count()
+    book = postings.select("book_id").first()[0]
+    changed = postings.where(F.col("book_id") == book).limit(3)
+    write_postings(changed, out, partition_by=("book_id",))
+    back = versions.read(spark, out, postings)
+    assert back.where(F.col("book_id") == book).count() == 3
+    assert back.where(F.col("book_id") != book).count() == postings.where(F.col("book_id") != book).count()
+    whole = os.path.join(tempfile.mkdtemp(prefix="store-"), "postings")
+    write_postings(postings, whole)
+    write_postings(changed, whole)
+    assert versions.read(spark, whole, postings).count() == 3
 
 
 def test_this_month_defaults_to_today(spark):
@@ -117,7 +140,7 @@ def test_journal_files_respect_size_bound(spark):
     from sparkbooks.sinks.journal import write_journals
 
     entries = journal_export(spark, data_dir("sf0.001"))
-    out = tempfile.mkdtemp(prefix="bounded-")
+    out = os.path.join(tempfile.mkdtemp(prefix="bounded-"), "journals")
     write_journals(entries, out, max_file_bytes=4096)
     sizes = []
     for folder, _, names in os.walk(out):
