@@ -70,10 +70,10 @@ def start_report_runs(
 def serve_report_stream(
     spark: SparkSession, monthly: DataFrame, runs: DataFrame, out: str, checkpoint: str, **trigger
 ) -> StreamingQuery:
-    """Store the monthly totals once under ``out``, then answer the run stream from them.
+    """Store the monthly totals under ``out`` (a fresh folder per start), then answer the run stream.
 
     The static side of every micro-batch is the stored table, so no batch
     recomputes the ledger.
     """
-    stored = write_and_read(spark, monthly, f"{out}/_monthly")
+    stored = write_and_read(spark, monthly, f"{out}/_monthly/{uuid.uuid4().hex}")
     return start_report_runs(spark, stored, runs, out, checkpoint, **trigger)
