@@ -87,15 +87,16 @@ def ledger_csv_export_job(spark: SparkSession, root: str) -> DataFrame:
 def journal_ledger_load(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Parse journal files into balanced postings.
 
-    With ``store``, accepted postings go to ``store/postings`` and rejected
-    transactions and stray lines to ``store/rejects``, both written once
-    from a single parse; the postings are read back from the store.
+    With ``store``, accepted postings go to ``store/postings/<run>`` and
+    rejected transactions and stray lines to ``store/rejects/<run>``, a
+    fresh folder per run; the postings are read back from the store.
     """
     postings, rejects = J.parse_journals(read_table(spark, root, "journal_files"))
     if store is None:
         return postings
-    rejects.write.parquet(f"{store}/rejects")
-    return write_and_read(spark, postings, f"{store}/postings")
+    run = uuid.uuid4().hex
+    rejects.write.parquet(f"{store}/rejects/{run}")
+    return write_and_read(spark, postings, f"{store}/postings/{run}")
 
 
 def journal_ledger_load_job(spark: SparkSession, root: str) -> DataFrame:
