@@ -36,7 +36,10 @@ PRIOR = 8.0
 BLOCK_NGRAMS = 2_000_000
 
 #: N-grams gathered by a task before they are added up.
-GATHERED = 4_000_000
+GATHERED = 2_000_000
+
+#: Characters whose n-grams are sorted at a time.
+SORTED = 1_000_000
 
 
 def shared_vocabulary(docs: DataFrame) -> np.ndarray:
@@ -81,18 +84,25 @@ def count_ngrams(docs: DataFrame, ids: np.ndarray) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, held, waiting = [], 0, {True: [], False: []}
+
+        def sort(target: bool) -> None:
+            nonlocal held
+            if waiting[target]:
+                keys, n = np.unique(np.concatenate(waiting[target]), return_counts=True)
+                parts.append((keys, n, n * target))
+                held += len(keys)
+                waiting[target].clear()
+
         for batch in batches:
             for text, target in zip(batch["text"], batch["target"].to_pylist(), strict=True):
                 waiting[target].append(ngrams(text.as_py(), shared.value))
-            for target, some in waiting.items():
-                if some:
-                    keys, n = np.unique(np.concatenate(some), return_counts=True)
-                    parts.append((keys, n, n * target))
-                    held += len(keys)
-                    some.clear()
+                if sum(map(len, waiting[target])) > SORTED:
+                    sort(target)
             if held > GATHERED:
                 parts = [added(parts)]
                 held = 0
+        sort(True)
+        sort(False)
         if parts:
             keys, n, target = added(parts)
             for i in range(0, len(keys), 100_000):
@@ -171,7 +181,8 @@ def cross_entropy_difference(docs: DataFrame, wanted: DataFrame, block: int = BL
     marked = wanted.where("doc_id is not null").select("doc_id", F.lit(True).alias("target")).distinct()
     docs = docs.select("doc_id", "text")
     ids = shared_vocabulary(docs)
-    target = docs.join(marked, "doc_id", "left").select("text", F.coalesce("target", F.lit(False)).alias("target"))
+    # Joined by shuffling at every size: the marks grow with the documents.
+    target = docs.join(marked.hint("merge"), "doc_id", "left").select("text", F.coalesce("target", F.lit(False)).alias("target"))
     losses = write_and_read(spark, fit_losses(target, ids), job_dir(spark, "losses"))
     each = lambda c: F.col(f"fit.{c}") / F.greatest("fit.n", F.lit(1))
     scored = score_documents(docs, losses, ids, block)
