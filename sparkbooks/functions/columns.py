@@ -22,6 +22,9 @@ from sparkbooks.config import (
     PayCalendar,
 )
 
+#: Months from any recorded date that surely stay within Spark's dates.
+LAST_MONTHS = 70_000_000
+
 ColumnLike = Column | str | dt.date
 
 
@@ -109,9 +112,9 @@ def run_out_date(month: Column, months: Column, days_per_month: int = 30) -> Col
 
     ``months`` is a signed, one-decimal runway. Whole months go through
     ``add_months``; the fraction counts ``days_per_month`` days per month,
-    truncated toward zero. A null runway, or one too large for a calendar
-    date, gives null.
+    truncated toward zero. A null runway gives null, and so does one beyond
+    the last date that Spark can hold, over five million years away.
     """
-    whole = F.when(F.abs(months) < F.lit(100000), months.cast("int"))
+    whole = F.when(F.abs(months) < F.lit(LAST_MONTHS), months.cast("int"))
     frac_days = ((months - whole) * F.lit(days_per_month)).cast("int")
     return F.date_add(F.add_months(month, whole + F.lit(1)), frac_days)

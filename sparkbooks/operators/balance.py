@@ -54,7 +54,7 @@ def classify_legs(ledger: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
         "xtn_date",
         "account",
         "commodity",
-        F.when(filled, (-F.col("imbalance")).cast(AMOUNT_TYPE)).otherwise(F.col("amount")).alias("amount"),
+        F.when(filled, (-F.coalesce("imbalance", F.lit(0))).cast(AMOUNT_TYPE)).otherwise(F.col("amount")).alias("amount"),
         filled.alias("filled"),
         (balanced | fillable).alias("accepted"),
         reason.alias("reason"),

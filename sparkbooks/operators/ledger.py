@@ -51,7 +51,7 @@ def mark_latest_delivery(postings: DataFrame, name: str = "is_latest") -> DataFr
 def current_ledger(postings: DataFrame, as_of: Column | str | dt.datetime | None = None) -> DataFrame:
     """Merge restated deliveries: each transaction's latest delivery wins.
 
-    Rows identical in every column count once. With ``as_of``, only rows
+    Rows equal in batch, transaction and leg are copies and count once. With ``as_of``, only rows
     loaded at or before that instant are considered, which rebuilds the
     ledger as it was known then. Columns are returned unchanged.
     """
@@ -59,7 +59,7 @@ def current_ledger(postings: DataFrame, as_of: Column | str | dt.datetime | None
     if as_of is not None:
         rows = rows.where(F.col("loaded_at") <= _as_timestamp(as_of))
     latest = mark_latest_delivery(rows, "_latest").where("_latest").drop("_latest")
-    return latest.dropDuplicates()
+    return latest.dropDuplicates(["txn_id", "leg"]).select(*POSTING_COLUMNS)
 
 
 def books(ledger: DataFrame, keys: tuple[str, ...] = ("book_id",)) -> DataFrame:
@@ -70,11 +70,11 @@ def books(ledger: DataFrame, keys: tuple[str, ...] = ("book_id",)) -> DataFrame:
 def duplicate_deliveries(postings: DataFrame) -> DataFrame:
     """Per book, all rows and the copies beyond the first of identical rows.
 
-    Only books with at least one extra copy are returned. Grouping by every
-    column spreads a hot book over all tasks; the per-book sum is combined
+    Only books with at least one extra copy are returned. Rows equal in batch,
+    transaction and leg are copies. Grouping by them spreads a hot book over all tasks; the per-book sum is combined
     map-side.
     """
-    copies = postings.select(*POSTING_COLUMNS).groupBy(*POSTING_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    copies = postings.groupBy("book_id", "batch_id", "txn_id", "leg").agg(F.count(F.lit(1)).alias("n"))
     return (
         copies.groupBy("book_id")
         .agg(
@@ -93,7 +93,8 @@ def ledger_quality(postings: DataFrame) -> DataFrame:
     combined map-side before the final small shuffle.
     """
     marked = mark_latest_delivery(postings.select(*POSTING_COLUMNS), "is_latest")
-    distinct_rows = marked.groupBy(*POSTING_COLUMNS, "is_latest").agg(F.count(F.lit(1)).alias("n"))
+    told = ("book_id", "batch_id", "txn_id", "leg", "xtn_date", "account", "commodity", "amount", "is_latest")
+    distinct_rows = marked.groupBy(*told).agg(F.count(F.lit(1)).alias("n"))
     per_txn = distinct_rows.groupBy("book_id", "txn_id").agg(
         F.sum("n").alias("rows"),
         F.sum(F.col("n") - 1).alias("repeated"),

@@ -23,7 +23,7 @@ from sparkbooks.config import (
     BurnSettings,
     Periods,
 )
-from sparkbooks.functions.columns import account_matches, run_out_date, to_column
+from sparkbooks.functions.columns import account_matches, is_virtual, month_start, run_out_date, to_column
 
 Month = Column | str
 
@@ -462,3 +462,57 @@ def net_worth_for_requests(
     return series.join(req, list(keys)).where(F.col("xtn_month") <= F.col(month_col)).select(
         *keys, month_col, "xtn_month", "total"
     )
+
+
+def account_nodes(account: Column) -> Column:
+    """An account's text and its parents: the text before each colon.
+
+    The parent of a virtual account stays virtual: ``[Assets:Budget]`` has
+    the parent ``[Assets]``. A null account is a node without parents.
+    """
+    parts = F.split(account, ":")
+    cut = F.transform(F.slice(parts, 1, F.size(parts) - 1), lambda _, i: F.array_join(F.slice(parts, F.lit(1), i + 1), ":"))
+    closed = F.transform(cut, lambda p: F.when(p.contains("[") & ~is_virtual(p), F.concat(p, F.lit("]"))).otherwise(p))
+    return F.when(account.isNull(), F.array(F.lit(None).cast("string"))).otherwise(F.array_append(closed, account))
+
+
+def account_rollup(monthly: DataFrame, keys: Sequence[str] = ("book_id",)) -> DataFrame:
+    """Monthly totals summed up the account tree, with running balances.
+
+    ``depth`` is 1 for top accounts and null for the null account. Months
+    that are null have no balance and add to none.
+    """
+    node = ("account", "commodity")
+    nodes = monthly.select(*keys, "xtn_month", F.explode(account_nodes(F.col("account"))).alias("account"), "commodity", "amount")
+    sums = nodes.groupBy(*keys, "xtn_month", *node).agg(F.sum("amount").cast(REPORT_AMOUNT_TYPE).alias("amount"))
+    so_far = Window.partitionBy(*keys, *node).orderBy("xtn_month").rowsBetween(Window.unboundedPreceding, 0)
+    dated = F.col("xtn_month").isNotNull()
+    balance = F.when(dated, F.sum(F.when(dated, F.col("amount"))).over(so_far)).cast(REPORT_AMOUNT_TYPE)
+    depth = F.size(F.split("account", ":"))
+    return sums.select(*keys, "xtn_month", *node, F.when(F.col("account").isNotNull(), depth).alias("depth"), "amount", balance.alias("balance"))
+
+
+def cleared_balance(ledger: DataFrame, keys: Sequence[str] = ("book_id",)) -> DataFrame:
+    """Per account and commodity: cleared and full balance, uncleared postings and the last cleared date."""
+    cleared = F.coalesce(F.col("cleared") == "*", F.lit(False))
+    total = lambda amount: F.coalesce(F.sum(amount), F.lit(0)).cast(REPORT_AMOUNT_TYPE)
+    return ledger.groupBy(*keys, "account", "commodity").agg(
+        total(F.when(cleared, F.col("amount"))).alias("cleared_balance"),
+        total(F.col("amount")).alias("balance"),
+        F.count(F.when(~cleared, 1)).alias("uncleared_postings"),
+        F.max(F.when(cleared, F.col("xtn_date"))).alias("last_cleared"),
+    )
+
+
+def payee_spending(ledger: DataFrame, keys: Sequence[str] = ("book_id",)) -> DataFrame:
+    """Spending on expense accounts per month, payee and commodity, ranked within the month.
+
+    Virtual budget accounts spend nothing and are left out; refunds lower
+    the spending of their payee. Ranks are given after adding up.
+    """
+    spent = ledger.where(F.col("account").rlike("(?i)expenses") & ~is_virtual(F.col("account")))
+    sums = spent.groupBy(*keys, month_start(F.col("xtn_date")).alias("xtn_month"), F.col("note").alias("payee"), "commodity").agg(
+        F.coalesce(F.sum("amount"), F.lit(0)).cast(REPORT_AMOUNT_TYPE).alias("spending")
+    )
+    order = Window.partitionBy(*keys, "xtn_month", "commodity").orderBy(F.desc("spending"))
+    return sums.withColumn("spending_rank", F.rank().over(order))

@@ -91,12 +91,13 @@ def journal_ledger_load(spark: SparkSession, root: str, store: str | None = None
     rejected transactions and stray lines to ``store/rejects/<run>``, a
     fresh folder per run; the postings are read back from the store.
     """
-    postings, rejects = J.parse_journals(read_table(spark, root, "journal_files"))
+    parsed = J.parse_files(read_table(spark, root, "journal_files"))
     if store is None:
-        return postings
+        return J.postings_of(parsed)
     run = uuid.uuid4().hex
-    rejects.write.parquet(f"{store}/rejects/{run}")
-    return write_and_read(spark, postings, f"{store}/postings/{run}")
+    parsed = write_and_read(spark, parsed, f"{store}/parsed/{run}")
+    J.rejects_of(parsed).write.parquet(f"{store}/rejects/{run}")
+    return write_and_read(spark, J.postings_of(parsed), f"{store}/postings/{run}")
 
 
 def journal_ledger_load_job(spark: SparkSession, root: str) -> DataFrame:

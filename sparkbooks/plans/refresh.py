@@ -161,7 +161,8 @@ def incremental_run(
     rows = postings.select(*POSTINGS.fieldNames())
     if last is not None:
         mark = F.struct(F.lit(last["loaded_micros"]).cast("bigint"), F.lit(last["batch_id"]).cast("bigint"))
-        rows = rows.where(_version_col() > mark)
+        since = F.timestamp_micros(F.lit(last["loaded_micros"]).cast("bigint"))
+        rows = rows.where((F.col("loaded_at") >= since) & (_version_col() > mark))  # the plain bound reaches the scan
     if upto is not None:
         bound = upto if upto.tzinfo is not None else upto.replace(tzinfo=dt.timezone.utc)
         rows = rows.where(F.col("loaded_at") <= F.lit(bound))

@@ -252,3 +252,18 @@ def sql_report_functions(spark: SparkSession, root: str, month_text: str = "2011
            FROM sparkbooks_books""",
         args={"m": month_text},
     )
+
+
+def account_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly change and running balance of every account and all its parents."""
+    return R.account_rollup(load_monthly(spark, root))
+
+
+def cleared_balance(spark: SparkSession, root: str) -> DataFrame:
+    """Cleared against full balance of every account, for reconciling with bank statements."""
+    return R.cleared_balance(load_current_ledger(spark, root))
+
+
+def payee_spending(spark: SparkSession, root: str) -> DataFrame:
+    """Spending on expense accounts per month and payee, ranked to show where money goes."""
+    return R.payee_spending(load_current_ledger(spark, root))

@@ -417,3 +417,52 @@ SELECT book_id, report_month,
     AS drop_dead
 FROM burn"""
 )
+
+ACCOUNT_ROLLUP = (
+    BASE
+    + """, parts AS (
+  SELECT *, string_split(account, ':') AS p FROM monthly
+), cut AS (
+  SELECT book_id, xtn_month, commodity, amount, account AS node FROM parts
+  UNION ALL
+  SELECT book_id, xtn_month, commodity, amount, array_to_string(p[1:i], ':')
+  FROM (SELECT *, unnest(range(1, len(p))) AS i FROM parts)
+), nodes AS (
+  SELECT book_id, xtn_month, commodity, amount,
+    CASE WHEN contains(node, '[') AND NOT regexp_matches(node, '\\[.*\\]', 's') THEN node || ']' ELSE node END AS account
+  FROM cut
+), sums AS (
+  SELECT book_id, xtn_month, account, commodity, sum(amount) AS amount FROM nodes GROUP BY ALL
+)
+SELECT s.book_id, s.xtn_month, s.account, s.commodity,
+  CAST(1 + length(s.account) - length(replace(s.account, ':', '')) AS INTEGER) AS depth,
+  CAST(s.amount AS DECIMAL(38,2)) AS amount,
+  CAST(sum(o.amount) AS DECIMAL(38,2)) AS balance
+FROM sums s LEFT JOIN sums o ON o.book_id = s.book_id AND o.account IS NOT DISTINCT FROM s.account
+  AND o.commodity IS NOT DISTINCT FROM s.commodity AND o.xtn_month <= s.xtn_month
+GROUP BY s.book_id, s.xtn_month, s.account, s.commodity, s.amount"""
+)
+
+CLEARED_BALANCE = (
+    "WITH "
+    + CURRENT_LEDGER
+    + """ SELECT book_id, account, commodity,
+  CAST(coalesce(sum(amount) FILTER (cleared = '*'), 0) AS DECIMAL(38,2)) AS cleared_balance,
+  CAST(coalesce(sum(amount), 0) AS DECIMAL(38,2)) AS balance,
+  count(*) FILTER (cleared IS DISTINCT FROM '*') AS uncleared_postings,
+  max(xtn_date) FILTER (cleared = '*') AS last_cleared
+FROM current_ledger GROUP BY ALL"""
+)
+
+PAYEE_SPENDING = (
+    "WITH "
+    + CURRENT_LEDGER
+    + """, sums AS (
+  SELECT book_id, CAST(date_trunc('month', xtn_date) AS DATE) AS xtn_month, note AS payee, commodity,
+    CAST(coalesce(sum(amount), 0) AS DECIMAL(38,2)) AS spending
+  FROM current_ledger
+  WHERE regexp_matches(account, 'expenses', 'i') AND NOT regexp_matches(account, '\\[.*\\]', 's')
+  GROUP BY ALL
+)
+SELECT *, CAST(rank() OVER (PARTITION BY book_id, xtn_month, commodity ORDER BY spending DESC) AS INTEGER) AS spending_rank FROM sums"""
+)

@@ -19,12 +19,12 @@ from sparkbooks.schemas import CSV_FIELDS
 
 # One field: quoted (quotes doubled inside) or unquoted (no quote, no comma).
 _FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
-LINE_PATTERN = "^" + ",".join([_FIELD] * len(CSV_FIELDS)) + "$"
+LINE_PATTERN = "^" + ",".join([_FIELD] * len(CSV_FIELDS)) + r"\z"
 # Successive fields of a line already known to have the eight-field shape.
 FIELD_TOKEN = "(?:^|(?<=,))" + _FIELD
 
-_DATE_SHAPE = r"^[0-9]{4}/[0-9]{2}/[0-9]{2}$"
-_AMOUNT_SHAPE = r"^-?[0-9]+(\.[0-9]{1,2})?$"
+_DATE_SHAPE = r"^[0-9]{4}/[0-9]{2}/[0-9]{2}\z"
+_AMOUNT_SHAPE = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
 
 
 def _let(value: Column, body) -> Column:

@@ -46,14 +46,16 @@ def _leg(line: Column, line_no: Column) -> Column:
     """A body line as (line_no, blank, is_leg, account, amount)."""
 
     def from_account(account: Column) -> Column:
-        is_leg = account != ""
-        amount_text = F.when(is_leg, F.regexp_extract(line, LEG, 2))
+        amount_text = F.regexp_extract(line, LEG, 2)
+        amount = F.when(amount_text != "", amount_text.try_cast(AMOUNT_TYPE))
+        # An amount too large to hold makes a bad line, not an omitted amount.
+        is_leg = (account != "") & ((amount_text == "") | amount.isNotNull())
         return F.struct(
             line_no.alias("line_no"),
             line.rlike(BLANK).alias("blank"),
             is_leg.alias("is_leg"),
             F.when(is_leg, account).alias("account"),
-            F.when(amount_text != "", amount_text.cast(AMOUNT_TYPE)).alias("amount"),
+            amount.alias("amount"),
         )
 
     return _let(F.regexp_extract(line, LEG, 1), from_account)

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sparkbooks.plans import runs as RUNS
 from sparkbooks.sinks import commits
 from sparkbooks.sinks.store import write_and_read
-from sparkbooks.sources.journals import parse_journals
+from sparkbooks.sources.journals import parse_files, postings_of, rejects_of
 
 
 def start_journal_load(spark: SparkSession, files: DataFrame, out: str, checkpoint: str, **trigger) -> StreamingQuery:
@@ -26,11 +26,12 @@ def start_journal_load(spark: SparkSession, files: DataFrame, out: str, checkpoi
         log = f"{out}/_commits"
         if any(e["sequence"] == epoch_id for e in commits.entries(spark, log)):
             return
-        postings, rejects = parse_journals(batch)
         folder = f"{out}/epochs/{epoch_id}-{uuid.uuid4().hex}"
-        postings.write.parquet(f"{folder}/postings")
-        rejects.write.parquet(f"{folder}/rejects")
-        commits.commit(spark, log, epoch_id, {"postings": f"{folder}/postings", "rejects": f"{folder}/rejects"})
+        parsed = write_and_read(spark, parse_files(batch), f"{folder}/parsed")
+        postings_of(parsed).write.parquet(f"{folder}/postings")
+        rejects_of(parsed).write.parquet(f"{folder}/rejects")
+        if not commits.commit(spark, log, epoch_id, {"postings": f"{folder}/postings", "rejects": f"{folder}/rejects"}):
+            raise RuntimeError(f"another query committed epoch {epoch_id} under {out} first")
 
     return (
         files.writeStream.foreachBatch(apply)

@@ -34,6 +34,9 @@ QUERIES = [
     "net_worth_reconciliation",
     "report_month_resolve",
     "burn_history",
+    "account_rollup",
+    "cleared_balance",
+    "payee_spending",
 ]
 
 
