@@ -124,10 +124,16 @@ DEFAULT_PERIODS = Periods()
 
 @dataclass(frozen=True)
 class BurnSettings:
-    """How far back burn looks, and the days counted per fractional month."""
+    """How far back burn looks, and the days counted per fractional month.
+
+    By default months after the report month count too. With
+    ``point_in_time`` they don't, so later postings leave past reports as
+    they are.
+    """
 
     lookback_months: int = 12
     days_per_month: int = 30
+    point_in_time: bool = False
     burn_filter: AccountFilter = field(default=BURN_FILTER)
     savings_filter: AccountFilter = field(default=SAVINGS_FILTER)
 

@@ -176,11 +176,15 @@ def burn_inputs(
     spending or savings. ``spend_total / spend_months`` is the exact burn.
     Savings span all dates, months after M included; burn counts months
     from M minus the lookback, except M itself, months after M included.
+    With ``settings.point_in_time`` nothing after M counts. Add the commodity
+    to ``keys`` to keep currencies apart.
     """
     m = to_column(month)
     in_window = (F.col("xtn_month") >= F.add_months(m, -settings.lookback_months)) & (F.col("xtn_month") != m)
     spend = account_matches(F.col("account"), F.col("commodity"), settings.burn_filter) & in_window
     saving = account_matches(F.col("account"), F.col("commodity"), settings.savings_filter)
+    if settings.point_in_time:
+        spend, saving = spend & (F.col("xtn_month") < m), saving & (F.col("xtn_month") <= m)
     per_month = monthly.groupBy(*keys, "xtn_month").agg(
         F.sum(F.when(spend, F.col("amount"))).alias("spend"),
         F.sum(F.when(saving, F.col("amount"))).alias("savings"),
@@ -213,15 +217,19 @@ def runway_months(savings: Column, total: Column, months: Column) -> Column:
     return F.round(ratio, 1).cast("decimal(38,1)")
 
 
-def current_burn(monthly: DataFrame, month: Month, keys: Sequence[str] = ("book_id",)) -> DataFrame:
+def current_burn(
+    monthly: DataFrame, month: Month, keys: Sequence[str] = ("book_id",), settings: BurnSettings = DEFAULT_BURN
+) -> DataFrame:
     """Average monthly spending over the year before M, to 6 decimals."""
-    inputs = burn_inputs(monthly, month, keys)
+    inputs = burn_inputs(monthly, month, keys, settings)
     return inputs.select(*keys, exact_burn(F.col("spend_total"), F.col("spend_months"), 6).alias("burn"))
 
 
-def months_at_current_burn(monthly: DataFrame, month: Month, keys: Sequence[str] = ("book_id",)) -> DataFrame:
+def months_at_current_burn(
+    monthly: DataFrame, month: Month, keys: Sequence[str] = ("book_id",), settings: BurnSettings = DEFAULT_BURN
+) -> DataFrame:
     """How many months savings last at the current burn, to 1 decimal."""
-    inputs = burn_inputs(monthly, month, keys)
+    inputs = burn_inputs(monthly, month, keys, settings)
     return inputs.select(
         *keys, runway_months(F.col("savings"), F.col("spend_total"), F.col("spend_months")).alias("months")
     )
@@ -251,10 +259,12 @@ def burn_columns(
     )
 
 
-def burn_report(monthly: DataFrame, month: Month, keys: Sequence[str] = ("book_id",)) -> DataFrame:
+def burn_report(
+    monthly: DataFrame, month: Month, keys: Sequence[str] = ("book_id",), settings: BurnSettings = DEFAULT_BURN
+) -> DataFrame:
     """Burn, runway in months and the date savings run out, per book."""
     m = to_column(month)
-    return burn_columns(burn_inputs(monthly, m, keys), m, keys)
+    return burn_columns(burn_inputs(monthly, m, keys, settings), m, keys, settings)
 
 
 def burn_months(monthly: DataFrame, keys: Sequence[str] = ("book_id",), settings: BurnSettings = DEFAULT_BURN) -> DataFrame:
@@ -344,6 +354,67 @@ def burn_series(
     )
 
 
+def point_in_time_burn(
+    per_month: DataFrame,
+    first_month: Month,
+    last_month: Month,
+    keys: Sequence[str] = ("book_id", "commodity"),
+    settings: BurnSettings = DEFAULT_BURN,
+) -> DataFrame:
+    """Burn, savings, runway and run-out date for every month of a range, from data up to that month.
+
+    ``per_month`` is a stored ``burn_months`` table with the same ``keys``. The
+    report months are added to it as rows, and one window per key reads the
+    lookback and the savings so far; a key has at most one row per month and
+    one per report month.
+    """
+    months = F.sequence(to_column(first_month), to_column(last_month), F.expr("interval 1 month"))
+    asked = per_month.select(*keys).distinct().select(*keys, F.explode(months).alias("xtn_month"), F.lit(True).alias("_asked"))
+    rows = per_month.where(F.col("xtn_month").isNotNull()).unionByName(asked, allowMissingColumns=True)
+    by_month = Window.partitionBy(*keys).orderBy(F.year("xtn_month") * 12 + F.month("xtn_month"))
+    lookback = by_month.rangeBetween(-settings.lookback_months, -1)
+    inputs = rows.select(
+        *keys,
+        F.col("xtn_month").alias("report_month"),
+        "_asked",
+        F.sum("spend").over(lookback).cast("decimal(28,2)").alias("spend_total"),
+        F.count("spend").over(lookback).alias("spend_months"),
+        F.sum("savings").over(by_month.rangeBetween(Window.unboundedPreceding, 0)).cast(REPORT_AMOUNT_TYPE).alias("savings"),
+    ).where("_asked")
+    burn = burn_columns(inputs, F.col("report_month"), (*keys, "report_month", "savings"), settings)
+    return burn.select(*keys, "report_month", "burn", "savings", "months", "drop_dead")
+
+
+def net_worth_forecast(
+    recorded: DataFrame,
+    projected: DataFrame,
+    books: DataFrame,
+    month: Month,
+    months: int = 12,
+    keys: Sequence[str] = ("book_id",),
+    flt: AccountFilter = NET_WORTH_FILTER,
+) -> DataFrame:
+    """Net worth of ``books`` in the months from M on: recorded before M, projected from M.
+
+    Both inputs are monthly totals. What was recorded before M counts as the
+    month before it, so one running sum per book gives the forecast.
+    """
+    m = to_column(month)
+    kept = account_matches(F.col("account"), F.col("commodity"), flt)
+    opening = recorded.where(kept & (F.col("xtn_month") < m)).join(books, list(keys), "left_semi")
+    coming = projected.where(kept & F.col("xtn_month").between(m, F.add_months(m, months - 1)))
+    idle = books.select(*keys, F.explode(F.sequence(m, F.add_months(m, months - 1), F.expr("interval 1 month"))).alias("xtn_month"))
+    changes = (
+        opening.select(*keys, F.add_months(m, -1).alias("xtn_month"), "amount")
+        .unionByName(coming.select(*keys, "xtn_month", "amount"))
+        .unionByName(idle.withColumn("amount", _zero()))
+    )
+    sums = changes.groupBy(*keys, "xtn_month").agg(F.sum("amount").cast(REPORT_AMOUNT_TYPE).alias("projected_change"))
+    so_far = Window.partitionBy(*keys).orderBy("xtn_month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    total = F.sum("projected_change").over(so_far).cast(REPORT_AMOUNT_TYPE)
+    return sums.withColumn("net_worth", total).where(F.col("xtn_month") >= m)
+
+
 # ------------------------------------------------------- many report months
 
 

@@ -62,6 +62,12 @@ def csv_ledger_load(spark: SparkSession, root: str) -> DataFrame:
     return load_csv_exports(spark, read_table(spark, root, "ledger_csv_lines"), store)
 
 
+def export_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Which postings each new full export of a book adds or removes."""
+    parsed = C.parse_lines(read_table(spark, root, "ledger_csv_lines")).drop("line")
+    return C.export_changes(write_and_read(spark, parsed, job_dir(spark, "export_changes")))
+
+
 def ledger_csv_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The current ledger as CSV lines; with ``out``, one export file set per book.
 

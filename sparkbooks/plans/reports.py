@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sparkbooks.config import INCOME_STATEMENT_FILTER, REPORT_AMOUNT_TYPE
 from sparkbooks.functions.columns import to_column
+from sparkbooks.operators import accounts as A
 from sparkbooks.operators import balance as B
 from sparkbooks.operators import enrich as E
 from sparkbooks.operators import ledger as L
@@ -267,3 +268,18 @@ def cleared_balance(spark: SparkSession, root: str) -> DataFrame:
 def payee_spending(spark: SparkSession, root: str) -> DataFrame:
     """Spending on expense accounts per month and payee, ranked to show where money goes."""
     return R.payee_spending(load_current_ledger(spark, root))
+
+
+def account_register(spark: SparkSession, root: str) -> DataFrame:
+    """Every posting with its account's running balance, to trace how a balance came about."""
+    ledger = load_current_ledger(spark, root).select("book_id", *A.REGISTER_COLUMNS)
+    return A.account_register(write_and_read(spark, ledger, job_dir(spark, "account_register")))
+
+
+def point_in_time_burn(
+    spark: SparkSession, root: str, first_month: str = "2008-01-01", last_month: str = "2011-09-01"
+) -> DataFrame:
+    """Burn and runway per book, commodity and month that later postings leave unchanged."""
+    per_month = R.burn_months(load_monthly(spark, root), keys=("book_id", "commodity"))
+    stored = write_and_read(spark, per_month, job_dir(spark, "point_in_time_burn"))
+    return R.point_in_time_burn(stored, first_month, last_month)

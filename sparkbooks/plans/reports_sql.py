@@ -466,3 +466,73 @@ PAYEE_SPENDING = (
 )
 SELECT *, CAST(rank() OVER (PARTITION BY book_id, xtn_month, commodity ORDER BY spending DESC) AS INTEGER) AS spending_rank FROM sums"""
 )
+
+ACCOUNT_REGISTER = (
+    "WITH "
+    + CURRENT_LEDGER
+    + """ SELECT book_id, txn_id, leg, xtn_date, note, account, commodity, amount, cleared,
+  CASE WHEN xtn_date IS NOT NULL THEN CAST(coalesce(sum(amount) OVER (
+    PARTITION BY book_id, account, commodity, xtn_date IS NULL ORDER BY xtn_date, txn_id, leg
+    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0) AS DECIMAL(38,2)) END AS balance
+FROM current_ledger"""
+)
+
+CARRY_FORWARD_LEDGER = (
+    "WITH "
+    + CURRENT_LEDGER
+    + """, legs AS (
+  SELECT book_id, account, commodity, sum(amount) AS amount FROM current_ledger
+  WHERE xtn_date < DATE '2010-01-01' AND (contains(lower(account), 'assets') OR contains(lower(account), 'liabilities'))
+  GROUP BY ALL HAVING sum(amount) <> 0
+), entries AS (
+  SELECT * FROM legs
+  UNION ALL
+  SELECT book_id, 'Equity:Opening Balances', commodity, -sum(amount) FROM legs GROUP BY book_id, commodity HAVING sum(amount) <> 0
+)
+SELECT book_id, DATE '2010-01-01' AS xtn_date, account, commodity, CAST(amount AS DECIMAL(38,2)) AS amount FROM entries"""
+)
+
+# Burn per book, commodity and month start, from months up to that one only.
+POINT_IN_TIME_BURN = (
+    BASE
+    + """,
+grid AS (
+  SELECT book_id, commodity, CAST(m AS DATE) AS report_month
+  FROM (SELECT DISTINCT book_id, commodity FROM monthly),
+       generate_series(TIMESTAMP '2008-01-01', TIMESTAMP '2011-09-01', INTERVAL 1 MONTH) AS g(m)
+),
+per_month AS (
+  SELECT book_id, commodity, xtn_month,
+    sum(CASE WHEN contains(account, 'Expenses') AND NOT contains(account, 'Depreciation')
+              AND NOT contains(account, 'Taxes') AND NOT contains(account, 'Interest')
+              AND NOT contains(account, 'Travel') THEN amount END) AS spend,
+    sum(CASE WHEN contains(account, 'Assets:Savings') THEN amount END) AS savings
+  FROM monthly GROUP BY ALL
+),
+inputs AS (
+  SELECT g.book_id, g.commodity, g.report_month,
+    CAST(sum(spend) FILTER (xtn_month >= report_month - INTERVAL 12 MONTH AND xtn_month < report_month) * 100 AS HUGEINT) AS spend_cents,
+    CAST(count(spend) FILTER (xtn_month >= report_month - INTERVAL 12 MONTH AND xtn_month < report_month) AS HUGEINT) AS n,
+    CAST(sum(savings) * 100 AS HUGEINT) AS savings_cents
+  FROM grid g LEFT JOIN per_month p ON p.book_id = g.book_id AND p.commodity IS NOT DISTINCT FROM g.commodity
+    AND p.xtn_month <= g.report_month
+  GROUP BY ALL
+),
+burn AS (
+  SELECT *,
+    CASE WHEN n > 0 THEN sign(spend_cents) * ((2 * abs(spend_cents) + n) // (2 * n)) END AS burn_cents,
+    CASE WHEN n > 0 AND spend_cents <> 0 AND savings_cents IS NOT NULL THEN
+      sign(savings_cents) * sign(spend_cents)
+      * ((2 * abs(savings_cents) * n * 10 + abs(spend_cents)) // (2 * abs(spend_cents))) END AS months_tenths
+  FROM inputs
+)
+SELECT book_id, commodity, report_month,
+  CAST(CAST(burn_cents AS DECIMAL(38,0)) / 100 AS DECIMAL(38,2)) AS burn,
+  CAST(CAST(savings_cents AS DECIMAL(38,0)) / 100 AS DECIMAL(38,2)) AS savings,
+  CAST(CAST(months_tenths AS DECIMAL(38,0)) / 10 AS DECIMAL(38,1)) AS months,
+  CAST(report_month
+       + to_months(CAST(1 + trunc(months_tenths / 10) AS INTEGER))
+       + to_days(CAST(trunc((months_tenths - 10 * trunc(months_tenths / 10)) * 3) AS INTEGER)) AS DATE)
+    AS drop_dead
+FROM burn"""
+)

@@ -11,7 +11,7 @@ either matches the eight-field shape or is bad. No Python runs per row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkbooks.config import AMOUNT_TYPE
@@ -112,8 +112,8 @@ def bad_lines(lines: DataFrame) -> DataFrame:
     return parse_lines(lines).where(~F.col("good")).select("export_id", "book_id", "line_no", "line")
 
 
-def latest_good_exports(parsed: DataFrame) -> DataFrame:
-    """Per book, the good export with the greatest received_at, then export_id.
+def good_exports(parsed: DataFrame) -> DataFrame:
+    """The exports without a bad line.
 
     Export verdicts are combined map-side per export before the shuffle,
     so the shuffled rows number the exports, not the lines.
@@ -121,8 +121,12 @@ def latest_good_exports(parsed: DataFrame) -> DataFrame:
     exports = parsed.groupBy("export_id", "book_id", "received_at").agg(
         F.min(F.col("good").cast("int")).alias("all_good"),
     )
-    good = exports.where(F.col("all_good") == 1)
-    return good.groupBy("book_id").agg(
+    return exports.where(F.col("all_good") == 1).drop("all_good")
+
+
+def latest_good_exports(parsed: DataFrame) -> DataFrame:
+    """Per book, the good export with the greatest received_at, then export_id."""
+    return good_exports(parsed).groupBy("book_id").agg(
         F.max(F.struct("received_at", "export_id")).getField("export_id").alias("export_id")
     )
 
@@ -140,3 +144,25 @@ def load_latest_exports(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     quarantine = parsed.where(~F.col("good")).select("export_id", "book_id", "line_no", "line")
     return postings, quarantine
+
+
+def export_changes(parsed: DataFrame) -> DataFrame:
+    """Postings that each good export of a book adds to or removes from the one before it.
+
+    A posting counts once for its own export and minus once for the next one,
+    so a single aggregate compares all exports, and what stayed the same
+    cancels out. ``parsed`` is read twice; pass a stored table.
+    """
+    in_order = Window.partitionBy("book_id").orderBy("received_at", "export_id")
+    exports = good_exports(parsed).select("book_id", "export_id", F.lead("export_id").over(in_order).alias("next_id"))
+    sides = F.array(
+        F.struct(F.col("export_id").alias("id"), F.lit(1).alias("n")),
+        F.struct(F.col("next_id").alias("id"), F.lit(-1).alias("n")),
+    )
+    counted = parsed.join(exports, ["book_id", "export_id"]).select("book_id", *CSV_FIELDS, F.explode(sides).alias("side"))
+    changes = (
+        counted.where(F.col("side.id").isNotNull())
+        .groupBy("book_id", F.col("side.id").alias("export_id"), *CSV_FIELDS)
+        .agg(F.sum("side.n").cast("bigint").alias("change"))
+    )
+    return changes.where(F.col("change") != 0)

@@ -37,6 +37,8 @@ QUERIES = [
     "account_rollup",
     "cleared_balance",
     "payee_spending",
+    "account_register",
+    "point_in_time_burn",
 ]
 
 
