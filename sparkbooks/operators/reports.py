@@ -433,36 +433,32 @@ def period_probes(
     )
 
 
-def balance_grid(monthly: DataFrame, keys: Sequence[str], last_month: DataFrame) -> DataFrame:
-    """Each account's balance at every month from its first activity to the book's last needed month.
+def balances_at(monthly: DataFrame, months: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each account's balance at the months asked for its book.
 
-    ``last_month`` holds ``keys`` and ``last_month``. A running sum per
-    account gives the balance after each active month; it is then repeated
-    for the months until the next active one. The grid grows with accounts
-    times months of the calendar, not with the number of requests.
+    ``months`` holds ``keys`` and ``period_month``. The months asked for are
+    added to each account's totals as rows without an amount, and one running
+    sum per account gives them their balance. The work follows the totals and
+    the balances returned, not the length of the calendar.
     """
     per_month = (
         monthly.where(F.col("xtn_month").isNotNull())
         .groupBy(*keys, "account", "xtn_month")
         .agg(F.sum("amount").alias("amount"))
     )
-    w = Window.partitionBy(*keys, "account").orderBy("xtn_month")
-    running = per_month.select(
-        *keys,
-        "account",
-        "xtn_month",
-        F.sum("amount").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("balance"),
-        F.lead("xtn_month").over(w).alias("next_month"),
+    asked = (
+        per_month.select(*keys, "account")
+        .distinct()
+        .join(months.select(*keys, F.col("period_month").alias("xtn_month")).distinct(), list(keys))
+        .withColumn("_asked", F.lit(True))
     )
-    bounded = running.join(last_month, list(keys)).where(F.col("xtn_month") <= F.col("last_month"))
-    until = F.least(
-        F.coalesce(F.add_months(F.col("next_month"), -1), F.col("last_month")), F.col("last_month")
-    )
-    return bounded.select(
-        *keys,
-        "account",
-        F.explode(F.sequence(F.col("xtn_month"), until, F.expr("interval 1 month"))).alias("grid_month"),
-        "balance",
+    so_far = Window.partitionBy(*keys, "account").orderBy("xtn_month").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    balance = F.sum("amount").over(so_far)
+    return (
+        per_month.unionByName(asked, allowMissingColumns=True)
+        .select(*keys, "account", F.col("xtn_month").alias("period_month"), balance.alias("amount"), "_asked")
+        .where("_asked")
+        .drop("_asked")
     )
 
 
@@ -478,16 +474,13 @@ def statements_for_requests(
     """A statement (as ``statement``) for every (keys, month_col) request.
 
     Flows join each request's period months to the monthly totals;
-    balances join them to the balance grid. Each request touches only the
-    rows of its five periods.
+    balances join them to the balances at those months. Each request touches
+    only the rows of its five periods.
     """
     kept = monthly.where(account_matches(F.col("account"), F.col("commodity"), flt))
     probes = period_probes(requests.select(*keys, month_col).distinct(), keys, month_col, periods)
     if cumulative:
-        last = probes.groupBy(*keys).agg(F.max("period_month").alias("last_month"))
-        values = balance_grid(kept, keys, last).withColumnRenamed("grid_month", "period_month").withColumnRenamed(
-            "balance", "amount"
-        )
+        values = balances_at(kept, probes, keys)
     else:
         values = kept.select(*keys, "account", F.col("xtn_month").alias("period_month"), "amount")
     joined = values.join(probes, [*keys, "period_month"])

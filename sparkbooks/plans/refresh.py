@@ -26,6 +26,10 @@ from sparkbooks.sinks.store import clustered, read_stored
 from sparkbooks.sources.tables import read_table
 
 
+#: Buckets of a stored ledger. Choose more for a large one, so that each holds about a gigabyte.
+LEDGER_BUCKETS = 32
+
+
 class InvalidInput(ValueError):
     """The posting table cannot be loaded as it is."""
 
@@ -97,6 +101,23 @@ def _live_ledgers(history: list[dict]) -> list[str]:
     return [e["ledger"] for e in history[start:]]
 
 
+def _bucket(buckets: int) -> Column:
+    return F.pmod(F.hash("txn_id"), F.lit(buckets))
+
+
+def _read_ledger(spark: SparkSession, state: str, paths: list[str]) -> DataFrame:
+    """Stored ledger rows with the bucket that their folder is named for."""
+    schema = T.StructType([*POSTINGS.fields, T.StructField("run", T.StringType()), T.StructField("bucket", T.IntegerType())])
+    return spark.read.schema(schema).option("basePath", f"{state}/ledger").parquet(*paths)
+
+
+def _write_ledger(spark: SparkSession, rows: DataFrame, state: str, buckets: int) -> str:
+    """Store ledger rows in a fresh folder, one folder in it per bucket of transactions."""
+    path = f"{state}/ledger/run={uuid.uuid4().hex}"
+    clustered(rows.withColumn("bucket", _bucket(buckets)), "bucket", "txn_id").write.partitionBy("bucket").parquet(path)
+    return path
+
+
 def apply_rows(
     spark: SparkSession,
     state: str,
@@ -104,11 +125,14 @@ def apply_rows(
     sequence: int | None = None,
     extra: dict | None = None,
     compact_every: int = 16,
+    buckets: int = LEDGER_BUCKETS,
 ) -> dict | None:
     """Apply posting rows to the stored state and commit them as one step.
 
     Writes the new current rows of the touched transactions and a new
-    totals snapshot into a fresh folder, then commits. Every
+    totals snapshot into a fresh folder, then commits. The stored ledger is
+    divided into ``buckets`` by transaction, a number that the first run fixes,
+    and only the buckets of the transactions in ``rows`` are read. Every
     ``compact_every`` runs the run stores the whole current ledger instead
     of only the touched transactions, so later runs read one compacted
     folder plus the few runs after it, not every run ever made.
@@ -123,20 +147,26 @@ def apply_rows(
     if any(e["sequence"] == sequence for e in history):
         return None
     live = _live_ledgers(history)
-    stored = spark.read.schema(POSTINGS).parquet(*live) if live else None
-    totals = spark.read.parquet(last["totals"]) if last else None
-    merged, new_totals = I.apply_batch(stored, totals, rows.select(*POSTINGS.fieldNames()))
-    compact = stored is not None and len(live) >= compact_every
-    if compact:
-        untouched = stored.join(merged.select("txn_id").distinct(), "txn_id", "left_anti")
-        merged = L.current_ledger(untouched.select(*POSTINGS.fieldNames()).unionByName(merged))
+    rows = rows.select(*POSTINGS.fieldNames())
+    previous = totals = None
+    if last:
+        buckets = last["buckets"]
+        totals = spark.read.parquet(last["totals"])
+        touched = [r["bucket"] for r in rows.select(_bucket(buckets).alias("bucket")).distinct().collect()]
+        previous = I.touched_rows(_read_ledger(spark, state, live).where(F.col("bucket").isin(touched)), rows)
+    merged = L.current_ledger(rows) if previous is None else I.merge_current(previous, rows)
+    ledger = _write_ledger(spark, merged, state, buckets)
     attempt = f"{state}/runs/{uuid.uuid4().hex}"
-    merged.write.parquet(f"{attempt}/ledger")
-    new_totals.write.parquet(f"{attempt}/totals")
+    written = _read_ledger(spark, state, [ledger])
+    I.update_totals(totals, previous, written).write.parquet(f"{attempt}/totals")
+    compact = len(live) >= compact_every
+    if compact:
+        ledger = _write_ledger(spark, L.current_ledger(_read_ledger(spark, state, [*live, ledger])), state, buckets)
     entry = {
-        "ledger": f"{attempt}/ledger",
+        "ledger": ledger,
         "totals": f"{attempt}/totals",
         "attempt": attempt,
+        "buckets": buckets,
         "compacted": compact,
         **(extra or {}),
     }
@@ -178,7 +208,7 @@ def stored_ledger(spark: SparkSession, state: str) -> DataFrame:
     paths = _live_ledgers(commits.entries(spark, f"{state}/_commits"))
     if not paths:
         raise FileNotFoundError(f"no committed run under {state}")
-    return L.current_ledger(spark.read.schema(POSTINGS).parquet(*paths))
+    return L.current_ledger(_read_ledger(spark, state, paths))
 
 
 def upsert_ledger(spark: SparkSession, postings: DataFrame, state: str) -> DataFrame:
