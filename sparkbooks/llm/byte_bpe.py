@@ -43,8 +43,8 @@ REMEMBERED = 1_000_000
 #: Characters of text encoded together; bounds the memory of a batch of many documents.
 BATCH_CHARS = 2_000_000
 
-#: A space amid other white space belongs to a longer pre-token. Before any other space a pre-token ends.
-INNER_SPACE = re.compile(r"\s \s")
+#: A space amid white space, or after it at the end, belongs to a longer pre-token. Before any other space a pre-token ends.
+INNER_SPACE = re.compile(r"\s (?:\s|\Z)")
 
 
 def default_rank_file() -> str:

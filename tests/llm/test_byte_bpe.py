@@ -1,6 +1,7 @@
 """Ids equal those of the tiktoken library; decoding gives the text back."""
 
 import hashlib
+import itertools
 
 import numpy as np
 import tiktoken
@@ -22,6 +23,15 @@ def test_equals_tiktoken():
         assert bpe.decode(bpe.encode(text)) == (text or "").encode()
 
 
+def test_white_space_runs_that_are_tokens():
+    runs = [b"  ", b"   ", b"\n ", b" \n", b"\n\n", b" \n ", b" a", b"  a"]
+    bpe = byte_bpe.ByteBpe([bytes([i]) for i in range(256)] + runs)
+    other = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks={t: i for i, t in enumerate(bpe.tokens)}, special_tokens={})
+    for n in range(1, 7):
+        for text in map("".join, itertools.product(" \na", repeat=n)):
+            assert bpe.encode(text).tolist() == other.encode_ordinary(text), repr(text)
+
+
 def test_round_trip_in_spark(spark):
     bpe = byte_bpe.load()
     rows = [(i, t, "kept") for i, t in enumerate(TEXTS)] + [(None, "again", None)] * 2
