@@ -37,10 +37,9 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add the token ids of each text, and whether they decode to the same text."""
-    bpe = byte_bpe.load()
-    both = byte_bpe.decode(byte_bpe.encode(docs, bpe), bpe)
-    same = F.col("decoded") == F.coalesce(F.col("text"), F.lit("")).cast("binary")
-    return both.withColumn("round_trip", same).drop("decoded")
+    both = byte_bpe.encode_and_decode(docs, byte_bpe.load(), name="_tokens")
+    same = F.col("_tokens.decoded") == F.coalesce(F.col("text"), F.lit("")).cast("binary")
+    return both.withColumns({"token_ids": F.col("_tokens.ids"), "round_trip": same}).drop("_tokens")
 
 
 STAGES = [

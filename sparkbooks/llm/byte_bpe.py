@@ -26,7 +26,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 import sentencepiece
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkbooks.sources.tables import read_table
@@ -180,6 +180,20 @@ def batches(texts: list[str | None]) -> Iterator[list[str | None]]:
     yield some
 
 
+def _encoded(texts: pa.Array, bpe: ByteBpe) -> pa.Array:
+    parts = [ids for some in batches(texts.to_pylist()) for ids in bpe.encode_all(some)]
+    ends = np.cumsum([0, *map(len, parts)], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.uint32), *parts]).astype(np.int32)))
+
+
+def _decoded(rows: pa.Array, bpe: ByteBpe) -> pa.Array:
+    return pa.array([bpe.decode(row.values.to_numpy().tolist() if row.is_valid else ()) for row in rows], pa.binary())
+
+
+def _packed_ids(rows: pa.Array) -> pa.Array:
+    return pa.array([row.values.to_numpy().astype("<u4").tobytes() if row.is_valid else b"" for row in rows], pa.binary())
+
+
 def encode(df: DataFrame, bpe: ByteBpe, text: str = "text", ids: str = "token_ids") -> DataFrame:
     """Add the token ids of every whole text as an array of integers.
 
@@ -190,9 +204,7 @@ def encode(df: DataFrame, bpe: ByteBpe, text: str = "text", ids: str = "token_id
 
     @F.arrow_udf("array<int>")
     def encoded(texts: pa.Array) -> pa.Array:
-        parts = [ids for some in batches(texts.to_pylist()) for ids in shared.value.encode_all(some)]
-        ends = np.cumsum([0, *map(len, parts)], dtype=np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.uint32), *parts]).astype(np.int32)))
+        return _encoded(texts, shared.value)
 
     return df.withColumn(ids, encoded(F.col(text)))
 
@@ -203,19 +215,27 @@ def decode(df: DataFrame, bpe: ByteBpe, ids: str = "token_ids", decoded: str = "
 
     @F.arrow_udf("binary")
     def joined(rows: pa.Array) -> pa.Array:
-        return pa.array([shared.value.decode(row.values.to_numpy() if row.is_valid else ()) for row in rows], pa.binary())
+        return _decoded(rows, shared.value)
 
     return df.withColumn(decoded, joined(F.col(ids)))
 
 
-def packed(ids: str | Column) -> Column:
-    """Ids as little-endian unsigned 32-bit integers, one after another."""
+def encode_and_decode(df: DataFrame, bpe: ByteBpe, text: str = "text", name: str = "tokens") -> DataFrame:
+    """Add ``name``: struct<ids, packed, decoded>, the token ids of every whole text and what they decode to.
 
-    @F.arrow_udf("binary")
-    def pack(rows: pa.Array) -> pa.Array:
-        return pa.array([row.values.to_numpy().astype("<u4").tobytes() if row.is_valid else b"" for row in rows], pa.binary())
+    ``packed`` holds the ids as little-endian unsigned 32-bit integers, one
+    after another. Each text is encoded once; ``decode`` over the column of
+    ``encode`` in one plan would encode it for either column. Null texts are
+    taken as empty. A column already named ``name`` is replaced. No shuffle.
+    """
+    shared = df.sparkSession.sparkContext.broadcast(bpe)
+
+    @F.arrow_udf("struct<ids:array<int>,packed:binary,decoded:binary>")
+    def both(texts: pa.Array) -> pa.Array:
+        ids = _encoded(texts, shared.value)
+        return pa.StructArray.from_arrays([ids, _packed_ids(ids), _decoded(ids, shared.value)], names=["ids", "packed", "decoded"])
 
-    return pack(F.col(ids) if isinstance(ids, str) else ids)
+    return df.withColumn(name, both(F.col(text)))
 
 
 def load(path: str | None = None) -> ByteBpe:
@@ -225,12 +245,12 @@ def load(path: str | None = None) -> ByteBpe:
 
 def token_digests(docs: DataFrame, bpe: ByteBpe) -> DataFrame:
     """Per document: number of tokens, digest of its packed ids, digest of the bytes they decode to."""
-    both = decode(encode(docs.select("doc_id", "text"), bpe), bpe)
+    both = encode_and_decode(docs.select("doc_id", "text"), bpe)
     return both.select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(packed("token_ids"), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.size("tokens.ids").cast("long").alias("n_tokens"),
+        F.sha2("tokens.packed", 256).alias("ids_sha256"),
+        F.sha2("tokens.decoded", 256).alias("decoded_sha256"),
     )
 
 

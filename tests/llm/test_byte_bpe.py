@@ -45,6 +45,9 @@ def test_round_trip_in_spark(spark):
         assert by_id[i].ids_sha256 == hashlib.sha256(np.array(ids, "<u4").tobytes()).hexdigest()
         assert by_id[i].decoded_sha256 == hashlib.sha256((text or "").encode()).hexdigest()
     assert byte_bpe.encode(docs, bpe).columns == docs.columns
+    apart = byte_bpe.decode(byte_bpe.encode(docs, bpe), bpe).select("doc_id", "token_ids", "decoded")
+    together = byte_bpe.encode_and_decode(docs, bpe).select("doc_id", "tokens.ids", "tokens.decoded")
+    assert sorted(map(repr, map(tuple, apart.collect()))) == sorted(map(repr, map(tuple, together.collect())))
 
 
 def test_empty_table(spark):
