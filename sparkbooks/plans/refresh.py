@@ -95,12 +95,6 @@ def _version_col() -> Column:
     return F.struct(F.unix_micros(F.col("loaded_at")).alias("micros"), F.col("batch_id"))
 
 
-def _live_ledgers(history: list[dict]) -> list[str]:
-    """Stored ledger folders still needed: the last compacted one and the runs after it."""
-    start = max((i for i, e in enumerate(history) if e.get("compacted")), default=0)
-    return [e["ledger"] for e in history[start:]]
-
-
 def _bucket(buckets: int) -> Column:
     return F.pmod(F.hash("txn_id"), F.lit(buckets))
 
@@ -135,18 +129,18 @@ def apply_rows(
     and only the buckets of the transactions in ``rows`` are read. Every
     ``compact_every`` runs the run stores the whole current ledger instead
     of only the touched transactions, so later runs read one compacted
-    folder plus the few runs after it, not every run ever made.
+    folder plus the few runs after it, not every run ever made. Each commit
+    lists the folders still needed, so a run opens one commit file.
     ``sequence`` defaults to the next one; if that sequence is already
     committed (a replayed stream epoch), nothing is done and None is
     returned.
     """
     log = f"{state}/_commits"
-    history = commits.entries(spark, log)
-    last = history[-1] if history else None
+    last = commits.latest(spark, log)
     sequence = ((last["sequence"] + 1) if last else 0) if sequence is None else sequence
-    if any(e["sequence"] == sequence for e in history):
+    if commits.find(spark, log, sequence):
         return None
-    live = _live_ledgers(history)
+    live = last["live"] if last else []
     rows = rows.select(*POSTINGS.fieldNames())
     previous = totals = None
     if last:
@@ -163,7 +157,7 @@ def apply_rows(
     if compact:
         ledger = _write_ledger(spark, L.current_ledger(_read_ledger(spark, state, [*live, ledger])), state, buckets)
     entry = {
-        "ledger": ledger,
+        "live": [ledger] if compact else [*live, ledger],
         "totals": f"{attempt}/totals",
         "attempt": attempt,
         "buckets": buckets,
@@ -205,10 +199,10 @@ def incremental_run(
 
 def stored_ledger(spark: SparkSession, state: str) -> DataFrame:
     """The current ledger held by the state: the latest stored rows of every transaction."""
-    paths = _live_ledgers(commits.entries(spark, f"{state}/_commits"))
-    if not paths:
+    last = commits.latest(spark, f"{state}/_commits")
+    if last is None:
         raise FileNotFoundError(f"no committed run under {state}")
-    return L.current_ledger(_read_ledger(spark, state, paths))
+    return L.current_ledger(_read_ledger(spark, state, last["live"]))
 
 
 def upsert_ledger(spark: SparkSession, postings: DataFrame, state: str) -> DataFrame:

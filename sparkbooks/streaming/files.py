@@ -24,7 +24,7 @@ def start_journal_load(spark: SparkSession, files: DataFrame, out: str, checkpoi
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
         log = f"{out}/_commits"
-        if any(e["sequence"] == epoch_id for e in commits.entries(spark, log)):
+        if commits.find(spark, log, epoch_id):
             return
         folder = f"{out}/epochs/{epoch_id}-{uuid.uuid4().hex}"
         parsed = write_and_read(spark, parse_files(batch), f"{folder}/parsed")
