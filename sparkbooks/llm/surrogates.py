@@ -46,22 +46,31 @@ HEX = ("0123456789abcdef",)
 BASE32 = ("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",)
 
 _TITLE = "|".join(t for titles in TITLES.values() for t in titles)
+_SECRET_WORDS = ("password", "passwd", "pwd", "secret", "token", "api[_-]?key")
+
+#: Words start here, also straight after a letter of a script that is written without spaces.
+_WORD = r"(?<![A-Za-z\d])"
 
 #: One pattern per kind, in the order they are tried. Possessive quantifiers keep the search linear.
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
-    "secret": r"(?i:password|passwd|pwd|secret|token|api[_-]?key)[ \t]{0,3}[=:][ \t]{0,3}[\"']?(?=[^\s\"']{0,99}\d)[^\s\"']{6,}+",
-    "access_key": r"\b(?:AKIA|ASIA)[A-Z0-9]{16}\b",
+    "secret": rf"{_WORD}(?i:{'|'.join(_SECRET_WORDS)})[ \t]{{0,3}}[=:][ \t]{{0,3}}[\"']?(?=[^\s\"']{{0,99}}\d)[^\s\"']{{6,}}+",
+    "access_key": rf"{_WORD}(?:AKIA|ASIA)[A-Z0-9]{{16}}(?![A-Za-z\d])",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?!\.?\d)",
     "card": r"(?<![\d+-])[2-6]\d{3}(?:[ -]?\d{4}){2}[ -]?\d{3,4}(?!\d)",
     "phone": r"(?<!\d)\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\d)|(?<![\d(])\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\d)|(?<![\d.-])\d{3}[.-]\d{3}[.-]\d{4}(?![\d.-])",
-    "person": rf"\b(?:{_TITLE})\.? \p{{Lu}}\p{{L}}++(?:[ -]\p{{Lu}}\p{{L}}++){{0,2}}",
+    "person": rf"{_WORD}(?:{_TITLE})\.? \p{{Lu}}\p{{L}}++(?:[ -]\p{{Lu}}\p{{L}}++){{0,2}}",
 }
 
-#: All kinds in one pattern. Most kinds start a word with one of a few characters, which is asked first: the search is then several times faster.
-_STARTS = ((r"\d(", ("ip", "card", "phone")), ("AMHSГ", ("access_key", "person")), ("PpSsTtAa", ("secret",)))
-_AT_WORD = "|".join(f"(?=[{first}])(?:{'|'.join(PATTERNS[k] for k in kinds)})" for first, kinds in _STARTS)
-ANY = rf"{PATTERNS['email']}|(?<![\p{{L}}\d])(?:{_AT_WORD})|(?=\+)(?:{PATTERNS['phone']})"
+#: The characters that words of these kinds start with.
+_WORD_STARTS = "".join(sorted({c for w in _SECRET_WORDS for c in (w[0], w[0].upper())} | {"A"} | {t[0] for titles in TITLES.values() for t in titles}))
+
+#: All kinds in one pattern. The first character is asked before the kinds that can start with it: the search is then several times faster.
+ANY = "|".join((
+    PATTERNS["email"],
+    rf"(?=[{_WORD_STARTS}]){_WORD}(?:{'|'.join(PATTERNS[k] for k in ('secret', 'access_key', 'person'))})",
+    rf"(?=[\d(+])(?:{'|'.join(PATTERNS[k] for k in ('ip', 'card', 'phone'))})",
+))
 _SECRET_HEAD = r"^[^=:]*[=:][ \t]*[\"']?"
 _PERSON_HEAD = r"^\S+ "
 
