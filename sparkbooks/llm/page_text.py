@@ -1,11 +1,11 @@
 """Main text of web pages by removing what a site repeats.
 
-Every element outside a page's main part is hashed with all it holds. Hashes
-are counted per host, over pages that differ, and elements that recur on many
-pages of a host are deleted as its template. Menus, footers, adverts, forms and
-the like are also known by their tag, role or class, which covers hosts with
-few pages. What is left of the main part (or of the body, where no main part is
-marked) is returned as blocks of text.
+Every element outside a page's main part is hashed with all it holds. Hashes are counted per host, over
+pages that differ, and elements that recur on a large share of a host's pages
+are deleted as its template. Menus,
+footers, adverts, forms and the like are also known by their tag, role or class,
+which covers hosts with few pages. What is left of the main part (or of the
+body, where no main part is marked) is returned as blocks of text.
 """
 
 from __future__ import annotations
@@ -22,7 +22,9 @@ from sparkbooks.session import job_dir
 from sparkbooks.sinks.store import write_and_read
 from sparkbooks.sources.tables import read_table
 
-#: An element on at least so many different pages of a host is part of its template.
+#: An element on at least this share of a host's different pages is part of its template,
+SHARE = 0.5
+#: if these are at least so many pages.
 MANY_PAGES = 10
 
 BLOCKS = frozenset(
@@ -61,7 +63,8 @@ class Page(HTMLParser):
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.open: list[_Element] = []
-        self.outside: list[_Element] = []
+        self.counted: list[_Element] = []
+        self.rest = hashlib.blake2b(digest_size=8)  # all that stands in no element
         self.blocks: list[tuple[str, _Element | None]] = []
         self.parts: list[str] = []
         self.feed(html)
@@ -81,11 +84,13 @@ class Page(HTMLParser):
             if element.tag in BLOCKS:
                 self._end_block()
             self.open.pop()
-            element.key = int.from_bytes(element.digest.digest(), "big", signed=True)
-            if self.open:
-                self.open[-1].digest.update(element.digest.digest())
-            if not element.main and element.tag in BLOCKS:
-                self.outside.append(element)
+            if element.dropped:
+                continue
+            # The last bit tells elements of the main part.
+            element.key = int.from_bytes(element.digest.digest(), "big", signed=True) & ~1 | element.main
+            (self.open[-1].digest if self.open else self.rest).update(element.digest.digest())
+            if element.tag in BLOCKS and not element.main:
+                self.counted.append(element)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         closes = {"p"} if tag in BLOCKS else set()
@@ -110,14 +115,16 @@ class Page(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
-        if self.open:
-            self.open[-1].digest.update(data.encode("utf-8", "replace"))
         if not (self.open and self.open[-1].dropped):
+            (self.open[-1].digest if self.open else self.rest).update(data.encode("utf-8", "replace"))
             self.parts.append(data)
 
-    def keys(self) -> list[int]:
-        """Hashes of the elements outside the main part, each once."""
-        return sorted({e.key for e in self.outside})
+    def keys(self) -> list[list[int]]:
+        """Hashes of the elements outside and inside the main part, each once; these begin with 0 and 1, which stand for the part itself."""
+        keys = {e.key for e in self.counted}
+        outside = {k for k in keys if not k & 1} | {int.from_bytes(self.rest.digest(), "big", signed=True) & ~1}
+        inside = {k for k in keys if k & 1}
+        return [[0, *sorted(outside)], *([[1, *sorted(inside)]] if inside else [])]
 
     def text(self, template: set[int]) -> str:
         """The blocks left without the template, those of the main part if the page has one."""
@@ -125,39 +132,44 @@ class Page(HTMLParser):
         for text, element in self.blocks:
             if main and not (element and element.main):
                 continue
-            while element is not None and (element.main or element.key not in template):
+            while element is not None and element.key not in template:
                 element = element.parent
             if element is None:
                 kept.append(text)
         return "\n\n".join(kept)
 
 
-def with_main_text(pages: DataFrame, many: int = MANY_PAGES) -> DataFrame:
+def with_main_text(pages: DataFrame, many: int = MANY_PAGES, share: float = SHARE) -> DataFrame:
     """Add the main ``text`` of every page (columns url and html); empty where there is none.
 
-    A null page is empty; pages without a valid url count as one host. Equal
-    pages of a host count once, so a copied article is not taken for a
-    template. A column already named ``text`` is replaced.
+    An element is deleted where at least ``many`` pages of the host and this
+    ``share`` of them have it. A null page is empty; pages without a valid url
+    count as one host. Equal pages of a host count once, and so do equal main
+    parts, so a copied article is not taken for a template. A column already
+    named ``text`` is replaced.
     """
     spark = pages.sparkSession
     host = F.coalesce(F.lower(F.try_parse_url("url", F.lit("HOST"))), F.lit(""))
 
-    @F.arrow_udf("array<long>")
+    @F.arrow_udf("array<array<long>>")
     def keys(pages: pa.Array) -> pa.Array:
-        return pa.array([Page(p.as_py() or "").keys() for p in pages], pa.list_(pa.int64()))
+        return pa.array([Page(p.as_py() or "").keys() for p in pages], pa.list_(pa.list_(pa.int64())))
 
     @F.arrow_udf("string")
     def text(pages: pa.Array, template: pa.Array) -> pa.Array:
         return pa.array([Page(p.as_py() or "").text(set(t.as_py() or ())) for p, t in zip(pages, template, strict=True)], pa.string())
 
-    keyed = pages.withColumns({"_host": host, "_page": F.md5("html")})
-    parts = keyed.select("_host", "_page", F.explode(keys("html")).alias("part")).distinct()
-    parts = write_and_read(spark, parts, job_dir(spark, "page-parts"))
-    often = parts.groupBy("_host", "part").count().where(F.col("count") >= many).drop("count")
-    often = write_and_read(spark, often, job_dir(spark, "templates"))
-    template = parts.join(often, ["_host", "part"]).groupBy("_host", "_page").agg(F.collect_list("part").alias("_template"))
-    template = write_and_read(spark, template, job_dir(spark, "page-templates"))
-    joined = keyed.join(template, ["_host", "_page"], "left")
+    keyed = pages.withColumn("_host", host)
+    different = keyed.select("_host", F.explode(keys("html")).alias("parts")).distinct()
+    counts = different.select("_host", F.explode("parts").alias("part")).groupBy("_host", "part").count().where(F.col("count") >= many)
+    counts = write_and_read(spark, counts, job_dir(spark, "page-parts"))
+    inside = F.col("part").bitwiseAND(1).alias("inside")
+    sizes = counts.where("part in (0, 1)").select("_host", inside, F.col("count").alias("size"))
+    often = counts.where("part not in (0, 1)").select("_host", inside, "part", "count").join(sizes, ["_host", "inside"])
+    # A page has few elements, so few can be on a large share of a host's pages: the list is short for hosts of any size.
+    template = often.where(F.col("count") >= F.col("size") * share).groupBy("_host").agg(F.collect_list("part").alias("_template"))
+    template = write_and_read(spark, template, job_dir(spark, "templates"))
+    joined = keyed.join(template, "_host", "left")
     return joined.withColumn("text", text("html", "_template")).select(*pages.columns, *(["text"] if "text" not in pages.columns else []))
 
 

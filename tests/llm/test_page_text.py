@@ -33,6 +33,13 @@ def test_template_of_a_host_is_removed(spark):
     assert page_text.with_main_text(pages.limit(0)).count() == 0
 
 
+def test_a_large_host_keeps_what_some_of_its_articles_share(spark):
+    shared = lambda i: "<h2>References</h2><p>A passage that many quote</p>" if i % 5 == 0 else ""
+    rows = [(i, "http://a.example/", f"<body><div>Our site</div><p>Story {i}</p>{shared(i)}</body>") for i in range(2000)]
+    got = page_text.with_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert all(r.text == f"Story {r.page_id}" + ("\n\nReferences\n\nA passage that many quote" if r.page_id % 5 == 0 else "") for r in got)
+
+
 def test_stored_pages_keep_their_whole_article(spark):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     pages = {r.page_id: r.html for r in read_table(spark, root, "pages").collect()}
