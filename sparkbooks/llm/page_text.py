@@ -1,8 +1,8 @@
 """Main text of web pages by removing what a site repeats.
 
-Every element outside a page's main part is hashed with all it holds. Hashes are counted per host, over
+Every element is hashed with all it holds. Hashes are counted per host, over
 pages that differ, and elements that recur on a large share of a host's pages
-are deleted as its template. Menus,
+are deleted as its template, inside the main part as well as outside. Menus,
 footers, adverts, forms and the like are also known by their tag, role or class,
 which covers hosts with few pages. What is left of the main part (or of the
 body, where no main part is marked) is returned as blocks of text.
@@ -39,6 +39,9 @@ NO_TEXT_CLASSES = frozenset(
     " newsletter subscribe subscription signup login menu nav navbar navigation breadcrumb breadcrumbs footer sidebar widget related recommended share"
     " sharing social comment comments disqus replies respond pagination pager toolbar".split()
 )
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Inside the main part these are deleted with what is around them, not alone: many articles share a heading, a label or an ingredient.
+PARTS = HEADINGS | frozenset("caption dd dt figcaption legend li summary tbody td tfoot th thead tr".split())
 #: These end an open paragraph, list item or cell of the same kind.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
@@ -89,7 +92,7 @@ class Page(HTMLParser):
             # The last bit tells elements of the main part.
             element.key = int.from_bytes(element.digest.digest(), "big", signed=True) & ~1 | element.main
             (self.open[-1].digest if self.open else self.rest).update(element.digest.digest())
-            if element.tag in BLOCKS and not element.main:
+            if element.tag in BLOCKS and not (element.main and element.tag in PARTS):
                 self.counted.append(element)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:

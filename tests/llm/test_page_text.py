@@ -33,6 +33,16 @@ def test_template_of_a_host_is_removed(spark):
     assert page_text.with_main_text(pages.limit(0)).count() == 0
 
 
+def test_boxes_that_a_site_repeats_inside_its_articles_are_removed(spark):
+    box = '<div class="x1"><h3>Join us</h3><p>Get our letter</p></div>'
+    quote = lambda i: "<blockquote>To be or not to be</blockquote>" if i % 4 == 0 else ""
+    page = lambda i, n: f"<script>{n}</script><main><h2>References</h2><p>Story {i}</p>{quote(i)}{box}</main>"
+    rows = [(i, "http://a.example/", page(i, 0)) for i in range(60)] + [(100 + n, "http://b.example/", page(1, n)) for n in range(20)]
+    got = {r.page_id: r.text for r in page_text.with_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert all(got[i] == f"References\n\nStory {i}" + ("\n\nTo be or not to be" if i % 4 == 0 else "") for i in range(60))
+    assert all(got[100 + n] == "References\n\nStory 1\n\nJoin us\n\nGet our letter" for n in range(20))
+
+
 def test_a_large_host_keeps_what_some_of_its_articles_share(spark):
     shared = lambda i: "<h2>References</h2><p>A passage that many quote</p>" if i % 5 == 0 else ""
     rows = [(i, "http://a.example/", f"<body><div>Our site</div><p>Story {i}</p>{shared(i)}</body>") for i in range(2000)]
