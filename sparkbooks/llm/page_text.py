@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from functools import lru_cache
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -39,6 +40,12 @@ NO_TEXT_CLASSES = frozenset(
     " newsletter subscribe subscription signup login menu nav navbar navigation breadcrumb breadcrumbs footer sidebar widget related recommended share"
     " sharing social comment comments disqus replies respond pagination pager toolbar".split()
 )
+#: Words that stand beside those in compounds such as comment-list or share-buttons.
+BESIDE = frozenset(
+    "area article bar block body bottom box btn button buttons container count desktop fixed floating footer form forms global group header heading icon icons"
+    " inner item items left link links list main media message mobile outer page panel post posts primary right secondary section site slot sticky text title"
+    " top unit wrap wrapper".split()
+)
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Inside the main part these are deleted with what is around them, not alone: many articles share a heading, a label or an ingredient.
 PARTS = HEADINGS | frozenset("caption dd dt figcaption legend li summary tbody td tfoot th thead tr".split())
@@ -46,20 +53,41 @@ PARTS = HEADINGS | frozenset("caption dd dt figcaption legend li summary tbody t
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
 
+@lru_cache(100_000)
+def _no_text(name: str) -> bool:
+    """Whether a class or id names a part without text: market-share does not, share-buttons does."""
+    words = [w.lower() for w in re.findall(r"[A-Z]?[^\W\d_A-Z]+|[A-Z]+", name)]
+    if words[-1:] == ["content"]:  # related-content, but not content-sidebar, which holds the content too
+        words.pop()
+    words = set(words)
+    return not words.isdisjoint(NO_TEXT_CLASSES) and words <= NO_TEXT_CLASSES | BESIDE
+
+
 class _Element:
-    __slots__ = ("tag", "parent", "dropped", "main", "digest", "key")
+    __slots__ = ("tag", "parent", "dropped", "main", "digest", "key", "id")
 
     def __init__(self, tag: str, parent: _Element | None, attributes: dict[str, str | None]):
         self.tag, self.parent, self.key = tag, parent, None
-        role, marks = attributes.get("role") or "", f"{attributes.get('class') or ''} {attributes.get('id') or ''}".lower()
+        role = attributes.get("role") or ""
         inside = parent is not None and parent.main
         self.main = inside or tag in ("article", "main") or role == "main"
-        named = not NO_TEXT_CLASSES.isdisjoint(re.findall(r"[a-z]+", marks)) and tag not in ("html", "body", "article", "main")
+        whole = tag in ("html", "body", "article", "main")
+        own = attributes.get("id") or ""
+        by_id = not whole and tag not in HEADINGS and _no_text(own)
+        named = not whole and any(map(_no_text, (attributes.get("class") or "").split())) or by_id and tag not in BLOCKS
+        # The id of a block counts when the block ends, unless it was made from a title in it.
+        self.id = own if by_id else None
         top = tag == "header" and not inside
         self.dropped = (parent is not None and parent.dropped) or tag in NO_TEXT or top or role in NO_TEXT_ROLES or named or "hidden" in attributes
         self.digest = hashlib.blake2b(tag.encode(), digest_size=8)
 
 
+def _in_dropped(element: _Element | None) -> bool:
+    while element is not None and not element.dropped:
+        element = element.parent
+    return element is not None
+
+
 class Page(HTMLParser):
     """Blocks of text of one page, each with the elements it stands in."""
 
@@ -79,7 +107,14 @@ class Page(HTMLParser):
         text = " ".join("".join(self.parts).split())
         self.parts.clear()
         if text:
-            self.blocks.append((text, self.open[-1] if self.open else None))
+            element = self.open[-1] if self.open else None
+            self.blocks.append((text, element))
+            while element is not None and element.tag not in HEADINGS:
+                element = element.parent
+            while element is not None and not element.id:
+                element = element.parent
+            if element is not None and re.findall(r"[^\W_]+", text.lower()) == re.findall(r"[^\W_]+", element.id.lower()):
+                element.id = None
 
     def _close_to(self, depth: int) -> None:
         while len(self.open) > depth:
@@ -87,6 +122,7 @@ class Page(HTMLParser):
             if element.tag in BLOCKS:
                 self._end_block()
             self.open.pop()
+            element.dropped = element.dropped or bool(element.id)
             if element.dropped:
                 continue
             # The last bit tells elements of the main part.
@@ -131,8 +167,9 @@ class Page(HTMLParser):
 
     def text(self, template: set[int]) -> str:
         """The blocks left without the template, those of the main part if the page has one."""
-        main, kept = any(e is not None and e.main for _, e in self.blocks), []
-        for text, element in self.blocks:
+        blocks = [(text, e) for text, e in self.blocks if not _in_dropped(e)]
+        main, kept = any(e is not None and e.main for _, e in blocks), []
+        for text, element in blocks:
             if main and not (element and element.main):
                 continue
             while element is not None and element.key not in template:

@@ -50,6 +50,14 @@ def test_a_large_host_keeps_what_some_of_its_articles_share(spark):
     assert all(r.text == f"Story {r.page_id}" + ("\n\nReferences\n\nA passage that many quote" if r.page_id % 5 == 0 else "") for r in got)
 
 
+def test_names_that_only_contain_a_listed_word_keep_their_text():
+    kept = '<section id="related-work"><p>A</p></section><h2 id="social-impact">B</h2><div class="market-share">C</div><h2 id="comments">D</h2>'
+    titled = '<section id="notice"><h2>Notice</h2><p>E</p></section>'
+    gone = '<div class="comment-list">F</div><div class="shareButtons">G</div><div id="sidebar-1">H</div><p><span id="share">J</span></p><section id="comments"><h2>3 comments</h2><p>I</p></section>'
+    for page in ("<main>{}</main>", "<body>{}</body>"):
+        assert page_text.Page(page.format(kept + titled + gone)).text(set()) == "A\n\nB\n\nC\n\nD\n\nNotice\n\nE"
+
+
 def test_stored_pages_keep_their_whole_article(spark):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     pages = {r.page_id: r.html for r in read_table(spark, root, "pages").collect()}
