@@ -1,18 +1,25 @@
-"""Holdings, recurring payments and matching against plain-Python versions."""
+"""Patterns found in a ledger, against plain-Python versions and reference SQL."""
 
 from __future__ import annotations
 
 import datetime as dt
+import itertools
+import math
 import random
 from collections import defaultdict
 from decimal import ROUND_HALF_UP, Decimal
 
+import numpy as np
 import pytest
 
-from sparkbooks.operators import enrich, holdings, recurring
+from sparkbooks.functions.columns import account_matches
+from sparkbooks.operators import enrich, holdings, levels, money_age, recurring
 from sparkbooks.operators.matching import match_by_date
+from sparkbooks.plans import insights, insights_sql
 from sparkbooks.plans.reports import load_current_ledger
-from tests.helpers import data_dir, diff
+from sparkbooks.session import job_dir
+from sparkbooks.sinks.store import write_and_read
+from tests.helpers import data_dir, diff, duckdb_rows
 
 DAY = dt.date(2010, 1, 1)
 
@@ -128,3 +135,90 @@ def test_matching_equals_taking_the_best_pair_first(spark, seed, days):
 def test_nothing_to_match(spark):
     empty = spark.createDataFrame([], "amount int, day date, id long")
     assert match_by_date(spark, empty, empty, same=["amount"]).count() == 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_age_of_money_matches_reference_sql(spark, scale):
+    want = duckdb_rows(data_dir(scale), insights_sql.AGE_OF_MONEY)
+    assert not (found := diff(insights.age_of_money(spark, data_dir(scale)).collect(), want)), found
+    # Many small blocks of money give the same pairs.
+    flows = write_and_read(spark, money_age.money_flows(load_current_ledger(spark, data_dir(scale))), job_dir(spark, "flows"))
+    assert not diff(money_age.age_of_money(flows, block_rows=7).collect(), want)
+
+
+def plain_split(series: list[float]) -> tuple[float, list[list[int]]]:
+    """The least cost of all splits, and the splits that reach it, by trying every one."""
+    n = len(series)
+    noise = sum((b - a) ** 2 for a, b in zip(series, series[1:], strict=False)) / (n - 1) / 2
+    costs = {}
+    for cuts in itertools.product([False, True], repeat=n - 1):
+        starts = [0] + [i + 1 for i, cut in enumerate(cuts) if cut]
+        parts = [series[a:b] for a, b in zip(starts, [*starts[1:], n], strict=True)]
+        spread = sum((x - sum(p) / len(p)) ** 2 for p in parts for x in p)
+        costs[tuple(starts)] = spread + 2 * math.log(n) * noise * len(parts)
+    least = min(costs.values())
+    return least, [list(s) for s, c in costs.items() if c <= least + 1e-9]
+
+
+def test_levels_equal_the_best_of_all_splits():
+    pick = random.Random(6)
+    series = [[pick.choice([100, 100, 900]) * (i > at) + pick.randrange(60) for i in range(10)] for at in range(-1, 10) for _ in range(3)]
+    series += [[5] * 10, [0] * 10, [1, 1, 1, 1, 1, 9, 9, 9, 9, 9]]
+    for row, found in zip(series, levels.split_levels(np.array(series, float)), strict=True):
+        _, best = plain_split(row)
+        assert found in best and len(found) == min(map(len, best)), row
+    assert levels.split_levels(np.array([[5.1] * 69])) == [[0]]
+
+
+def test_spending_levels_cover_all_months(spark):
+    got = defaultdict(list)
+    for r in insights.spending_level_changes(spark, data_dir("odd")).collect():
+        got[r.book_id].append((r.from_month, r.to_month, r.level))
+    monthly = defaultdict(Decimal)
+    for r in levels_input(spark):
+        monthly[r.book_id, r.xtn_month] += r.amount or 0
+    assert len(got) == load_current_ledger(spark, data_dir("odd")).select("book_id").distinct().count()
+    for book, periods in got.items():
+        months = []
+        for start, end, level in sorted(periods):
+            mine = [dt.date(y, m, 1) for y in range(2006, 2012) for m in range(1, 13) if start <= dt.date(y, m, 1) <= end]
+            months += mine
+            mean = sum((monthly[book, m] for m in mine), Decimal(0)) / len(mine)
+            assert level == mean.quantize(Decimal("0.01"), ROUND_HALF_UP)
+        assert len(months) == 69 == len(set(months))
+
+
+def levels_input(spark):
+    monthly = enrich.monthly_totals(enrich.enrich(load_current_ledger(spark, data_dir("odd"))))
+    flt = levels.SPENDING_FILTER
+    return monthly.where(account_matches(monthly.account, monthly.commodity, flt)).collect()
+
+
+def test_unusual_amounts_equal_exact_quartiles(spark):
+    pick, rows = random.Random(5), []
+    for i in range(1500):
+        month, account = pick.randrange(1, 13), pick.choice(["Expenses:Food", "Income:Salary", "Assets:Cash", "[Expenses:Plan]"])
+        amount = pick.choice([None, pick.gauss(50, 5), pick.gauss(50, 5), pick.gauss(50, 5), pick.gauss(50, 60)])
+        rows.append((i, 1, i, 0, account, pick.choice(["$", None]), amount and Decimal(f"{amount:.2f}"), dt.datetime(2010, month, 5, tzinfo=dt.timezone.utc)))
+    schema = "batch_id long, book_id long, txn_id long, leg int, account string, commodity string, amount decimal(18,2), loaded_at timestamp"
+    postings = spark.createDataFrame(rows + rows[:50], schema)
+    kept = [r for r in rows if r[6] is not None and r[4] in ("Expenses:Food", "Income:Salary")]
+    want = {}
+    for r in kept:
+        seen = sorted(o[6] for o in kept if o[4:6] == r[4:6] and o[7] < r[7])
+        if len(seen) >= 20:
+            # Sketches are exact here; quartiles may differ by one in rank.
+            around = [[seen[max(0, min(len(seen) - 1, round(len(seen) * q) + d))] for d in (-2, -1, 0, 1)] for q in (0.25, 0.75)]
+            reach = [3 * (b - a) for a in around[0] for b in around[1]]
+            want[r[0]] = (
+                r[6] < min(around[0]) - max(reach) or r[6] > max(around[1]) + max(reach),
+                r[6] < max(around[0]) - min(reach) or r[6] > min(around[1]) + min(reach),
+            )
+    store = job_dir(spark, "unusual")
+    first = insights.check_amounts(spark, postings.where("loaded_at < '2010-07-01'"), store).collect()
+    second = insights.check_amounts(spark, postings, store).collect()
+    assert insights.check_amounts(spark, postings, store).count() == 0
+    got = [r.batch_id for r in first + second]
+    assert len(got) == len(set(got)) and {b for b, (sure, _) in want.items() if sure} <= set(got) <= {b for b, (_, may) in want.items() if may}
+    assert sorted(got) == sorted(r.batch_id for r in insights.check_amounts(spark, postings, job_dir(spark, "at-once")).collect())
+    assert first and second
