@@ -7,19 +7,25 @@ no shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkbooks.config import AMOUNT_TYPE, MONTHLY_AMOUNT_TYPE
 
 
+def _rest(sum_of_others: Column) -> Column:
+    """The amount that brings a transaction to zero, null if no posting can hold it."""
+    return (-F.coalesce(sum_of_others, F.lit(0))).try_cast(AMOUNT_TYPE)
+
+
 def classify_legs(ledger: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Every leg with its transaction's verdict and, if filled, its amount.
 
     A transaction is accepted when no amount is null and its amounts sum to
     zero within each commodity (a null commodity is a value of its own), or
     when exactly one amount is null and every leg has the same non-null
-    commodity; that leg then gets minus the sum of the others. Adds
+    commodity; that leg then gets minus the sum of the others. A sum too large
+    for an amount leaves its transaction unbalanced. Adds
     ``accepted``, ``filled``, ``reason``, ``legs`` and ``imbalance``;
     ``extra`` ledger columns are carried along unchanged.
     """
@@ -39,11 +45,12 @@ def classify_legs(ledger: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     )
     one_commodity = (F.col("_ccount") == F.col("legs")) & (F.col("_cmin") == F.col("_cmax"))
     balanced = (F.col("_nulls") == 0) & (F.col("_off") == 0)
-    fillable = (F.col("_nulls") == 1) & one_commodity
+    rest = _rest(F.col("imbalance"))
+    fillable = (F.col("_nulls") == 1) & one_commodity & rest.isNotNull()
     reason = (
         F.when(balanced | fillable, F.lit(None).cast("string"))
         .when(F.col("_nulls") >= 2, F.lit("ambiguous"))
-        .when(F.col("_nulls") == 1, F.lit("mixed_commodity"))
+        .when((F.col("_nulls") == 1) & ~one_commodity, F.lit("mixed_commodity"))
         .otherwise(F.lit("unbalanced"))
     )
     filled = fillable & F.col("amount").isNull()
@@ -54,7 +61,7 @@ def classify_legs(ledger: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
         "xtn_date",
         "account",
         "commodity",
-        F.when(filled, (-F.coalesce("imbalance", F.lit(0))).cast(AMOUNT_TYPE)).otherwise(F.col("amount")).alias("amount"),
+        F.when(filled, rest).otherwise(F.col("amount")).alias("amount"),
         filled.alias("filled"),
         (balanced | fillable).alias("accepted"),
         reason.alias("reason"),
@@ -92,10 +99,10 @@ def balance_audit(ledger: DataFrame) -> DataFrame:
         F.sum("csum").cast(MONTHLY_AMOUNT_TYPE).alias("imbalance"),
     )
     one_commodity = (F.col("groups") == 1) & (F.col("named_groups") == 1)
-    accepted = ((F.col("nulls") == 0) & (F.col("off") == 0)) | ((F.col("nulls") == 1) & one_commodity)
+    accepted = ((F.col("nulls") == 0) & (F.col("off") == 0)) | ((F.col("nulls") == 1) & one_commodity & _rest(F.col("imbalance")).isNotNull())
     reason = (
         F.when(F.col("nulls") >= 2, F.lit("ambiguous"))
-        .when(F.col("nulls") == 1, F.lit("mixed_commodity"))
+        .when((F.col("nulls") == 1) & ~one_commodity, F.lit("mixed_commodity"))
         .otherwise(F.lit("unbalanced"))
     )
     return per_txn.where(~accepted).select(

@@ -75,7 +75,7 @@ def new_ledger(spark: SparkSession, store: str) -> DataFrame:
         F.col("xtn_date").cast("timestamp").alias("loaded_at"),
     )
     both = entries.unionByName(_part(spark, version, False), allowMissingColumns=True)
-    return both.select(*POSTING_COLUMNS)
+    return both.select(*(F.col(field.name).cast(field.dataType) for field in POSTINGS.fields))
 
 
 def carry_forward_ledger(spark: SparkSession, root: str, date: str = CLOSING_DATE) -> DataFrame:

@@ -36,7 +36,8 @@ def load_csv_exports(spark: SparkSession, lines: DataFrame, store: str) -> DataF
     books are rebuilt the same way; bad lines of every damaged export go to
     ``store/quarantine``. Returns the loaded rows.
     """
-    postings, quarantine = C.load_latest_exports(lines)
+    parsed = C.parse_lines(lines).withColumn("line", F.when(~F.col("good"), F.col("line")))
+    postings, quarantine = C.load_latest_exports(write_and_read(spark, parsed, f"{store}/parsed/{uuid.uuid4().hex}"))
     loaded = write_and_read(spark, postings, f"{store}/staging/{uuid.uuid4().hex}")
     quarantine.write.parquet(f"{store}/quarantine/{uuid.uuid4().hex}")
     versions.publish(spark, loaded, f"{store}/postings", keys=("book_id",), order=("export_id", "line_no"))

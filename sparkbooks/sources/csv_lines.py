@@ -131,13 +131,13 @@ def latest_good_exports(parsed: DataFrame) -> DataFrame:
     )
 
 
-def load_latest_exports(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def load_latest_exports(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Typed postings of each book's latest fully valid export, and quarantined lines.
 
     Returns (postings, quarantine). Quarantine lists the bad lines of every
     export that holds one, so no book is replaced by a damaged file.
+    ``parsed`` comes from ``parse_lines`` and is read three times; pass a stored table.
     """
-    parsed = parse_lines(lines)
     chosen = latest_good_exports(parsed)
     postings = parsed.join(chosen, ["book_id", "export_id"], "left_semi").select(
         "book_id", "export_id", "line_no", *CSV_FIELDS

@@ -27,9 +27,9 @@ TXN_START = r"^[0-9]{4}/[0-9]{2}/[0-9]{2} "
 # A valid header: date, space, '*', space, payee (anything, possibly empty).
 HEADER = r"(?s)^([0-9]{4}/[0-9]{2}/[0-9]{2}) \* (.*)$"
 # A leg: four spaces, account, optional '  $amount', optional trailing spaces.
-LEG = r"^    ((?!;)[^ ]++(?: [^ ]++)*+)(?: {2,}\$(-?[0-9]+\.[0-9]{2}))? *+$"
+LEG = r"^    ((?!;)[^ ]++(?: [^ ]++)*+)(?: {2,}\$(-?[0-9]+\.[0-9]{2}))? *+\z"
 # A line holding only white space.
-BLANK = r"(?U)^\s*+$"
+BLANK = r"(?U)^\s*+\z"
 
 
 def _let(value: Column, body) -> Column:

@@ -74,7 +74,7 @@ def test_csv_export_reads_back(spark):
 
 def test_latest_good_export_per_book(spark):
     lines = spark.read.parquet(f"{data_dir('sf0.1')}/ledger_csv_lines.parquet")
-    loaded, quarantine = csv_lines.load_latest_exports(lines)
+    loaded, quarantine = csv_lines.load_latest_exports(csv_lines.parse_lines(lines))
     exports = {}
     for r in lines.collect():
         good, _ = brute.csv_parse(r.line)
