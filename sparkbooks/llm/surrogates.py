@@ -7,10 +7,11 @@ spellings of one phone number or address get one surrogate everywhere. A
 surrogate is drawn from a keyed digest: digits stay digits, vowels vowels of
 the same script and case, separators stay in place, cards keep a valid check
 digit, and first names are replaced by names of the same gender and script.
+Later mentions of a person in the same text, without the title, follow.
 
 Draws are checked against one another and against all entities found, and
 repeated until no two entities share a surrogate and none is the surrogate of
-another. Everything is a DataFrame expression; only documents that hold
+another. Where few forms are free, surrogates grow longer. Everything is a DataFrame expression; only documents that hold
 entities are shuffled.
 """
 
@@ -19,13 +20,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkbooks.llm.names import unused
 from sparkbooks.session import job_dir
 from sparkbooks.sinks.store import write_and_read
 from sparkbooks.sources.tables import read_table
 
-#: Decides the surrogates; give a secret one of your own where they must not be linked to their originals.
+#: Names the key that decides the surrogates; set a secret one where they must not be linked to their originals.
+KEY_CONF = "spark.sparkbooks.surrogates.key"
 DEFAULT_KEY = "sparkbooks"
 
+#: Draws of a surrogate before it grows.
+SAME_LENGTH_DRAWS = 5
+
 #: Titles by the gender they tell.
 TITLES = {"m": ("Mr", "Herr", "Señor", "Monsieur", "Господин"), "f": ("Mrs", "Ms", "Miss", "Frau", "Señora", "Madame", "Госпожа")}
 
@@ -54,12 +60,13 @@ _WORD = r"(?<![A-Za-z\d])"
 #: One pattern per kind, in the order they are tried. Possessive quantifiers keep the search linear.
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
-    "secret": rf"{_WORD}(?i:{'|'.join(_SECRET_WORDS)})[ \t]{{0,3}}[=:][ \t]{{0,3}}[\"']?(?=[^\s\"']{{0,99}}\d)[^\s\"']{{6,}}+",
+    # Anything straight after an equals sign counts; elsewhere a plain word may follow, so a digit is asked for. Sentence marks at the end are left out.
+    "secret": rf"{_WORD}(?i:{'|'.join(_SECRET_WORDS)})(?:=[\"']?|[ \t]{{0,3}}[=:][ \t]{{0,3}}[\"']?(?=[^\s\"'\d]*+\d))[^\s\"']{{5,}}[^\s\"'.,;:!?)]",
     "access_key": rf"{_WORD}(?:AKIA|ASIA)[A-Z0-9]{{16}}(?![A-Za-z\d])",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?!\.?\d)",
     "card": r"(?<![\d+-])[2-6]\d{3}(?:[ -]?\d{4}){2}[ -]?\d{3,4}(?!\d)",
     "phone": r"(?<!\d)\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\d)|(?<![\d(])\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\d)|(?<![\d.-])\d{3}[.-]\d{3}[.-]\d{4}(?![\d.-])",
-    "person": rf"{_WORD}(?:{_TITLE})\.? \p{{Lu}}\p{{L}}++(?:[ -]\p{{Lu}}\p{{L}}++){{0,2}}",
+    "person": rf"{_WORD}(?:{_TITLE})\.? \p{{Lu}}\p{{L}}++(?:[ -]\p{{Lu}}\p{{L}}++)*+",
 }
 
 #: The characters that words of these kinds start with.
@@ -119,10 +126,15 @@ def _drawn(key: str) -> Column:
     kind, text = F.col("kind"), F.col("canonical")
     seeded = lambda part: F.sha2(F.concat_ws("\x1f", F.lit(key), kind, part, F.col("attempt").cast("string")), 256)
     seed = seeded(text)
+    def more(letter: str, classes: tuple[str, ...] = CLASSES) -> Column:
+        """Further characters, one more in each draw, once those of the same length seem to be taken."""
+        extra = F.repeat(F.lit(letter), F.greatest(F.col("attempt") - SAME_LENGTH_DRAWS, F.lit(0)))
+        return _scrambled(extra, seed, classes)
+
     local, domain = F.substring_index(text, "@", 1), F.substring_index(text, "@", -1)
     host = F.regexp_replace(domain, r"\.?[^.]+\.[^.]+$", "")
     ending = F.when(domain.rlike(r"\.(?:com|org|net)$"), F.substring_index(domain, ".", -1)).otherwise("com")
-    email = F.concat(_scrambled(local, seed), F.lit("@"), F.when(host != "", F.concat(_scrambled(host, seed), F.lit("."))).otherwise(""), F.lit("example."), ending)
+    email = F.concat(_scrambled(local, seed), more("a"), F.lit("@"), F.when(host != "", F.concat(_scrambled(host, seed), F.lit("."))).otherwise(""), F.lit("example."), ending)
     octets = F.array_join(F.transform(F.split(text, r"\."), lambda _, i: (F.pmod(F.xxhash64(seed, i), F.lit(254)) + 1).cast("string")), ".")
     kept = lambda n: F.concat(F.substring(text, 1, n), _scrambled(F.substr(text, F.lit(n + 1)), seed))
     body = F.expr("substring(canonical, 1, length(canonical) - 1)")
@@ -138,17 +150,17 @@ def _drawn(key: str) -> Column:
         return out
 
     person = F.array_join(F.transform(names, lambda n, i: F.when((i == 0) & (F.size(names) > 1), first_name(n)).otherwise(_scrambled(n, seeded(n)))), " ")
-    # After many attempts a short surname has no free neighbours left: it grows.
-    person = F.concat(F.substring(text, 1, 2), person, F.when(F.col("attempt") > 5, _scrambled(F.expr("repeat('a', attempt - 5)"), seed)).otherwise(""))
+    person = F.concat(F.substring(text, 1, 2), person, more("a"))
     return (
         F.when(kind == "email", email)
         .when(kind == "ip", octets)
         .when(kind == "card", card)
-        .when(kind == "phone", kept(1))
+        .when(kind == "phone", F.concat(kept(1), more("0")))
         .when(kind == "access_key", F.concat(F.substring(text, 1, 4), _scrambled(F.substr(text, F.lit(5)), seed, BASE32)))
         .when(kind == "person", person)
-        .when(text.rlike("^[0-9a-f]+$"), _scrambled(text, seed, HEX))
-        .otherwise(_scrambled(text, seed))
+        .when(text.rlike("^[0-9]+$"), F.concat(_scrambled(text, seed), more("0")))
+        .when(text.rlike("^[0-9a-f]+$"), F.concat(_scrambled(text, seed, HEX), more("0", HEX)))
+        .otherwise(F.concat(_scrambled(text, seed), more("a")))
     )
 
 
@@ -160,7 +172,7 @@ def _spelled(kind: Column, entity: Column, surrogate: Column) -> Column:
         lambda s, c: F.when(c.rlike(r"^\d$"), F.struct(F.concat(s["out"], F.substring(surrogate, s["at"], F.lit(1))).alias("out"), (s["at"] + 1).alias("at"))).otherwise(
             F.struct(F.concat(s["out"], c).alias("out"), s["at"].alias("at"))
         ),
-        lambda s: s["out"],
+        lambda s: F.concat(s["out"], F.substr(surrogate, s["at"])),
     )
     return (
         F.when(kind.isin("card", "phone"), digits)
@@ -189,13 +201,36 @@ def draw_surrogates(spark: SparkSession, entities: DataFrame, key: str, folder:
         drawn = free.where("free").unionByName(redrawn).drop("free")
 
 
+def surrogate_key(spark: SparkSession) -> str:
+    """The key set as ``KEY_CONF`` for the session, or the public default."""
+    return spark.conf.get(KEY_CONF, DEFAULT_KEY)
+
+
+def _mentions(rows: DataFrame) -> DataFrame:
+    """Per text, the surrogate of each name of the persons found in it, and a pattern that finds these names."""
+    names, new = (F.split(F.substr(c, F.lit(3)), " ") for c in ("canonical", "surrogate"))
+    words = rows.where("kind = 'person'").select("text_key", F.explode(F.arrays_zip(names.alias("name"), new.alias("new"))).alias("w"))
+    words = words.groupBy("text_key", "w.name").agg(F.min("w.new").alias("new"))
+    by_text = words.groupBy("text_key").agg(F.map_from_entries(F.collect_list(F.struct("name", "new"))).alias("names"))
+    either = F.array_join(F.array_sort(F.map_keys("names")), "|")
+    return by_text.withColumn("pattern", F.concat(F.lit(r"(?<!\p{L})(?:"), either, F.lit(r")(?!\p{L})")))
+
+
+def _renamed(text: Column, names: Column, pattern: Column) -> Column:
+    """A stretch of text with the names of known persons replaced."""
+    new = F.transform(F.regexp_extract_all(text, pattern, F.lit(0)), lambda name: F.element_at(names, name))
+    put = F.zip_with(F.split(text, pattern, -1), F.array_append(new, F.lit("")), lambda gap, name: F.concat(gap, name))
+    return F.when(pattern.isNull(), text).otherwise(F.array_join(put, ""))
+
+
 def replace_entities(docs: DataFrame, key: str, entities: str | None = None) -> DataFrame:
     """The documents with every entity in ``text`` replaced; other columns and texts without entities are as they were.
 
     ``key`` decides the surrogates: the same key gives the same ones in every
     run over the same documents. With ``entities`` a column of that name is
-    added, an array of (kind, surrogate) in the order of the text. Null texts
-    stay null, repeated rows are all returned.
+    added, an array of (kind, surrogate) in the order of the text; later
+    mentions of a person without a title are replaced but not listed. Null
+    texts stay null, repeated rows are all returned.
     """
     spark = docs.sparkSession
     folder = job_dir(spark, "surrogates")
@@ -206,25 +241,31 @@ def replace_entities(docs: DataFrame, key: str, entities: str | None = None) ->
     rows = rows.where((F.col("kind") != "card") | (luhn_sum(F.when(F.col("kind") == "card", F.col("canonical")).otherwise("0")) % 10 == 0))
     rows = write_and_read(spark, rows, f"{folder}/entities")
     drawn = draw_surrogates(spark, rows.select("kind", "canonical").distinct(), key, folder)
+    known = rows.join(drawn, ["kind", "canonical"])
     pair = F.struct("entity", F.struct("kind", _spelled(F.col("kind"), F.col("entity"), F.col("surrogate")).alias("surrogate")))
-    by_text = rows.join(drawn, ["kind", "canonical"]).select("text_key", pair.alias("pair"))
-    by_text = by_text.groupBy("text_key").agg(F.map_from_entries(F.collect_list("pair")).alias("_surrogates"))
-    by_text = write_and_read(spark, by_text, f"{folder}/texts")
+    by_text = known.groupBy("text_key").agg(F.map_from_entries(F.collect_list(pair)).alias("surrogates"))
+    by_text = by_text.join(_mentions(known), "text_key", "left")
+    own = dict(zip(by_text.columns, unused(docs, *by_text.columns), strict=True))
+    by_text = write_and_read(spark, by_text, f"{folder}/texts").withColumnsRenamed(own)
+    surrogates, names, pattern = (F.col(own[c]) for c in ("surrogates", "names", "pattern"))
 
     found = F.regexp_extract_all("text", F.lit(ANY), F.lit(0))
-    held = docs.where(has).withColumn("_text_key", F.md5("text"))
-    held = held.join(by_text, held["_text_key"] == by_text.text_key, "left").drop("_text_key", "text_key")
-    put = F.transform(found, lambda e: F.coalesce(F.try_element_at("_surrogates", e)["surrogate"], e))
-    text = F.array_join(F.zip_with(F.split("text", ANY, -1), F.array_append(put, F.lit("")), lambda gap, new: F.concat(gap, new)), "")
-    told = F.filter(F.transform(found, lambda e: F.try_element_at("_surrogates", e)), lambda x: x.isNotNull())
+    held = docs.where(has).join(by_text, F.md5("text") == F.col(own["text_key"]), "left")
+    put = F.transform(found, lambda e: F.coalesce(F.try_element_at(surrogates, e)["surrogate"], e))
+    gaps = F.transform(F.split("text", ANY, -1), lambda gap: _renamed(gap, names, pattern))
+    text = F.array_join(F.zip_with(gaps, F.array_append(put, F.lit("")), lambda gap, new: F.concat(gap, new)), "")
+    told = F.filter(F.transform(found, lambda e: F.try_element_at(surrogates, e)), lambda x: x.isNotNull())
     rest = docs.where(~F.coalesce(has, F.lit(False)))
     if entities:
-        held = held.withColumn(entities, told)
+        held = held.withColumn("text", F.struct(text.alias("text"), told.alias("told")))
+        held = held.withColumn(entities, F.col("text.told")).withColumn("text", F.col("text.text"))
         rest = rest.withColumn(entities, F.array().cast("array<struct<kind:string,surrogate:string>>"))
-    return held.withColumn("text", text).drop("_surrogates").unionByName(rest)
+    else:
+        held = held.withColumn("text", text)
+    return held.drop(*own.values()).unionByName(rest)
 
 
-def document_surrogates(spark: SparkSession, root: str, key: str = DEFAULT_KEY) -> DataFrame:
+def document_surrogates(spark: SparkSession, root: str, key: str | None = None) -> DataFrame:
     """Every document under ``root`` with its entities replaced, and what was put in."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
-    return replace_entities(docs, key, "entities")
+    return replace_entities(docs, key or surrogate_key(spark), "entities")
