@@ -32,7 +32,7 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put surrogates in the place of personal data and secrets, and count the characters anew."""
-    return surrogates.replace_entities(docs, surrogates.DEFAULT_KEY).withColumn("n_chars", F.length("text").cast("long"))
+    return surrogates.replace_entities(docs, surrogates.surrogate_key(spark)).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
