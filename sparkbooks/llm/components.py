@@ -1,7 +1,8 @@
 """Connected components of a graph held as rows, however large its parts are.
 
 Each round every node takes the smallest label among itself and its
-neighbours, then the label of that label. Neighbours' labels are combined
+neighbours, then the label of that label, and passes a smaller label of its
+neighbours on to its own label's node. Neighbours' labels are combined
 before they are shuffled, and the joins can be split where one node has very
 many links, so a component with a third of all rows costs no single task more
 than others. Labels are stored in the shared folder after every round.
@@ -36,11 +37,12 @@ def connected_components(spark: SparkSession, links: DataFrame, job: str = "comp
         near = edges.join(labels, edges.b == labels.node).groupBy(F.col("a").alias("node")).agg(F.min("root").alias("near"))
         # The label's own label: chains shrink to half their length in each round.
         up = labels.select(F.col("node").alias("root"), F.col("root").alias("above"))
-        new = (
-            labels.join(near, "node")
-            .join(up, "root")
-            .select("node", F.least("root", "near", "above").alias("root"), (F.least("near", "above") < F.col("root")).alias("moved"))
-        )
+        seen = labels.join(near, "node").join(up, "root")
+        own = seen.select("node", F.col("root").alias("before"), F.least("root", "near", "above").alias("root"))
+        # Without this a long chain in random order would take hundreds of rounds.
+        passed = seen.where("near < root").select(F.col("root").alias("node"), F.lit(None).alias("before"), F.col("near").alias("root"))
+        new = own.unionByName(passed).groupBy("node").agg(F.min("root").alias("root"), F.max("before").alias("before"))
+        new = new.select("node", "root", (F.col("root") < F.col("before")).alias("moved"))
         new = write_and_read(spark, new, f"{folder}/{step}")
         labels = new.select("node", "root")
         if new.where("moved").isEmpty():

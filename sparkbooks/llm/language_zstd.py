@@ -36,8 +36,9 @@ NOT_LETTERS = re.compile(r"[\W\d_]+")
 
 
 def letters_only(text: str | None) -> str:
-    """Lower-cased words of letters, one space apart."""
-    return NOT_LETTERS.sub(" ", text or "").strip().lower()
+    """Lower-cased words of letters, one space apart; empty if there is no letter."""
+    words = NOT_LETTERS.sub(" ", text or "").strip().lower()
+    return words if any(map(str.isalpha, words)) else ""  # signs such as a superscript two are no letters
 
 
 def fit_dictionaries(docs: DataFrame, texts: int = DICTIONARY_TEXTS, size: int = DICTIONARY_BYTES) -> dict[str, bytes]:

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from collections import Counter
 from functools import lru_cache
 from html.parser import HTMLParser
 
@@ -19,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkbooks.llm.names import unused
 from sparkbooks.session import job_dir
 from sparkbooks.sinks.store import write_and_read
 from sparkbooks.sources.tables import read_table
@@ -33,7 +35,7 @@ BLOCKS = frozenset(
     " header hr html legend li main menu nav ol p pre search section summary table tbody tfoot thead tr ul".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-NO_TEXT = frozenset("button canvas dialog footer form head iframe menu nav noscript object script search select style svg template textarea title video audio aside".split())
+NO_TEXT = frozenset("button canvas dialog footer head iframe menu nav noscript object script search select style svg template textarea title video audio aside".split())
 NO_TEXT_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search toolbar".split())
 NO_TEXT_CLASSES = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo banner cookie cookies consent notice notices notification alert popup modal"
@@ -46,9 +48,13 @@ BESIDE = frozenset(
     " inner item items left link links list main media message mobile outer page panel post posts primary right secondary section site slot sticky text title"
     " top unit wrap wrapper".split()
 )
+#: A form that holds one of these, as server frameworks write them, encloses the page and is no form of it.
+PAGE_PARTS = frozenset("article footer h1 header main nav".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Inside the main part these are deleted with what is around them, not alone: many articles share a heading, a label or an ingredient.
 PARTS = HEADINGS | frozenset("caption dd dt figcaption legend li summary tbody td tfoot th thead tr".split())
+#: The search for an element that a new one ends goes no further up than these.
+STOPS = BLOCKS | {"td", "th", "option"}
 #: These end an open paragraph, list item or cell of the same kind.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
@@ -64,13 +70,17 @@ def _no_text(name: str) -> bool:
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "dropped", "main", "digest", "key", "id")
+    """An open or closed element, with the nearest elements above it (or itself) that later steps ask for."""
+
+    __slots__ = ("tag", "parent", "depth", "dropped", "main", "sure", "digest", "key", "id", "block", "heading", "named", "form", "cut")
 
     def __init__(self, tag: str, parent: _Element | None, attributes: dict[str, str | None]):
         self.tag, self.parent, self.key = tag, parent, None
         role = attributes.get("role") or ""
         inside = parent is not None and parent.main
-        self.main = inside or tag in ("article", "main") or role == "main"
+        self.sure = tag == "main" or role == "main" or (parent is not None and parent.sure)
+        self.main = inside or tag == "article" or self.sure
+        self.depth = 0 if parent is None else parent.depth + 1
         whole = tag in ("html", "body", "article", "main")
         own = attributes.get("id") or ""
         by_id = not whole and tag not in HEADINGS and _no_text(own)
@@ -80,12 +90,8 @@ class _Element:
         top = tag == "header" and not inside
         self.dropped = (parent is not None and parent.dropped) or tag in NO_TEXT or top or role in NO_TEXT_ROLES or named or "hidden" in attributes
         self.digest = hashlib.blake2b(tag.encode(), digest_size=8)
-
-
-def _in_dropped(element: _Element | None) -> bool:
-    while element is not None and not element.dropped:
-        element = element.parent
-    return element is not None
+        for slot, own in (("block", tag in STOPS), ("heading", tag in HEADINGS), ("named", self.id), ("form", tag == "form")):
+            setattr(self, slot, self if own else getattr(parent, slot, None))
 
 
 class Page(HTMLParser):
@@ -94,6 +100,9 @@ class Page(HTMLParser):
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.open: list[_Element] = []
+        self.all: list[_Element] = []  # parents before their children
+        self.tags: Counter[str] = Counter()  # of the open elements
+        self.page_forms: set[_Element] = set()
         self.counted: list[_Element] = []
         self.rest = hashlib.blake2b(digest_size=8)  # all that stands in no element
         self.blocks: list[tuple[str, _Element | None]] = []
@@ -109,10 +118,10 @@ class Page(HTMLParser):
         if text:
             element = self.open[-1] if self.open else None
             self.blocks.append((text, element))
-            while element is not None and element.tag not in HEADINGS:
-                element = element.parent
+            element = element and element.heading
+            element = element and element.named
             while element is not None and not element.id:
-                element = element.parent
+                element = element.parent and element.parent.named
             if element is not None and re.findall(r"[^\W_]+", text.lower()) == re.findall(r"[^\W_]+", element.id.lower()):
                 element.id = None
 
@@ -122,6 +131,7 @@ class Page(HTMLParser):
             if element.tag in BLOCKS:
                 self._end_block()
             self.open.pop()
+            self.tags[element.tag] -= 1
             element.dropped = element.dropped or bool(element.id)
             if element.dropped:
                 continue
@@ -134,24 +144,28 @@ class Page(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         closes = {"p"} if tag in BLOCKS else set()
         closes |= CLOSES.get(tag, set())
-        for depth in range(len(self.open) - 1, -1, -1):
-            if self.open[depth].tag in closes:
-                self._close_to(depth)
-                break
-            if self.open[depth].tag in BLOCKS:
-                break
+        above = self.open[-1].block if self.open else None
+        if above is not None and above.tag in closes:
+            self._close_to(above.depth)
         if tag in BLOCKS:
             self._end_block()
         if tag == "br" or tag in ("td", "th"):
             self.parts.append(" ")
         if tag not in VOID:
-            self.open.append(_Element(tag, self.open[-1] if self.open else None, dict(attrs)))
+            element = _Element(tag, self.open[-1] if self.open else None, dict(attrs))
+            form = element.form
+            while (tag in PAGE_PARTS or element.sure) and form is not None and form not in self.page_forms:
+                self.page_forms.add(form)
+                form = form.parent and form.parent.form
+            self.open.append(element)
+            self.all.append(element)
+            self.tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        for depth in range(len(self.open) - 1, -1, -1):
-            if self.open[depth].tag == tag:
-                self._close_to(depth)
-                break
+        if self.tags[tag]:
+            while self.open[-1].tag != tag:
+                self._close_to(len(self.open) - 1)
+            self._close_to(len(self.open) - 1)
 
     def handle_data(self, data: str) -> None:
         if not (self.open and self.open[-1].dropped):
@@ -166,17 +180,20 @@ class Page(HTMLParser):
         return [[0, *sorted(outside)], *([[1, *sorted(inside)]] if inside else [])]
 
     def text(self, template: set[int]) -> str:
-        """The blocks left without the template, those of the main part if the page has one."""
-        blocks = [(text, e) for text, e in self.blocks if not _in_dropped(e)]
-        main, kept = any(e is not None and e.main for _, e in blocks), []
-        for text, element in blocks:
-            if main and not (element and element.main):
-                continue
-            while element is not None and element.key not in template:
-                element = element.parent
-            if element is None:
-                kept.append(text)
-        return "\n\n".join(kept)
+        """The blocks left without the template, those of the main part if the page has one.
+
+        An article is the main part if it has at least half of this text; with
+        less it is a teaser beside it.
+        """
+        for e in self.all:
+            form = e.tag == "form" and e not in self.page_forms
+            e.cut = e.dropped or form or e.key in template or (e.parent is not None and e.parent.cut)
+        blocks = [(text, e) for text, e in self.blocks if e is None or not e.cut]
+        main = [text for text, e in blocks if e is not None and e.main]
+        sure = any(e is not None and e.sure for _, e in blocks)
+        if sure or 2 * sum(map(len, main)) >= sum(len(text) for text, _ in blocks):
+            return "\n\n".join(main)
+        return "\n\n".join(text for text, _ in blocks)
 
 
 def with_main_text(pages: DataFrame, many: int = MANY_PAGES, share: float = SHARE) -> DataFrame:
@@ -188,7 +205,8 @@ def with_main_text(pages: DataFrame, many: int = MANY_PAGES, share: float = SHAR
     parts, so a copied article is not taken for a template. A column already
     named ``text`` is replaced.
     """
-    spark = pages.sparkSession
+    spark, columns = pages.sparkSession, pages.columns
+    own_host, own_template = unused(pages, "host", "template")
     host = F.coalesce(F.lower(F.try_parse_url("url", F.lit("HOST"))), F.lit(""))
 
     @F.arrow_udf("array<array<long>>")
@@ -199,8 +217,8 @@ def with_main_text(pages: DataFrame, many: int = MANY_PAGES, share: float = SHAR
     def text(pages: pa.Array, template: pa.Array) -> pa.Array:
         return pa.array([Page(p.as_py() or "").text(set(t.as_py() or ())) for p, t in zip(pages, template, strict=True)], pa.string())
 
-    keyed = pages.withColumn("_host", host)
-    different = keyed.select("_host", F.explode(keys("html")).alias("parts")).distinct()
+    keyed = pages.withColumn(own_host, host)
+    different = keyed.select(F.col(own_host).alias("_host"), F.explode(keys("html")).alias("parts")).distinct()
     counts = different.select("_host", F.explode("parts").alias("part")).groupBy("_host", "part").count().where(F.col("count") >= many)
     counts = write_and_read(spark, counts, job_dir(spark, "page-parts"))
     inside = F.col("part").bitwiseAND(1).alias("inside")
@@ -209,8 +227,8 @@ def with_main_text(pages: DataFrame, many: int = MANY_PAGES, share: float = SHAR
     # A page has few elements, so few can be on a large share of a host's pages: the list is short for hosts of any size.
     template = often.where(F.col("count") >= F.col("size") * share).groupBy("_host").agg(F.collect_list("part").alias("_template"))
     template = write_and_read(spark, template, job_dir(spark, "templates"))
-    joined = keyed.join(template, "_host", "left")
-    return joined.withColumn("text", text("html", "_template")).select(*pages.columns, *(["text"] if "text" not in pages.columns else []))
+    joined = keyed.join(template.withColumnsRenamed({"_host": own_host, "_template": own_template}), own_host, "left")
+    return joined.withColumn("text", text("html", own_template)).select(*columns, *(["text"] if "text" not in columns else []))
 
 
 def page_texts(spark: SparkSession, root: str) -> DataFrame:

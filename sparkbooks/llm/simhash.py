@@ -31,6 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkbooks.llm.components import connected_components
+from sparkbooks.llm.names import unused
 from sparkbooks.session import job_dir
 from sparkbooks.sinks.store import write_and_read
 from sparkbooks.sources.tables import read_table
@@ -301,11 +302,12 @@ def keep_one(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, distance: int
         found.where("doc_id <=> component_id")
         .groupBy(*(g.alias(f"g{i}") for i, g in enumerate(group)))
         .agg(F.min(F.struct("doc_id", "text_key")).alias("row"))
-        .select(F.col("row.doc_id").alias("_id"), F.col("row.text_key").alias("_key"))
     )
-    keyed = docs.withColumn("_text_key", F.xxhash64("text"))
-    same = keyed.doc_id.eqNullSafe(F.col("_id")) & (keyed["_text_key"] == F.col("_key"))
-    return keyed.join(stays, same, "left_semi").dropDuplicates(["doc_id", "_text_key"]).drop("_text_key")
+    own_id, own_key, text_key = unused(docs, "kept_id", "kept_key", "text_key")
+    stays = stays.select(F.col("row.doc_id").alias(own_id), F.col("row.text_key").alias(own_key))
+    keyed = docs.withColumn(text_key, F.xxhash64("text"))
+    same = F.col("doc_id").eqNullSafe(F.col(own_id)) & (F.col(text_key) == F.col(own_key))
+    return keyed.join(stays, same, "left_semi").dropDuplicates(["doc_id", text_key]).drop(text_key)
 
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:

@@ -30,7 +30,7 @@ KEY_CONF = "spark.sparkbooks.surrogates.key"
 DEFAULT_KEY = "sparkbooks"
 
 #: Draws of a surrogate before it grows.
-SAME_LENGTH_DRAWS = 5
+SAME_LENGTH_DRAWS = 3
 
 #: Titles by the gender they tell.
 TITLES = {"m": ("Mr", "Herr", "Señor", "Monsieur", "Господин"), "f": ("Mrs", "Ms", "Miss", "Frau", "Señora", "Madame", "Госпожа")}

@@ -25,5 +25,7 @@ def test_odd_rows(spark):
     got = [tuple(r.language) for r in language_zstd.identify_languages(docs.unionByName(more), words).collect()]
     assert [g[0] for g in got] == ["fr", "en", "und", "und", "und", "en", "fr"]
     assert got[2] == ("und", 0.0, False) and got[0][2] and got[0][1] > 0.5
+    signs = spark.createDataFrame([(t,) for t in ("²", "½ ²", "Ⅷ", "_ 5")], "text string")
+    assert {r.language.lang for r in language_zstd.identify_languages(signs, words).collect()} == {"und"}
     assert language_zstd.fit_dictionaries(docs.limit(0)) == {}
     assert language_zstd.identify_languages(docs, {}).where("language.lang = 'und'").count() == 5

@@ -3,6 +3,7 @@
 import html
 import os
 import re
+import time
 
 from sparkbooks.llm import page_text
 from sparkbooks.sources.tables import read_table
@@ -18,6 +19,34 @@ def test_parts_of_one_page():
     assert page_text.Page("").text(set()) == ""
 
 
+def test_a_form_around_the_page_is_no_form_of_it():
+    inner = "<form>Search</form><article><h1>A</h1><p>Story</p><form>Comment here</form></article>"
+    assert page_text.Page(f"<body><form action=x>{inner}</form></body>").text(set()) == "A\n\nStory"
+    assert page_text.Page("<body><form><nav>Home</nav><div>Story</div></form><form>Mail</form></body>").text(set()) == "Story"
+
+
+def test_a_teaser_beside_the_story_is_not_the_main_part():
+    page = "<body><div><p>A long story that fills the page</p></div><article>Also read</article></body>"
+    assert page_text.Page(page).text(set()) == "A long story that fills the page\n\nAlso read"
+    assert page_text.Page(page.replace("article", "main")).text(set()) == "Also read"
+
+
+def test_deeply_nested_pages_take_time_in_proportion():
+    started = time.monotonic()
+    for tag in ("b", "div", "p", "article", "h2", 'section id="share"', "form", "td"):
+        page = page_text.Page(f"<{tag}>x" * 100_000 + "</i></div>")
+        page.keys()
+        page.text({1})
+    assert time.monotonic() - started < 120
+
+
+def test_columns_may_have_any_name(spark):
+    row = ("http://a.example/", "<p>x", "1", "2", "3", "4")
+    pages = spark.createDataFrame([row], "url string, html string, _host string, host string, template string, _template string")
+    got = page_text.with_main_text(pages)
+    assert got.columns == [*pages.columns, "text"] and tuple(got.first()) == (*row, "x")
+
+
 def test_template_of_a_host_is_removed(spark):
     body = lambda i: f"<body><div>Welcome to our site</div><div><p>Story {i} is told here</p></div><div>All rights <b>kept</b></div></body>"
     rows = [(i, "http://a.example/x", body(i), "kept") for i in range(12)] + [(i, "http://b.example/y", body(i), "kept") for i in range(12, 15)]

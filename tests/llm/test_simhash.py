@@ -85,3 +85,10 @@ def test_one_of_each_group_stays(spark):
     assert kept.columns == docs.columns
     assert sorted((r.doc_id or -1) for r in kept.collect()) == [-1, 1, 2]
     assert simhash.keep_one(docs.limit(0)).count() == 0
+
+
+def test_one_copy_stays_whatever_the_columns_are_called(spark):
+    names = ("_id", "_key", "_text_key", "kept_id", "kept_key", "text_key")
+    docs = spark.createDataFrame([(i, "one two three four", *names) for i in (4, 3, 3)], ", ".join(["doc_id long", "text string", *(f"{n} string" for n in names)]))
+    got = simhash.keep_one(docs)
+    assert got.columns == docs.columns and [tuple(r) for r in got.collect()] == [(3, "one two three four", *names)]
