@@ -130,7 +130,7 @@ def restatement_changes(
     both sides of every group, so no join of the two totals is needed.
     """
     t = _as_timestamp(as_of)
-    rows = postings.select(*POSTING_COLUMNS)
+    rows = postings.select("batch_id", "book_id", "txn_id", "leg", "xtn_date", "account", "commodity", "amount", "loaded_at")
     w = Window.partitionBy("txn_id")
     before = F.col("loaded_at") <= t
     marked = rows.select(
@@ -138,7 +138,7 @@ def restatement_changes(
         (_version() == F.max(_version()).over(w)).alias("_now"),
         (before & (_version() == F.max(F.when(before, _version())).over(w))).alias("_then"),
     ).where(F.col("_now") | F.col("_then"))
-    distinct_rows = marked.dropDuplicates()
+    distinct_rows = marked.dropDuplicates(["txn_id", "leg", "batch_id"])
     keyed = distinct_rows.select(
         "book_id",
         month_start(F.col("xtn_date")).alias("xtn_month"),

@@ -120,6 +120,7 @@ def apply_rows(
     extra: dict | None = None,
     compact_every: int = 16,
     buckets: int = LEDGER_BUCKETS,
+    with_totals: bool = True,
 ) -> dict | None:
     """Apply posting rows to the stored state and commit them as one step.
 
@@ -133,7 +134,7 @@ def apply_rows(
     lists the folders still needed, so a run opens one commit file.
     ``sequence`` defaults to the next one; if that sequence is already
     committed (a replayed stream epoch), nothing is done and None is
-    returned.
+    returned. A state kept without totals holds the ledger alone, for good.
     """
     log = f"{state}/_commits"
     last = commits.latest(spark, log)
@@ -145,20 +146,23 @@ def apply_rows(
     previous = totals = None
     if last:
         buckets = last["buckets"]
-        totals = spark.read.parquet(last["totals"])
+        if with_totals and not last["totals"]:
+            raise ValueError(f"the state under {state} was built without totals")
+        totals = spark.read.parquet(last["totals"]) if with_totals else None
         touched = [r["bucket"] for r in rows.select(_bucket(buckets).alias("bucket")).distinct().collect()]
         previous = I.touched_rows(_read_ledger(spark, state, live).where(F.col("bucket").isin(touched)), rows)
     merged = L.current_ledger(rows) if previous is None else I.merge_current(previous, rows)
     ledger = _write_ledger(spark, merged, state, buckets)
     attempt = f"{state}/runs/{uuid.uuid4().hex}"
     written = _read_ledger(spark, state, [ledger])
-    I.update_totals(totals, previous, written).write.parquet(f"{attempt}/totals")
+    if with_totals:
+        I.update_totals(totals, previous, written).write.parquet(f"{attempt}/totals")
     compact = len(live) >= compact_every
     if compact:
         ledger = _write_ledger(spark, L.current_ledger(_read_ledger(spark, state, [*live, ledger])), state, buckets)
     entry = {
         "live": [ledger] if compact else [*live, ledger],
-        "totals": f"{attempt}/totals",
+        "totals": f"{attempt}/totals" if with_totals else None,
         "attempt": attempt,
         "buckets": buckets,
         "compacted": compact,
@@ -171,7 +175,7 @@ def apply_rows(
 
 
 def incremental_run(
-    spark: SparkSession, postings: DataFrame, state: str, upto: dt.datetime | None = None
+    spark: SparkSession, postings: DataFrame, state: str, upto: dt.datetime | None = None, with_totals: bool = True
 ) -> dict | None:
     """Apply every batch after the last applied one, up to ``upto`` (inclusive).
 
@@ -194,7 +198,7 @@ def incremental_run(
     if top is None:
         return None
     mark = {"loaded_micros": int(top["micros"]), "batch_id": int(top["batch_id"])}
-    return apply_rows(spark, state, rows, extra=mark)
+    return apply_rows(spark, state, rows, extra=mark, with_totals=with_totals)
 
 
 def stored_ledger(spark: SparkSession, state: str) -> DataFrame:
@@ -210,9 +214,9 @@ def upsert_ledger(spark: SparkSession, postings: DataFrame, state: str) -> DataF
 
     Restated transactions replace their stored legs; identical rows count
     once. Each call commits one run, so calling it again with the same
-    input changes nothing.
+    input changes nothing. The state holds no monthly totals.
     """
-    incremental_run(spark, postings, state)
+    incremental_run(spark, postings, state, with_totals=False)
     return stored_ledger(spark, state)
 
 

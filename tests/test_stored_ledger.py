@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import glob
 
+import pytest
 from pyspark.sql import functions as F
 
 from sparkbooks.operators import enrich as E
@@ -30,3 +31,12 @@ def test_small_delivery_reads_only_its_buckets(spark):
     refresh.apply_rows(spark, state, again)
     want = E.monthly_totals(E.enrich(L.current_ledger(postings.unionByName(again))))
     assert not diff(refresh.stored_totals(spark, state).collect(), want.collect())
+
+
+def test_a_ledger_without_totals(spark):
+    state, postings = job_dir(spark, "ledger-alone-test"), read_table(spark, data_dir("sf0.001"), "postings")
+    refresh.upsert_ledger(spark, postings.where("loaded_at < '2009-01-01'"), state)
+    got = refresh.upsert_ledger(spark, postings, state)
+    assert not diff(got.collect(), L.current_ledger(postings).collect()) and not glob.glob(f"{state}/runs/*/totals")
+    with pytest.raises(ValueError, match="without totals"):
+        refresh.apply_rows(spark, state, postings)
