@@ -1,195 +1,204 @@
 """Score documents by how much better a target language model predicts them than a background model.
 
-Both are character n-gram models with one vocabulary, one order and one
-smoothing: the target model counts the documents marked as wanted, the
+Both are models of word pairs with one vocabulary, all words of the corpus, and
+one smoothing: the target model counts the documents marked as wanted, the
 background model counts every document, scaled to the size of the target. A
-document's score is its loss per character under the target model minus that
-under the background model; the lower, the more it resembles the target.
-
-All n-grams of all documents are counted, and every one has its losses in the
-model. The model is held against the documents in blocks of bounded size.
+document's score is its loss per word under the target model minus that under
+the background model; the lower, the more it resembles the target.
+
+The models grow with the corpus, so no machine ever holds one whole. Documents
+are gathered in batches of bounded size. Each batch sends every word and pair it
+has, once, to the part of the model that counts it, and gets the counts of all
+batches back. A frequent word is thus one entry per batch, however many texts
+use it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from sparkbooks.session import job_dir
 from sparkbooks.sinks.store import write_and_read
 from sparkbooks.sources.tables import read_table
 
-ORDER = 4
-ID_BITS = 12
-
-#: Characters in the vocabulary; 0 stands before a text, 1 for all characters outside the vocabulary.
-VOCABULARY = (1 << ID_BITS) - 2
-
-#: How many observations the single-character distribution counts for after each context.
+#: How many observations the distribution of single words counts for after each word.
 PRIOR = 8.0
 
-#: N-grams of the model held against the documents at a time.
-BLOCK_NGRAMS = 2_000_000
+#: Bytes of text in a batch of documents, and behind a part of the model, on average.
+BATCH_BYTES = 16_000_000
 
-#: N-grams gathered by a task before they are added up.
-GATHERED = 2_000_000
+#: Bytes of text whose words are found at a time.
+PIECE = 1_000_000
 
-#: Characters whose n-grams are sorted at a time.
-SORTED = 1_000_000
+#: Ends each text; a byte that UTF-8 never has.
+END = b"\xff"
 
+SPACE, RUN, ALONE, IDEOGRAPH = range(4)
 
-def shared_vocabulary(docs: DataFrame) -> np.ndarray:
-    """For each code point the id it has in both models, by its count in all documents."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(0x110000, np.int64)
-        for batch in batches:
-            for text in batch.column(0):
-                codes = _code_points(text.as_py())
-                seen[: codes.max(initial=0) + 1] += np.bincount(codes, minlength=1)
-        at = np.flatnonzero(seen)
-        yield pa.record_batch({"point": at, "n": seen[at]})
+def _byte_kinds() -> np.ndarray:
+    """What each byte of lower-cased UTF-8 is to a word: see :func:`word_keys`."""
+    kinds = np.full(256, RUN, np.uint8)
+    kinds[:0x80] = [SPACE if b <= 0x20 else RUN if chr(b).isalnum() else ALONE for b in range(0x80)]
+    kinds[0xE3:0xEA] = IDEOGRAPH
+    kinds[0xFF] = ALONE
+    return kinds
 
-    counts = docs.select("text").mapInArrow(count, "point long, n long").groupBy("point").agg(F.sum("n").alias("n"))
-    points = counts.orderBy(F.desc("n"), "point").limit(VOCABULARY).toPandas().point
-    ids = np.ones(0x110000, np.uint16)
-    ids[points] = np.arange(2, len(points) + 2)
-    return ids
 
+KINDS = _byte_kinds()
+BYTE_VALUES = np.random.default_rng(7).integers(1, 2**63, 256, np.uint64)
+FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
-def _code_points(text: str | None) -> np.ndarray:
-    return np.frombuffer((text or "").lower().encode("utf-32-le"), np.uint32)
 
+def _mixed(keys: np.ndarray) -> np.ndarray:
+    """Spread what differs in any bit over all bits, one to one."""
+    for shift in (32, 29):
+        keys = (keys ^ (keys >> np.uint64(shift))) * FACTOR
+    return keys ^ (keys >> np.uint64(32))
 
-def ngrams(text: str | None, ids: np.ndarray) -> np.ndarray:
-    """Each character of a text with the ones before it, packed into one number."""
-    own = np.concatenate([np.zeros(ORDER - 1, np.int64), ids[_code_points(text)].astype(np.int64)])
-    packed = np.zeros(len(own) - ORDER + 1, np.int64)
-    for k in range(ORDER):
-        packed = packed << ID_BITS | own[k : k + len(packed)]
-    return packed
 
+def word_keys(text: bytes) -> np.ndarray:
+    """A 64-bit key for each word of lower-cased UTF-8 text, in order.
 
-def count_ngrams(docs: DataFrame, ids: np.ndarray) -> DataFrame:
-    """How often each n-gram stands in all documents and in those with ``target`` set: (ngram, n, n_target)."""
-    shared = docs.sparkSession.sparkContext.broadcast(ids)
-
-    def added(parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        keys, at = np.unique(np.concatenate([p[0] for p in parts]), return_inverse=True)
-        return keys, *(np.bincount(at, np.concatenate([p[i] for p in parts]), len(keys)).astype(np.int64) for i in (1, 2))
+    Words are runs of ASCII letters and digits and of other characters, except
+    that each other visible ASCII character, and each character from U+3000 to
+    U+9FFF, is a word of its own. ASCII blanks and control characters divide words.
+    """
+    found, at = [], 0
+    while at < len(text):
+        cut = text.find(b" ", at + PIECE)
+        cut = len(text) if cut < 0 else cut
+        found.append(_piece_keys(np.frombuffer(text, np.uint8, cut - at, at)))
+        at = cut
+    return np.concatenate(found) if found else np.zeros(0, np.uint64)
+
+
+def _piece_keys(text: np.ndarray) -> np.ndarray:
+    kinds = KINDS[text]
+    shown = kinds != SPACE
+    starts = shown.copy()
+    starts[1:] &= (kinds[1:] != RUN) | (kinds[:-1] != RUN)
+    ideographs = np.flatnonzero(kinds == IDEOGRAPH)  # three bytes each
+    starts[ideographs + 1] = starts[ideographs + 2] = False
+    after = ideographs[ideographs + 3 < len(text)] + 3
+    starts[after] = shown[after]
+    first = np.flatnonzero(starts)
+    if not len(first):
+        return np.zeros(0, np.uint64)
+    lengths = np.diff(first, append=len(text))
+    place = np.arange(first[0], len(text)) - np.repeat(first, lengths)
+    powers = np.full(lengths.max(), FACTOR).cumprod(dtype=np.uint64)
+    values = BYTE_VALUES[text[first[0] :]] * powers[place] * shown[first[0] :]
+    return _mixed(np.add.reduceat(values, first - first[0]))
+
+
+def text_keys(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of all words, then of all pairs of a word and the one before it; and the words of each text, its end included.
+
+    The end of a text also stands before its first word. Keys of words are even, those of pairs odd.
+    """
+    words = word_keys(b"".join((t or "").lower().encode() + END + b" " for t in texts.to_pylist()))
+    lengths = np.diff(np.flatnonzero(words == word_keys(END)[0]), prepend=-1)
+    pairs = _mixed(np.roll(words, 1) * FACTOR + words)
+    return np.concatenate([words & ~np.uint64(1), pairs | np.uint64(1)]), lengths
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts, held, waiting = [], 0, {True: [], False: []}
 
-        def sort(target: bool) -> None:
-            nonlocal held
-            if waiting[target]:
-                keys, n = np.unique(np.concatenate(waiting[target]), return_counts=True)
-                parts.append((keys, n, n * target))
-                held += len(keys)
-                waiting[target].clear()
+def _grouped(rows: DataFrame, by: Column, batches: int) -> GroupedData:
+    return rows.groupBy(F.pmod(F.xxhash64(by), F.lit(batches)).alias("batch"))
 
-        for batch in batches:
-            for text, target in zip(batch["text"], batch["target"].to_pylist(), strict=True):
-                waiting[target].append(ngrams(text.as_py(), shared.value))
-                if sum(map(len, waiting[target])) > SORTED:
-                    sort(target)
-            if held > GATHERED:
-                parts = [added(parts)]
-                held = 0
-        sort(True)
-        sort(False)
-        if parts:
-            keys, n, target = added(parts)
-            for i in range(0, len(keys), 100_000):
-                yield pa.record_batch({"ngram": keys[i : i + 100_000], "n": n[i : i + 100_000], "n_target": target[i : i + 100_000]})
 
-    each = docs.select("text", "target").mapInArrow(count, "ngram long, n long, n_target long")
-    return each.groupBy("ngram").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target"))
+def _docs_grouped(docs: DataFrame, batches: int) -> GroupedData:
+    """Documents by id; those without one by text."""
+    return _grouped(docs, F.coalesce(F.col("doc_id").cast("string"), "text"), batches)
 
 
-def fit_losses(docs: DataFrame, ids: np.ndarray) -> DataFrame:
-    """Loss in bits of each n-gram's last character under both models: (ngram, target_loss, background_loss).
+def count_words(docs: DataFrame, wanted: DataFrame, batches: int) -> DataFrame:
+    """How often all documents, and the wanted ones, have the words and pairs of each batch.
 
-    Without any target document both models are alike and all scores are 0.
+    One row per batch and part of the model: (batch, part, n, n_target), the
+    counts as 64-bit integers in the order of the batch's keys. One row of each
+    part also has what the part counts: (words, size, target), its different
+    words, and how often they stand in all and in wanted texts.
     """
-    spark = docs.sparkSession
-    counts = write_and_read(spark, count_ngrams(docs, ids), job_dir(spark, "ngrams"))
-    last = F.col("ngram").bitwiseAND((1 << ID_BITS) - 1)
-    singles = write_and_read(spark, counts.groupBy(last.alias("last")).agg(F.sum("n").alias("all"), F.sum("n_target").alias("all_target")), job_dir(spark, "characters"))
-    total = singles.agg(F.sum("all"), F.sum("all_target")).first()
-    size, target = (total[0] or 0, total[1] or 0)
-    scale = target / max(size, 1)  # the background counts as much text as the target has
-    context = Window.partitionBy(F.shiftright("ngram", ID_BITS))
-
-    def loss(n: str, alone: str, weight: float) -> Column:
-        single = (F.col(alone) * weight + 1) / (target + VOCABULARY)
-        return -F.log2((F.col(n) * weight + PRIOR * single) / (F.sum(n).over(context) * weight + PRIOR))
-
-    # At most one row per character of the vocabulary is broadcast.
-    known = counts.withColumn("last", last).join(F.broadcast(singles), "last")
-    return known.select("ngram", loss("n_target", "all_target", 1.0).alias("target_loss"), loss("n", "all", scale).alias("background_loss"))
 
-
-def score_documents(docs: DataFrame, losses: DataFrame, ids: np.ndarray, block: int = BLOCK_NGRAMS) -> DataFrame:
-    """Add ``fit``: struct<n, target, background>, the characters of each text and its summed losses.
-
-    ``losses`` is a stored table. Null and empty texts have 0 in all fields.
-    Between blocks of the model the documents are stored.
+    def send(key: tuple, texts: pa.Table, marks: pa.Table) -> pa.Table:
+        found, lengths = text_keys(texts["text"])
+        target = pc.is_in(texts["doc_id"], marks["doc_id"].combine_chunks()).to_numpy()
+        keys, at = np.unique(found, return_inverse=True)
+        n = np.bincount(at, minlength=len(keys)).astype(np.uint32)
+        n_target = np.bincount(at[np.tile(np.repeat(target, lengths), 2)], minlength=len(keys)).astype(np.uint32)
+        parts, first = np.unique((keys >> np.uint64(32)) * np.uint64(batches) >> np.uint64(32), return_index=True)
+        cuts = list(zip(first, [*first[1:], len(keys)]))
+        columns = {name: pa.array([values[a:b].tobytes() for a, b in cuts], pa.binary()) for name, values in (("keys", keys), ("n", n), ("n_target", n_target))}
+        return pa.table({"batch": np.full(len(parts), key[0].as_py(), np.int64), "part": parts.astype(np.int64)} | columns)
+
+    def add(sent: pa.Table) -> pa.Table:
+        keys, at = np.unique(_joined(sent["keys"], np.uint64), return_inverse=True)
+        ends = np.cumsum(pc.binary_length(sent["keys"]).to_numpy() // 8)[:-1]
+        single = keys % np.uint64(2) == 0
+        out = {"batch": sent["batch"], "part": sent["part"]}
+        once = {"words": single.sum()}
+        for name, total in (("n", "size"), ("n_target", "target")):
+            sums = np.bincount(at, _joined(sent[name], np.uint32), len(keys)).astype(np.int64)
+            out[name] = pa.array([own.tobytes() for own in np.split(sums[at], ends)], pa.binary())
+            once[total] = sums[single].sum()
+        return pa.table(out | {name: [int(value)] + [0] * (len(sent) - 1) for name, value in once.items()})
+
+    sent = _docs_grouped(docs, batches).cogroup(_grouped(wanted, F.col("doc_id").cast("string"), batches))
+    counts = sent.applyInArrow(send, "batch long, part long, keys binary, n binary, n_target binary").groupBy("part")
+    return counts.applyInArrow(add, "batch long, part long, n binary, n_target binary, words long, size long, target long")
+
+
+def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), kind)
+
+
+def score_documents(docs: DataFrame, counts: DataFrame, batches: int) -> DataFrame:
+    """Words of each document and its loss per word in bits under both models.
+
+    ``counts`` is what :func:`count_words` found for the same documents and
+    number of batches, stored. The end of a text is predicted like a word.
     """
-    spark = docs.sparkSession
-    blocks = max(1, -(-losses.count() // block))
-    out = docs.withColumn("fit", F.lit(None).cast("struct<n:bigint,target:double,background:double>"))
-    for b in range(blocks):
-        own = losses.where(F.pmod(F.xxhash64("ngram"), F.lit(blocks)) == b).toPandas().sort_values("ngram")
-        if b:
-            out = write_and_read(spark, out, job_dir(spark, "scores"))
-        out = out.withColumn("fit", _adder(spark, own.to_numpy(np.float64)[:, 1:], own.ngram.to_numpy(), ids)("text", "fit"))
-    return out
-
-
-def _adder(spark: SparkSession, values: np.ndarray, keys: np.ndarray, ids: np.ndarray):
-    """A function of (text, losses so far) that adds the losses of one block of n-grams."""
-    shared = spark.sparkContext.broadcast((np.vstack([values, [[0, 0]]]), np.append(keys, np.iinfo(np.int64).max), ids))
-
-    @F.arrow_udf("struct<n:bigint,target:double,background:double>")
-    def add(texts: pa.Array, before: pa.Array) -> pa.Array:
-        values, keys, ids = shared.value
-        sums = np.array([[b["target"], b["background"]] if b else [0.0, 0.0] for b in before.to_pylist()]).reshape(-1, 2)
-        lengths = np.zeros(len(texts), np.int64)
-        for i, text in enumerate(texts):
-            own = ngrams(text.as_py(), ids)
-            at = np.searchsorted(keys, own)
-            lengths[i] = len(own)
-            sums[i] += values[at[keys[at] == own]].sum(axis=0)
-        return pa.StructArray.from_arrays([pa.array(lengths), pa.array(sums[:, 0]), pa.array(sums[:, 1])], names=["n", "target", "background"])
-
-    return add
-
-
-def cross_entropy_difference(docs: DataFrame, wanted: DataFrame, block: int = BLOCK_NGRAMS) -> DataFrame:
-    """Losses per character of every document (doc_id, text), and their difference as ``score``.
+    vocabulary, size, target = (n or 0 for n in counts.agg(F.sum("words"), F.sum("size"), F.sum("target")).first())
+
+    def score(texts: pa.Table, own: pa.Table) -> pa.Table:
+        found, lengths = text_keys(texts["text"])
+        word, pair = np.unique(found, return_inverse=True)[1].reshape(2, -1)
+        before = np.roll(word, 1)
+        own = own.sort_by("part")
+        out = {"doc_id": texts["doc_id"], "n_words": lengths - 1}
+        # The background counts as much text as the target has.
+        for name, column, weight in (("target_loss", "n_target", 1.0), ("background_loss", "n", target / size)):
+            n = _joined(own[column], np.int64) * weight
+            alone = (n[word] + 1) / (target + vocabulary)
+            losses = -np.log2((n[pair] + PRIOR * alone) / (n[before] + PRIOR))
+            out[name] = np.where(lengths > 1, np.add.reduceat(losses, np.cumsum(lengths) - lengths) / lengths, 0.0)
+        return pa.table(out)
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    both = _docs_grouped(docs, batches).cogroup(counts.select("batch", "part", "n", "n_target").groupBy("batch"))
+    return both.applyInArrow(score, f"doc_id {kind}, n_words long, target_loss double, background_loss double")
+
+
+def cross_entropy_difference(docs: DataFrame, wanted: DataFrame, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Losses per word of every document (doc_id, text), and their difference as ``score``.
 
     ``wanted`` lists the doc_id of target documents; repeated and null ids do
-    not matter. Null and empty texts score 0. Repeated documents all count.
+    not matter. Texts without words, null ones included, score 0. Repeated
+    documents all count. Without any target document all scores are 0.
+    ``docs`` is read three times and has to hold the same rows each time.
     """
     spark = docs.sparkSession
-    marked = wanted.where("doc_id is not null").select("doc_id", F.lit(True).alias("target")).distinct()
     docs = docs.select("doc_id", "text")
-    ids = shared_vocabulary(docs)
-    # Joined by shuffling at every size: the marks grow with the documents.
-    target = docs.join(marked.hint("merge"), "doc_id", "left").select("text", F.coalesce("target", F.lit(False)).alias("target"))
-    losses = write_and_read(spark, fit_losses(target, ids), job_dir(spark, "losses"))
-    each = lambda c: F.col(f"fit.{c}") / F.greatest("fit.n", F.lit(1))
-    scored = score_documents(docs, losses, ids, block)
-    return scored.select(
-        "doc_id", F.col("fit.n").alias("n_chars"), each("target").alias("target_loss"), each("background").alias("background_loss"),
-        (each("target") - each("background")).alias("score"),
-    )
+    marked = wanted.where("doc_id is not null").select(F.col("doc_id").cast(docs.schema["doc_id"].dataType)).distinct()
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    batches = max(-(-size // batch_bytes), int(spark.conf.get("spark.sql.shuffle.partitions")))  # work for every task
+    counts = write_and_read(spark, count_words(docs, marked, batches), job_dir(spark, "word_counts"))
+    return score_documents(docs, counts, batches).withColumn("score", F.col("target_loss") - F.col("background_loss"))
 
 
 def document_scores(spark: SparkSession, root: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import math
 import os
+import re
 from collections import Counter
 
 import pytest
@@ -10,39 +11,50 @@ from pyspark.sql import functions as F
 from sparkbooks.llm import cross_entropy as ce
 from sparkbooks.sources.tables import read_table
 
-ROWS = [(1, "The cat sat on the mat."), (2, "the dog sat on the log"), (3, "zzz qqq éé zzz"), (4, None), (5, ""), (None, "the cat"), (7, "the cat"), (7, "the cat")]
+ROWS = [
+    (1, "The cat sat on the mat."), (2, "the dog sat on the log"), (3, "zzz qqq éé zzz"), (4, None), (5, ""), (None, "the cat"),
+    (7, "the cat"), (7, "the cat"), (8, " \n\t "), (9, "猫が the猫座る。 123-abc's\x00end"), (10, "Ünïcode 😀😀 naïve..." * 50), (None, None),
+]
+
+
+def words(text):
+    return re.findall(r"[　-鿿]|[0-9a-z\u0080-⿿ꀀ-\U0010ffff]+|[!-\x7f]", (text or "").lower())
 
 
 def plain(rows, wanted):
-    grams = lambda t: [("\0\0\0" + t)[i : i + 4] for i in range(len(t))]
-    texts = [(i, (t or "").lower()) for i, t in rows]
-    n, n_target = Counter(), Counter()
+    texts = [(i, [*words(t), None]) for i, t in rows]
+    pairs = lambda t: list(zip([None, *t], t))
+    counts = [Counter(), Counter()], [Counter(), Counter()]
     for i, t in texts:
-        n.update(grams(t))
-        if i in wanted:
-            n_target.update(grams(t))
-    size, target = sum(n.values()), sum(n_target.values())
-    out = []
-    for counts, weight in ((n_target, 1), (n, target / size)):
-        single, context = Counter(), Counter()
-        for g, k in counts.items():
-            single[g[-1]] += k
-            context[g[:-1]] += k
-        loss = lambda g: -math.log2((counts[g] * weight + ce.PRIOR * (single[g[-1]] * weight + 1) / (target + ce.VOCABULARY)) / (context[g[:-1]] * weight + ce.PRIOR))
-        out.append([sum(map(loss, grams(t))) / max(1, len(t)) for _, t in texts])
-    return sorted(zip(*out))
-
-
-@pytest.mark.parametrize("block", [10**6, 20])
-def test_equals_plain_models(spark, block):
-    docs = spark.createDataFrame(ROWS, "doc_id long, text string").withColumn("target", F.lit("kept"))
-    wanted = spark.createDataFrame([(1,), (2,), (2,), (None,)], "doc_id long")
-    got = ce.cross_entropy_difference(docs, wanted, block).collect()
-    assert len(got) == len(ROWS)
-    for (a, b), (c, d) in zip(sorted((r.target_loss, r.background_loss) for r in got), plain(ROWS, {1, 2})):
-        assert a == pytest.approx(c) and b == pytest.approx(d)
+        for single, pair in counts[: 1 + (i in wanted)]:
+            single.update(t)
+            pair.update(pairs(t))
+    (alone, _), (alone_target, _) = counts
+    size, target = sum(alone.values()), sum(alone_target.values())
+    losses = []
+    for (single, pair), weight in ((counts[1], 1), (counts[0], target / size)):
+        loss = lambda a, b: -math.log2((pair[a, b] * weight + ce.PRIOR * (single[b] * weight + 1) / (target + len(alone))) / (single[a] * weight + ce.PRIOR))
+        losses.append([sum(loss(*p) for p in pairs(t)) / len(t) if len(t) > 1 else 0 for _, t in texts])
+    return sorted(zip([len(t) - 1 for _, t in texts], *losses))
+
+
+@pytest.mark.parametrize("batch_bytes", [10**6, 20])
+def test_equals_plain_models(spark, batch_bytes):
+    docs = spark.createDataFrame(ROWS, "doc_id long, text string").withColumn("batch", F.lit("kept"))
+    wanted = spark.createDataFrame([(1,), (2,), (2,), (None,), (99,)], "doc_id int").withColumn("batch", F.lit(1))
+    got = ce.cross_entropy_difference(docs, wanted, batch_bytes).collect()
+    for (n, a, b), (m, c, d) in zip(sorted((r.n_words, r.target_loss, r.background_loss) for r in got), plain(ROWS, {1, 2}), strict=True):
+        assert n == m and a == pytest.approx(c) and b == pytest.approx(d)
     score = {r.doc_id: r.score for r in got}
-    assert score[1] < score[3] and score[4] == score[5] == 0
+    assert score[1] < score[3] and score[4] == score[5] == score[8] == 0
+
+
+def test_long_texts_are_cut_between_words(monkeypatch):
+    text = " ".join(t.lower() for _, t in ROWS if t).encode()
+    whole = ce.word_keys(text)
+    monkeypatch.setattr(ce, "PIECE", 5)
+    assert (ce.word_keys(text) == whole).all()
+    assert len(whole) == len(words(text.decode())) and len(set(whole.tolist())) == len(set(words(text.decode())))
 
 
 def test_empty_tables(spark):
