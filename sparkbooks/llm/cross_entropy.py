@@ -18,6 +18,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
@@ -120,7 +121,7 @@ def count_words(docs: DataFrame, wanted: DataFrame, batches: int) -> DataFrame:
     """How often all documents, and the wanted ones, have the words and pairs of each batch.
 
     One row per batch and part of the model: (batch, part, n, n_target), the
-    counts as 64-bit integers in the order of the batch's keys. One row of each
+    counts in the order of the batch's keys, packed. One row of each
     part also has what the part counts: (words, size, target), its different
     words, and how often they stand in all and in wanted texts.
     """
@@ -133,18 +134,19 @@ def count_words(docs: DataFrame, wanted: DataFrame, batches: int) -> DataFrame:
         n_target = np.bincount(at[np.tile(np.repeat(target, lengths), 2)], minlength=len(keys)).astype(np.uint32)
         parts, first = np.unique((keys >> np.uint64(32)) * np.uint64(batches) >> np.uint64(32), return_index=True)
         cuts = list(zip(first, [*first[1:], len(keys)]))
-        columns = {name: pa.array([values[a:b].tobytes() for a, b in cuts], pa.binary()) for name, values in (("keys", keys), ("n", n), ("n_target", n_target))}
+        columns = {name: pa.array([_packed(values[a:b]) for a, b in cuts], pa.binary()) for name, values in (("keys", keys), ("n", n), ("n_target", n_target))}
         return pa.table({"batch": np.full(len(parts), key[0].as_py(), np.int64), "part": parts.astype(np.int64)} | columns)
 
     def add(sent: pa.Table) -> pa.Table:
-        keys, at = np.unique(_joined(sent["keys"], np.uint64), return_inverse=True)
-        ends = np.cumsum(pc.binary_length(sent["keys"]).to_numpy() // 8)[:-1]
+        each = _unpacked(sent["keys"], np.uint64)
+        keys, at = np.unique(np.concatenate(each), return_inverse=True)
+        ends = np.cumsum([len(own) for own in each])[:-1]
         single = keys % np.uint64(2) == 0
         out = {"batch": sent["batch"], "part": sent["part"]}
         once = {"words": single.sum()}
         for name, total in (("n", "size"), ("n_target", "target")):
-            sums = np.bincount(at, _joined(sent[name], np.uint32), len(keys)).astype(np.int64)
-            out[name] = pa.array([own.tobytes() for own in np.split(sums[at], ends)], pa.binary())
+            sums = np.bincount(at, np.concatenate(_unpacked(sent[name], np.uint32)), len(keys)).astype(np.int64)
+            out[name] = pa.array([_packed(own) for own in np.split(sums[at], ends)], pa.binary())
             once[total] = sums[single].sum()
         return pa.table(out | {name: [int(value)] + [0] * (len(sent) - 1) for name, value in once.items()})
 
@@ -153,8 +155,14 @@ def count_words(docs: DataFrame, wanted: DataFrame, batches: int) -> DataFrame:
     return counts.applyInArrow(add, "batch long, part long, n binary, n_target binary, words long, size long, target long")
 
 
-def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), kind)
+def _packed(values: np.ndarray) -> bytes:
+    """Numbers compressed with their first bytes together, then their second ones, and so on."""
+    return zstandard.compress(values.view(np.uint8).reshape(len(values), -1).T.tobytes(), 1)
+
+
+def _unpacked(column: pa.ChunkedArray, kind: type) -> list[np.ndarray]:
+    size = np.dtype(kind).itemsize
+    return [np.frombuffer(zstandard.decompress(b.as_py()), np.uint8).reshape(size, -1).T.copy().view(kind).ravel() for b in column]
 
 
 def score_documents(docs: DataFrame, counts: DataFrame, batches: int) -> DataFrame:
@@ -173,7 +181,7 @@ def score_documents(docs: DataFrame, counts: DataFrame, batches: int) -> DataFra
         out = {"doc_id": texts["doc_id"], "n_words": lengths - 1}
         # The background counts as much text as the target has.
         for name, column, weight in (("target_loss", "n_target", 1.0), ("background_loss", "n", target / size)):
-            n = _joined(own[column], np.int64) * weight
+            n = np.concatenate(_unpacked(own[column], np.int64)) * weight
             alone = (n[word] + 1) / (target + vocabulary)
             losses = -np.log2((n[pair] + PRIOR * alone) / (n[before] + PRIOR))
             out[name] = np.where(lengths > 1, np.add.reduceat(losses, np.cumsum(lengths) - lengths) / lengths, 0.0)
