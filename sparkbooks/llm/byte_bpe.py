@@ -40,6 +40,9 @@ FIRST_BYTE_CHAR = 0x100
 #: Distinct stretches of text whose ids a worker remembers before it starts afresh.
 REMEMBERED = 1_000_000
 
+#: Characters these stretches have together before a worker starts afresh, as texts without spaces have few but long ones.
+REMEMBERED_CHARS = 20_000_000
+
 #: Characters of text encoded together; bounds the memory of a batch of many documents.
 BATCH_CHARS = 2_000_000
 
@@ -104,6 +107,7 @@ class ByteBpe:
 
     def __init__(self, tokens: list[bytes], pattern: str = SPLIT_PATTERN, model: bytes | None = None):
         self.tokens, self.pattern, self.model = tokens, pattern, model or model_bytes(tokens)
+        self._remembered_chars = 0
 
     def __reduce__(self):
         return ByteBpe, (self.tokens, self.pattern, self.model)
@@ -145,14 +149,16 @@ class ByteBpe:
     def encode_all(self, texts: list[str | None]) -> list[np.ndarray]:
         """Ids of each text as unsigned 32-bit integers; none for null and empty text."""
         after = self._after_space
-        if len(after) > REMEMBERED:
+        if len(after) > REMEMBERED or self._remembered_chars > REMEMBERED_CHARS:
             after.clear()
+            self._remembered_chars = 0
         heads, rest = [], []
         for text in texts:
             head, *others = [text or ""] if not text or INNER_SPACE.search(text) else text.split(" ")
             heads.append(head)
             rest.append(others)
         unseen = list(set(chain.from_iterable(rest)).difference(after))
+        self._remembered_chars += sum(map(len, unseen))
         after.update(zip(unseen, self._packed([" " + w for w in unseen]), strict=True))
         return [
             np.frombuffer(b"".join([head, *map(after.__getitem__, others)]), "<u4")

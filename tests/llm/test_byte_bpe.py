@@ -50,6 +50,15 @@ def test_round_trip_in_spark(spark):
     assert sorted(map(repr, map(tuple, apart.collect()))) == sorted(map(repr, map(tuple, together.collect())))
 
 
+def test_memory_of_long_stretches_is_bounded(monkeypatch):
+    monkeypatch.setattr(byte_bpe, "REMEMBERED_CHARS", 10_000)
+    bpe = byte_bpe.load()
+    for i in range(30):
+        text = f"a {i}" + "東京" * 1000
+        assert bpe.decode(bpe.encode(text)) == text.encode()
+        assert sum(map(len, bpe._after_space)) < 13_000
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert byte_bpe.token_digests(docs, byte_bpe.load()).count() == 0
