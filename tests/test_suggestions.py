@@ -43,6 +43,18 @@ def test_equals_a_recount_without_the_posting(spark):
     assert got == {(r[1], r[2]): plain(rows, i) for i, r in enumerate(rows)}
 
 
+def test_a_payee_with_many_accounts(spark):
+    """The books that use only rare accounts of a payee known to many are answered too, from few rows."""
+    #: Made-up books: each files the same shop under accounts that few others use for it.
+    rows = [(n % 40, n, 0, f"Account {(n * n + n % 40) % 90}", "Shop", Decimal(5)) for n in range(400)]
+    rows += [(100 + n, 1000 + 2 * n + m, 0, f"Account {88 + m}", "Shop", Decimal(5)) for n in range(5) for m in range(2)]
+    kept = {}
+    result = suggest_accounts(spark.createDataFrame(rows, COLUMNS), lambda df, name: kept.setdefault(name, df.cache()))
+    assert {(r.txn_id, r.leg): r.suggested_account for r in result.collect()} == {(r[1], r[2]): plain(rows, i) for i, r in enumerate(rows)}
+    assert kept["found"].where("is_open").count() > 0
+    assert kept["found"].count() == len({r[0] for r in rows})
+
+
 def test_empty_ledger(spark):
     assert suggest_accounts(spark.createDataFrame([], COLUMNS)).count() == 0
 
