@@ -9,6 +9,7 @@ tables and a stopped run leaves nothing behind that a rerun must undo.
 from __future__ import annotations
 
 import datetime as dt
+import math
 import uuid
 from collections.abc import Sequence
 
@@ -22,7 +23,7 @@ from sparkbooks.operators import ledger as L
 from sparkbooks.schemas import POSTINGS
 from sparkbooks.session import job_dir
 from sparkbooks.sinks import commits
-from sparkbooks.sinks.store import clustered, read_stored
+from sparkbooks.sinks.store import clustered, read_stored, write_and_read
 from sparkbooks.sources.tables import read_table
 
 
@@ -106,9 +107,16 @@ def _read_ledger(spark: SparkSession, state: str, paths: list[str]) -> DataFrame
 
 
 def _write_ledger(spark: SparkSession, rows: DataFrame, state: str, buckets: int) -> str:
-    """Store ledger rows in a fresh folder, one folder in it per bucket of transactions."""
+    """Store the current ledger of ``rows`` in a fresh folder, one folder in it per bucket of transactions.
+
+    Rows move once: ``repartition`` hashes as ``_bucket`` does, so with a
+    multiple of ``buckets`` each task finds the latest deliveries of one bucket
+    and writes them in order.
+    """
     path = f"{state}/ledger/run={uuid.uuid4().hex}"
-    clustered(rows.withColumn("bucket", _bucket(buckets)), "bucket", "txn_id").write.partitionBy("bucket").parquet(path)
+    tasks = buckets * math.ceil(int(spark.conf.get("spark.sql.shuffle.partitions")) / buckets)
+    current = L.current_ledger(rows.select(*POSTINGS.fieldNames()).repartition(tasks, "txn_id"))
+    current.withColumn("bucket", _bucket(buckets)).sortWithinPartitions("bucket", "txn_id").write.partitionBy("bucket").parquet(path)
     return path
 
 
@@ -124,12 +132,13 @@ def apply_rows(
 ) -> dict | None:
     """Apply posting rows to the stored state and commit them as one step.
 
-    Writes the new current rows of the touched transactions and a new
+    Writes the latest delivery of each transaction in ``rows`` and a new
     totals snapshot into a fresh folder, then commits. The stored ledger is
     divided into ``buckets`` by transaction, a number that the first run fixes,
-    and only the buckets of the transactions in ``rows`` are read. Every
-    ``compact_every`` runs the run stores the whole current ledger instead
-    of only the touched transactions, so later runs read one compacted
+    and only the buckets of the transactions in ``rows`` are read. Of these,
+    only ids are compared; whole rows are fetched for the transactions that
+    were stored before. Every ``compact_every`` runs the run stores the whole
+    current ledger instead of only its own rows, so later runs read one compacted
     folder plus the few runs after it, not every run ever made. Each commit
     lists the folders still needed, so a run opens one commit file.
     ``sequence`` defaults to the next one; if that sequence is already
@@ -143,23 +152,27 @@ def apply_rows(
         return None
     live = last["live"] if last else []
     rows = rows.select(*POSTINGS.fieldNames())
-    previous = totals = None
     if last:
         buckets = last["buckets"]
         if with_totals and not last["totals"]:
             raise ValueError(f"the state under {state} was built without totals")
-        totals = spark.read.parquet(last["totals"]) if with_totals else None
-        touched = [r["bucket"] for r in rows.select(_bucket(buckets).alias("bucket")).distinct().collect()]
-        previous = I.touched_rows(_read_ledger(spark, state, live).where(F.col("bucket").isin(touched)), rows)
-    merged = L.current_ledger(rows) if previous is None else I.merge_current(previous, rows)
-    ledger = _write_ledger(spark, merged, state, buckets)
+    ledger = _write_ledger(spark, rows, state, buckets)
     attempt = f"{state}/runs/{uuid.uuid4().hex}"
-    written = _read_ledger(spark, state, [ledger])
     if with_totals:
+        written = _read_ledger(spark, state, [ledger])
+        previous = totals = None
+        if last:
+            totals = spark.read.parquet(last["totals"])
+            touched = [r["bucket"] for r in written.select("bucket").distinct().collect()]
+            stored = _read_ledger(spark, state, live).where(F.col("bucket").isin(touched))
+            again = write_and_read(spark, I.delivered_again(stored, written), f"{attempt}/again")
+            previous = L.current_ledger(stored.join(again, "txn_id", "left_semi"))
+            merged = I.merge_current(previous, written.join(again, "txn_id", "left_semi"))
+            written = merged.unionByName(written.join(again, "txn_id", "left_anti").select(*merged.columns))
         I.update_totals(totals, previous, written).write.parquet(f"{attempt}/totals")
     compact = len(live) >= compact_every
     if compact:
-        ledger = _write_ledger(spark, L.current_ledger(_read_ledger(spark, state, [*live, ledger])), state, buckets)
+        ledger = _write_ledger(spark, _read_ledger(spark, state, [*live, ledger]), state, buckets)
     entry = {
         "live": [ledger] if compact else [*live, ledger],
         "totals": f"{attempt}/totals" if with_totals else None,

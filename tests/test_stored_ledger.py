@@ -40,3 +40,13 @@ def test_a_ledger_without_totals(spark):
     assert not diff(got.collect(), L.current_ledger(postings).collect()) and not glob.glob(f"{state}/runs/*/totals")
     with pytest.raises(ValueError, match="without totals"):
         refresh.apply_rows(spark, state, postings)
+
+
+def test_a_run_stores_only_what_was_delivered(spark):
+    state, postings = job_dir(spark, "delivered-only-test"), read_table(spark, data_dir("sf0.001"), "postings")
+    late = postings.where("txn_id % 5 = 0").withColumn("loaded_at", F.col("loaded_at") - F.expr("INTERVAL 3650 DAYS"))
+    refresh.apply_rows(spark, state, postings)
+    folder = refresh.apply_rows(spark, state, late)["live"][-1]
+    assert spark.read.parquet(folder).agg(F.max("loaded_at")).first()[0] == late.agg(F.max("loaded_at")).first()[0]
+    want = E.monthly_totals(E.enrich(L.current_ledger(postings.unionByName(late))))
+    assert not diff(refresh.stored_totals(spark, state).collect(), want.collect())
