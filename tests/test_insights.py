@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import itertools
 import math
 import random
@@ -17,7 +18,7 @@ from sparkbooks.operators import enrich, holdings, levels, money_age, recurring
 from sparkbooks.operators.matching import match_by_date
 from sparkbooks.plans import insights, insights_sql
 from sparkbooks.plans.reports import load_current_ledger
-from sparkbooks.session import job_dir
+from sparkbooks.session import checkpoint_dir, job_dir
 from sparkbooks.sinks.store import write_and_read
 from tests.helpers import data_dir, diff, duckdb_rows
 
@@ -222,3 +223,13 @@ def test_unusual_amounts_equal_exact_quartiles(spark):
     assert len(got) == len(set(got)) and {b for b, (sure, _) in want.items() if sure} <= set(got) <= {b for b, (_, may) in want.items() if may}
     assert sorted(got) == sorted(r.batch_id for r in insights.check_amounts(spark, postings, job_dir(spark, "at-once")).collect())
     assert first and second
+
+
+def test_matching_rounds_leave_entries_without_a_partner_alone(spark):
+    row = lambda day, id, amount: (amount, dt.date(2010, 1, day), id)
+    lonely = [row(1 + n % 28, 100 + n, 1000 + n) for n in range(200)]
+    tables = [spark.createDataFrame(rows, "amount int, day date, id int") for rows in ([row(5, 1, 7), row(7, 2, 7), *lonely], [row(6, 1, 7), row(8, 2, 7)])]
+    before = set(glob.glob(f"{checkpoint_dir(spark)}/sparkbooks/match_by_date/*"))
+    assert {tuple(r) for r in match_by_date(spark, *tables, same=["amount"]).collect()} == {(1, 1, 1), (2, 2, 1)}
+    (folder,) = set(glob.glob(f"{checkpoint_dir(spark)}/sparkbooks/match_by_date/*")) - before
+    assert all(spark.read.parquet(step).count() <= 2 for step in glob.glob(f"{folder}/lines/*"))
