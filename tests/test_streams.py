@@ -21,3 +21,9 @@ def test_reports_read_only_the_books_asked_for(spark):
     runs.serve_runs(spark, monthly, one, out)
     asked = {r[0] for r in spark.read.parquet(f"{out}/_asked/*").select("book_id").distinct().collect()}
     assert asked <= {r[0] for r in one.select("book_id").collect()} and monthly.select("book_id").distinct().count() > 1
+
+
+def test_money_is_not_joined_by_book(spark):
+    flows = money_age.money_flows(reports.load_current_ledger(spark, data_dir("sf0.001")))
+    plan = money_age.age_of_money(flows)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") == 1 and plan.index("Union") < plan.index("Join ")  # only the days' starts are joined
