@@ -132,13 +132,13 @@ def apply_rows(
 ) -> dict | None:
     """Apply posting rows to the stored state and commit them as one step.
 
-    Writes the latest delivery of each transaction in ``rows`` and a new
-    totals snapshot into a fresh folder, then commits. The stored ledger is
+    Writes the latest delivery of each transaction in ``rows`` and what it
+    changes in the monthly totals into fresh folders, then commits. The stored ledger is
     divided into ``buckets`` by transaction, a number that the first run fixes,
     and only the buckets of the transactions in ``rows`` are read. Of these,
     only ids are compared; whole rows are fetched for the transactions that
     were stored before. Every ``compact_every`` runs the run stores the whole
-    current ledger instead of only its own rows, so later runs read one compacted
+    current ledger and all changes of totals instead of only its own, so later runs read one compacted
     folder plus the few runs after it, not every run ever made. Each commit
     lists the folders still needed, so a run opens one commit file.
     ``sequence`` defaults to the next one; if that sequence is already
@@ -160,22 +160,25 @@ def apply_rows(
     attempt = f"{state}/runs/{uuid.uuid4().hex}"
     if with_totals:
         written = _read_ledger(spark, state, [ledger])
-        previous = totals = None
+        changes = I.group_deltas(written, 1)
         if last:
-            totals = spark.read.parquet(last["totals"])
             touched = [r["bucket"] for r in written.select("bucket").distinct().collect()]
             stored = _read_ledger(spark, state, live).where(F.col("bucket").isin(touched))
             again = write_and_read(spark, I.delivered_again(stored, written), f"{attempt}/again")
             previous = L.current_ledger(stored.join(again, "txn_id", "left_semi"))
-            merged = I.merge_current(previous, written.join(again, "txn_id", "left_semi"))
-            written = merged.unionByName(written.join(again, "txn_id", "left_anti").select(*merged.columns))
-        I.update_totals(totals, previous, written).write.parquet(f"{attempt}/totals")
+            previous = write_and_read(spark, previous, f"{attempt}/previous")
+            changes = changes.unionByName(I.redelivered_deltas(previous, written.join(again, "txn_id", "left_semi")))
+        I.sum_deltas(changes).write.parquet(f"{attempt}/totals")
+    totals = [*(last["totals"] if last else []), f"{attempt}/totals"] if with_totals else []
     compact = len(live) >= compact_every
     if compact:
         ledger = _write_ledger(spark, _read_ledger(spark, state, [*live, ledger]), state, buckets)
+        if with_totals:
+            I.sum_deltas(spark.read.parquet(*totals)).write.parquet(f"{attempt}/totals_so_far")
+            totals = [f"{attempt}/totals_so_far"]
     entry = {
         "live": [ledger] if compact else [*live, ledger],
-        "totals": f"{attempt}/totals" if with_totals else None,
+        "totals": totals,
         "attempt": attempt,
         "buckets": buckets,
         "compacted": compact,
@@ -238,7 +241,7 @@ def stored_totals(spark: SparkSession, state: str) -> DataFrame:
     last = commits.latest(spark, f"{state}/_commits")
     if last is None:
         raise FileNotFoundError(f"no committed run under {state}")
-    return I.public_totals(spark.read.parquet(last["totals"]))
+    return I.public_totals(spark.read.parquet(*last["totals"]))
 
 
 def yearly_cuts(first_year: int = 2006, last_year: int = 2012) -> list[dt.datetime]:

@@ -50,3 +50,26 @@ def test_a_run_stores_only_what_was_delivered(spark):
     assert spark.read.parquet(folder).agg(F.max("loaded_at")).first()[0] == late.agg(F.max("loaded_at")).first()[0]
     want = E.monthly_totals(E.enrich(L.current_ledger(postings.unionByName(late))))
     assert not diff(refresh.stored_totals(spark, state).collect(), want.collect())
+
+
+def test_a_run_stores_only_the_totals_it_changed(spark):
+    state, postings = job_dir(spark, "changed-totals-test"), read_table(spark, data_dir("sf0.001"), "postings")
+    refresh.apply_rows(spark, state, postings)
+    one = postings.where(F.col("txn_id") == postings.agg(F.min("txn_id")).first()[0])
+    again = one.withColumn("loaded_at", F.col("loaded_at") + F.expr("INTERVAL 3650 DAYS"))
+    attempt = refresh.apply_rows(spark, state, again)["attempt"]
+    assert spark.read.parquet(f"{attempt}/totals").count() <= one.count()
+    assert not diff(refresh.stored_totals(spark, state).collect(), E.monthly_totals(E.enrich(L.current_ledger(postings))).collect())
+
+
+def test_totals_survive_compaction(spark):
+    state, postings = job_dir(spark, "compacted-totals-test"), read_table(spark, data_dir("sf0.001"), "postings")
+    for part in range(4):
+        entry = refresh.apply_rows(spark, state, postings.where(F.col("batch_id") % 4 == part), compact_every=2)
+    assert len(entry["totals"]) < 4
+    assert not diff(refresh.stored_totals(spark, state).collect(), E.monthly_totals(E.enrich(L.current_ledger(postings))).collect())
+
+
+def test_the_current_ledger_is_sorted_once(spark):
+    plan = L.current_ledger(read_table(spark, data_dir("sf0.001"), "postings"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [") == 1 and "Aggregate" not in plan
