@@ -14,6 +14,19 @@ from sparkbooks.streaming import postings as SP
 from tests.helpers import data_dir
 
 
+def test_stored_rows_are_the_only_state_of_deduplication(spark):
+    base, postings = job_dir(spark, "dedup-test"), read_table(spark, data_dir("sf0.001"), "postings")
+    for _ in range(2):  # the second delivery repeats every row
+        postings.write.mode("append").parquet(f"{base}/source")
+        stream = spark.readStream.schema(postings.schema).parquet(f"{base}/source")
+        query = SP.start_dedup(stream, f"{base}/out", f"{base}/checkpoint")
+        query.awaitTermination()
+        assert query.exception() is None
+    got = spark.read.parquet(f"{base}/out")
+    assert got.count() == got.distinct().count() == postings.distinct().count()
+    assert not glob.glob(f"{base.removeprefix('file:')}/checkpoint/state/*")
+
+
 def test_reports_read_only_the_books_asked_for(spark):
     out, root = job_dir(spark, "asked-books-test"), data_dir("sf0.001")
     monthly, requests = reports.load_monthly(spark, root), read_table(spark, root, "report_runs")
