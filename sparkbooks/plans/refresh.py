@@ -222,7 +222,8 @@ def stored_ledger(spark: SparkSession, state: str) -> DataFrame:
     last = commits.latest(spark, f"{state}/_commits")
     if last is None:
         raise FileNotFoundError(f"no committed run under {state}")
-    return L.current_ledger(_read_ledger(spark, state, last["live"]))
+    rows = _read_ledger(spark, state, last["live"])
+    return L.current_ledger(rows) if len(last["live"]) > 1 else rows.select(*POSTINGS.fieldNames())  # one run stores each transaction once
 
 
 def upsert_ledger(spark: SparkSession, postings: DataFrame, state: str) -> DataFrame:

@@ -70,6 +70,13 @@ def test_totals_survive_compaction(spark):
     assert not diff(refresh.stored_totals(spark, state).collect(), E.monthly_totals(E.enrich(L.current_ledger(postings))).collect())
 
 
+def test_a_ledger_of_one_run_is_read_without_a_shuffle(spark):
+    state, postings = job_dir(spark, "one-run-test"), read_table(spark, data_dir("sf0.001"), "postings")
+    got = refresh.upsert_ledger(spark, postings, state)
+    assert "Exchange" not in got._jdf.queryExecution().executedPlan().toString()
+    assert not diff(got.collect(), L.current_ledger(postings).collect())
+
+
 def test_the_current_ledger_is_sorted_once(spark):
     plan = L.current_ledger(read_table(spark, data_dir("sf0.001"), "postings"))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Sort [") == 1 and "Aggregate" not in plan
