@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkbooks.config import AMOUNT_TYPE
+from sparkbooks.functions.columns import let
 from sparkbooks.session import spread
 
 # A transaction starts on a line beginning with a date and a space.
@@ -32,11 +33,6 @@ LEG = r"^    ((?!;)[^ ]++(?: [^ ]++)*+)(?: {2,}\$(-?[0-9]+\.[0-9]{2}))? *+\z"
 BLANK = r"(?U)^\s*+\z"
 
 
-def _let(value: Column, body) -> Column:
-    """``body(value)`` with ``value`` bound once."""
-    return F.element_at(F.transform(F.array(value), body), 1)
-
-
 def _lines(body: Column) -> Column:
     """The file's lines, each without one trailing carriage return."""
     return F.transform(F.split(body, "\n", -1), lambda l: F.regexp_replace(l, r"\r\z", ""))
@@ -58,12 +54,12 @@ def _leg(line: Column, line_no: Column) -> Column:
             amount.alias("amount"),
         )
 
-    return _let(F.regexp_extract(line, LEG, 1), from_account)
+    return let(F.regexp_extract(line, LEG, 1), from_account)
 
 
 def _transaction(lines: Column, first: Column, next_first: Column) -> Column:
     """One transaction from its first line up to the next header."""
-    return _let(F.slice(lines, first, next_first - first), lambda own: _verdict(own, first))
+    return let(F.slice(lines, first, next_first - first), lambda own: _verdict(own, first))
 
 
 def _verdict(own: Column, first: Column) -> Column:
@@ -107,7 +103,7 @@ def _verdict(own: Column, first: Column) -> Column:
             ).alias("legs"),
         )
 
-    return _let(body, decide)
+    return let(body, decide)
 
 
 def _file(lines: Column) -> Column:
@@ -130,12 +126,12 @@ def _file(lines: Column) -> Column:
         )
         return F.struct(transactions.alias("transactions"), strays.alias("strays"))
 
-    return _let(starts, cut)
+    return let(starts, cut)
 
 
 def parse_text(body: Column) -> Column:
     """A whole journal text as a struct of transactions and stray lines."""
-    return _let(_lines(body), _file)
+    return let(_lines(body), _file)
 
 
 def parse_files(files: DataFrame, body_col: str = "body") -> DataFrame:
