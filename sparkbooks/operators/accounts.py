@@ -18,24 +18,27 @@ REGISTER_COLUMNS = ("txn_id", "leg", "xtn_date", "note", "account", "commodity",
 def account_register(ledger: DataFrame, keys: Sequence[str] = ("book_id",)) -> DataFrame:
     """Every posting with its account's running balance, by date, transaction and leg.
 
-    Undated postings have no balance and add to none. Each account's days are
-    summed first, and every day starts from the balance of the days before it,
-    so a busy account is divided by day instead of passing through one task.
+    Undated postings have no balance and add to none. Each account's quarters are
+    summed first, and every quarter starts from the balance of the quarters before it,
+    so a busy account is divided by quarter instead of passing through one task.
     ``ledger`` is read three times; pass a stored table.
     """
     account = (*keys, "account", "commodity")
     columns = (*keys, *REGISTER_COLUMNS)
-    dated = ledger.where(F.col("xtn_date").isNotNull()).select(*columns, F.col("amount").cast(REPORT_AMOUNT_TYPE).alias("change"))
-    days = dated.groupBy(*account, "xtn_date").agg(F.sum("change").alias("day"))
-    earlier = Window.partitionBy(*account).orderBy("xtn_date").rowsBetween(Window.unboundedPreceding, -1)
-    starts = days.select(*account, "xtn_date", F.sum("day").over(earlier).cast(REPORT_AMOUNT_TYPE).alias("change"))
-    # A day's start has no transaction, so it sorts before the day's postings.
-    within = Window.partitionBy(*account, "xtn_date").orderBy(F.asc_nulls_first("txn_id"), "leg")
-    so_far = F.sum("change").over(within.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    quarter = F.trunc("xtn_date", "quarter").alias("quarter")
+    dated = ledger.where(F.col("xtn_date").isNotNull())
+    quarters = dated.groupBy(*account, quarter).agg(F.sum(F.col("amount").cast(REPORT_AMOUNT_TYPE)).alias("total"))
+    earlier = Window.partitionBy(*account).orderBy("quarter").rowsBetween(Window.unboundedPreceding, -1)
+    starts = quarters.select(*account, "quarter", F.sum("total").over(earlier).cast(REPORT_AMOUNT_TYPE).alias("start")).where("start <> 0")
+    # A quarter's start has no date, so it sorts before the quarter's postings.
+    within = Window.partitionBy(*account, "quarter").orderBy(F.asc_nulls_first("xtn_date"), "txn_id", "leg")
+    change = F.coalesce("start", F.col("amount").cast(REPORT_AMOUNT_TYPE))
+    so_far = F.sum(change).over(within.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     balance = F.coalesce(so_far, F.lit(0)).cast(REPORT_AMOUNT_TYPE)
-    listed = dated.unionByName(starts, allowMissingColumns=True).select(*columns, balance.alias("balance"))
+    listed = dated.select(*columns, quarter).unionByName(starts, allowMissingColumns=True).select(*columns, balance.alias("balance"))
+    listed = listed.where(F.col("xtn_date").isNotNull())
     undated = ledger.where(F.col("xtn_date").isNull()).select(*columns, F.lit(None).cast(REPORT_AMOUNT_TYPE).alias("balance"))
-    return listed.where(F.col("txn_id").isNotNull()).unionByName(undated)
+    return listed.unionByName(undated)
 
 
 def opening_balances(ledger: DataFrame, date: ColumnLike, keys: Sequence[str] = ("book_id",)) -> DataFrame:
