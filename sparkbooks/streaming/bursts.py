@@ -1,9 +1,10 @@
 """Bursts of purchases on an expense account, kept current as postings arrive.
 
-Each micro-batch stores, per transaction, the purchases of its first delivery
-in that batch. Bursts are read from all batches so far: of a transaction that
-came more than once the earliest delivery counts, and a purchase may start,
-extend or join bursts however late it arrives, so no watermark drops any.
+Each micro-batch stores, per posting, the delivery it came in and the purchase
+in it, without exchanging any rows. Bursts are read from all batches so far: of
+a transaction that came more than once the earliest delivery counts, even if its
+postings came in several batches, and a purchase may start, extend or join
+bursts however late it arrives, so no watermark drops any.
 """
 
 from __future__ import annotations
@@ -24,19 +25,23 @@ MOST_FOLDERS = 16
 SERIES = ("book_id", "account", "commodity")
 
 
-def first_deliveries(postings: DataFrame) -> DataFrame:
-    """Per transaction its earliest delivery among ``postings``, with the purchases in it (copies once)."""
-    version = F.struct("loaded_at", "batch_id").alias("version")
+def delivered(postings: DataFrame) -> DataFrame:
+    """Per posting its transaction and delivery, with the purchase in it.
+
+    Postings that are no purchase keep nulls there: an earlier delivery
+    counts even if it has no purchase.
+    """
     account = F.col("account")
     bought = account.rlike("(?i)expenses") & ~is_virtual(account) & F.col("xtn_date").isNotNull() & (F.col("amount") > 0)
-    purchase = F.when(bought, F.struct("leg", *SERIES, "xtn_date", "amount"))
-    deliveries = postings.groupBy("txn_id", version).agg(F.collect_set(purchase).alias("purchases"))
-    return earliest(deliveries)
+    purchase = [F.when(F.col("_bought"), F.col(c)).alias(c) for c in ("leg", *SERIES, "xtn_date", "amount")]
+    return postings.withColumn("_bought", bought).select("txn_id", "loaded_at", "batch_id", *purchase)
 
 
-def earliest(deliveries: DataFrame) -> DataFrame:
-    """The earliest of the stored deliveries of each transaction."""
-    return deliveries.groupBy("txn_id").agg(F.min("version").alias("version"), F.min_by("purchases", "version").alias("purchases"))
+def earliest(stored: DataFrame) -> DataFrame:
+    """The stored rows of each transaction's earliest delivery, copies once."""
+    so_far = Window.partitionBy("txn_id").orderBy("loaded_at", "batch_id").rowsBetween(Window.unboundedPreceding, 0)
+    loaded_at, batch_id = (F.first(c).over(so_far).eqNullSafe(F.col(c)) for c in ("loaded_at", "batch_id"))
+    return stored.withColumn("_first", loaded_at & batch_id).where("_first").drop("_first").distinct()
 
 
 def start_bursts(spark: SparkSession, postings: DataFrame, state: str, checkpoint: str, **trigger) -> StreamingQuery:
@@ -48,7 +53,7 @@ def start_bursts(spark: SparkSession, postings: DataFrame, state: str, checkpoin
             return
         last = commits.latest(spark, log)
         folder = f"{state}/batches/{uuid.uuid4().hex}"
-        first_deliveries(batch).write.parquet(folder)
+        batch.write.parquet(folder)
         live = [*(last["live"] if last else []), folder]
         if len(live) > MOST_FOLDERS:
             joined = f"{state}/batches/{uuid.uuid4().hex}"
@@ -57,7 +62,7 @@ def start_bursts(spark: SparkSession, postings: DataFrame, state: str, checkpoin
         if not commits.commit(spark, log, epoch, {"live": live}):
             raise RuntimeError(f"another query committed batch {epoch} under {state} first")
 
-    writer = postings.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint)
+    writer = delivered(postings).writeStream.foreachBatch(store).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
@@ -85,4 +90,4 @@ def stored_bursts(spark: SparkSession, state: str) -> DataFrame:
     last = commits.latest(spark, f"{state}/_commits")
     if last is None:
         raise FileNotFoundError(f"no batch stored under {state}")
-    return find_bursts(earliest(spark.read.parquet(*last["live"])).select(F.inline("purchases")))
+    return find_bursts(earliest(spark.read.parquet(*last["live"])).where(F.col("xtn_date").isNotNull()))
