@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkbooks.functions.columns import month_start, normalize_account, pay_period
+from sparkbooks.operators import ledger as L
 from sparkbooks.operators.enrich import monthly_totals
 from sparkbooks.plans.reports import load_current_ledger
 from sparkbooks.session import job_dir
@@ -72,13 +73,16 @@ def export_changes(spark: SparkSession, root: str) -> DataFrame:
 def ledger_csv_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The current ledger as CSV lines; with ``out``, one export file set per book.
 
-    With ``out`` the lines are built once and stored, and the per-book
+    With ``out`` the lines are built once and stored by book, and the per-book
     text files are written from the stored copy.
     """
-    lines = csv_lines(load_current_ledger(spark, root))
     if out is None:
-        return lines
-    stored = write_and_read(spark, lines, f"{out}/lines")
+        return csv_lines(load_current_ledger(spark, root))
+    postings = read_table(spark, root, "postings")
+    moved = write_and_read(spark, L.in_several_books(postings), f"{out}/moved")
+    # A line is shorter than the columns it is made of, so it is built before the exchange.
+    lines = L.latest_by_book(csv_lines(postings, "loaded_at", "batch_id"), moved).drop("loaded_at", "batch_id")
+    stored = write_and_read(spark, lines, f"{out}/lines", compression="zstd")
     write_csv_exports(stored, f"{out}/exports")
     return stored
 
